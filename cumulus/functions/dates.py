@@ -54,13 +54,13 @@ def header_name(day: dt.date) -> str:
 def parse_header_date(col: Column) -> Column:
     """d_yyyy_MM_dd text to a date; NULL for anything that is not a real date."""
     return F.when(col.rlike(DATE_HEADER_PATTERN),
-                  F.try_to_date(F.substring(col, 3, 10), F.lit("yyyy_MM_dd")))
+                  F.try_to_date(F.substring(col, 3, 10), "yyyy_MM_dd"))
 
 
 def file_date(file_name: Column) -> Column:
     """Date named by a report file (MM-dd-yyyy.csv); NULL when malformed."""
     return F.when(file_name.rlike(REPORT_FILE_PATTERN),
-                  F.try_to_date(F.substring(file_name, 1, 10), F.lit("MM-dd-yyyy")))
+                  F.try_to_date(F.substring(file_name, 1, 10), "MM-dd-yyyy"))
 
 
 def report_file_name(day: Column) -> Column:
