@@ -1,0 +1,59 @@
+"""Daily report files (``MM-dd-yyyy.csv``) read into stacked report rows.
+
+Output rows carry the report columns (cast by name to the feed's layout;
+columns a file lacks are NULL) plus ``file_name`` and ``file_time`` (the
+file's modification time, taken as its arrival).  Feeds change their header
+over time, and a multi-file CSV read binds columns by position, so files are
+grouped by header first and each group is read with its own header, then
+the groups are stacked by name.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.dates import file_date
+
+
+def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """First line of every file under ``paths``: file path, file name, header."""
+    text = spark.read.option("wholetext", True).text(paths)
+    return text.select(F.col("_metadata.file_path").alias("path"),
+                       F.col("_metadata.file_name").alias("file_name"),
+                       F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"))
+
+
+def read_report_files(spark: SparkSession, paths: list[str] | str, layout: T.StructType) -> DataFrame:
+    """Read report CSV files into stacked rows of ``layout`` plus file columns."""
+    groups = (file_headers(spark, paths).groupBy("header")
+              .agg(F.collect_list("path").alias("paths")).collect())
+    parts = []
+    for group in groups:
+        raw = (spark.read.option("header", True).option("nullValue", "NA")
+               .option("mode", "PERMISSIVE").csv(group["paths"]))
+        present = set(raw.columns)
+        cols = [(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present
+                 else F.lit(None).cast(f.dataType)).alias(f.name) for f in layout.fields]
+        parts.append(raw.select(*cols, F.col("_metadata.file_name").alias("file_name"),
+                                F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                                .alias("file_time")))
+    if not parts:
+        schema = T.StructType(layout.fields + [T.StructField("file_name", T.StringType()),
+                                               T.StructField("file_time", T.TimestampNTZType())])
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def available_reports(spark: SparkSession, folder: str, dates: DataFrame) -> DataFrame:
+    """The wanted ``file_date`` rows whose file exists in ``folder`` (others skipped).
+
+    Lists file names only (``binaryFile`` with no content column read).
+    """
+    names = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+             .select(F.col("_metadata.file_name").alias("file_name")))
+    found = names.select(file_date(F.col("file_name")).alias("file_date"), "file_name")
+    return dates.join(found, "file_date", "inner")
