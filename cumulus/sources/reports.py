@@ -21,7 +21,7 @@ from ..functions.dates import file_date
 
 def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """First line of every file under ``paths``: file path, file name, header."""
-    text = spark.read.option("wholetext", True).text(paths)
+    text = spark.read.text(paths, wholetext=True)
     return text.select(F.col("_metadata.file_path").alias("path"),
                        F.col("_metadata.file_name").alias("file_name"),
                        F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"))
