@@ -127,13 +127,25 @@ def high_water_mark(spark: SparkSession, target: str, schema) -> dt.date | None:
     return read_fact(spark, target, schema).agg(F.max("add_date")).first()[0]
 
 
-def write_days(rows: DataFrame, target: str) -> None:
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks used to write a partitioned table: the configured shuffle width."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def write_days(rows: DataFrame, target: str, files_per_day: int = 1) -> None:
     """Replace whole ``add_date`` partitions of the fact with ``rows``.
 
-    Only the days present in ``rows`` are touched.  Rows are rebalanced by
-    day first, so each day lands in few files and a very large day is split.
+    Only the days present in ``rows`` are touched.  Rows are hash-partitioned
+    by day across the configured number of tasks, so every day is written as
+    ``files_per_day`` files by as many tasks (raise it when single days are
+    large); an explicit count keeps the file-per-day write parallel even when
+    the data is small enough for adaptive execution to merge it into one task.
     """
-    (rows.hint("rebalance", "add_date").write
+    keys = [F.col("add_date")]
+    if files_per_day > 1:
+        keys.append(F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day)))
+    (rows.repartition(write_parallelism(rows.sparkSession), *keys).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("add_date").parquet(target))
 
