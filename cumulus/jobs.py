@@ -11,6 +11,7 @@ wrote, read back.  Parameters default to the values the nightly jobs use.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from .operators.reshape import long_measures
 from .operators.spline import spline_trend as fit_spline_trend
 from .plans import charts, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
-from .session import run_folder
+from .session import run_folder, shared_root
 from .sources.tables import table
 from .streaming import reports as streams
 
@@ -46,7 +47,7 @@ def _wide(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _state_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every state report file into a fresh fact and return it."""
+    """Load every state report file into a fresh (empty) fact and return it."""
     return loads.load_state_reports(spark, table(spark, data_dir, "us_daily_reports"),
                                     f"{run_folder(spark, 'state-fact')}/fact", AS_OF)
 
@@ -56,6 +57,32 @@ def _world_fact(spark: SparkSession, data_dir: str, nulls: str = "propagate") ->
                                     f"{run_folder(spark, 'world-fact')}/fact", AS_OF, nulls)
 
 
+def _maintained_target(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A fact folder kept under the shared root for one input table version.
+
+    Queries that only read a fact use the fact as the nightly load keeps it:
+    the same folder is loaded incrementally (a no-op once it is current)
+    instead of being rebuilt.  The folder is keyed by the input's location,
+    row count and latest file modification time, so changed input gets a new
+    fact.
+    """
+    stamp = table(spark, data_dir, name).agg(
+        F.max("_metadata.file_modification_time").cast("string"), F.count(F.lit(1))).first()
+    key = hashlib.sha1(f"{data_dir}|{stamp[0]}|{stamp[1]}".encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/cumulus-facts/{name}-{key}"
+
+
+def _current_state_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state fact, brought up to date incrementally (every file to ``AS_OF``)."""
+    return loads.load_state_reports(spark, table(spark, data_dir, "us_daily_reports"),
+                                    _maintained_target(spark, data_dir, "us_daily_reports"), AS_OF)
+
+
+def _current_world_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.load_world_reports(spark, table(spark, data_dir, "world_daily_reports"),
+                                    _maintained_target(spark, data_dir, "world_daily_reports"), AS_OF)
+
+
 # Trend-chart family ---------------------------------------------------------
 
 def jurisdiction_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,31 +289,31 @@ def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.latest_incidence(_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.latest_incidence(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def latest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.latest_mortality(_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.latest_mortality(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.rates_on(_state_fact(spark, data_dir), _dim(spark, data_dir), RATES_DAY)
+    return rates.rates_on(_current_state_fact(spark, data_dir), _dim(spark, data_dir), RATES_DAY)
 
 
 def state_own_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.state_own_latest_rates(_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.state_own_latest_rates(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def state_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.state_rate_history(_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.state_rate_history(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def unmatched_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.unmatched_state_codes(_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.unmatched_state_codes(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def rate_fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.rate_fill_positions(_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.rate_fill_positions(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def projected_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,23 +356,23 @@ def nightly_load_and_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 # World series and cross-checks ----------------------------------------------
 
 def world_country_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return world.country_daily_new(_world_fact(spark, data_dir))
+    return world.country_daily_new(_current_world_fact(spark, data_dir))
 
 
 def world_latest_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return world.latest_country_totals(_world_fact(spark, data_dir))
+    return world.latest_country_totals(_current_world_fact(spark, data_dir))
 
 
 def world_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return world.daily_totals(_world_fact(spark, data_dir))
+    return world.daily_totals(_current_world_fact(spark, data_dir))
 
 
 def state_report_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.state_report_daily_new(_state_fact(spark, data_dir))
+    return reconcile.state_report_daily_new(_current_state_fact(spark, data_dir))
 
 
 def state_vs_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.state_vs_county(_state_fact(spark, data_dir), table(spark, data_dir, "confirmed_wide"))
+    return reconcile.state_vs_county(_current_state_fact(spark, data_dir), table(spark, data_dir, "confirmed_wide"))
 
 
 def world_us_counties_vs_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.reshape import long_series
+from ..operators.series import delta_from_zero, gap_days
 
 
 def state_report_daily_new(fact: DataFrame) -> DataFrame:
@@ -13,12 +14,11 @@ def state_report_daily_new(fact: DataFrame) -> DataFrame:
     per_day = (fact.filter(F.col("province_state").isNotNull())
                .groupBy(F.col("province_state").alias("state"), "add_date")
                .agg(F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths")))
-    w = Window.partitionBy("state").orderBy("add_date")
     return per_day.select(
         "state", "add_date", "confirmed",
-        (F.col("confirmed") - F.lag("confirmed", 1, 0).over(w)).alias("new_cases"),
-        "deaths", (F.col("deaths") - F.lag("deaths", 1, 0).over(w)).alias("new_deaths"),
-        F.datediff("add_date", F.lag("add_date").over(w)).alias("gap_days"))
+        delta_from_zero("confirmed", ["state"], "add_date").alias("new_cases"),
+        "deaths", delta_from_zero("deaths", ["state"], "add_date").alias("new_deaths"),
+        gap_days("add_date", ["state"]).alias("gap_days"))
 
 
 def state_vs_county(fact: DataFrame, cases: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.reshape import long_measures, long_series
 from ..operators.rollup import rollup_jurisdictions
+from ..operators.series import delta_from_zero
 from ..operators.smoothing import savgol_trend
 from ..sources.wide import date_columns
 
@@ -150,12 +151,11 @@ def cumulative_summary(cases: DataFrame, deaths: DataFrame) -> DataFrame:
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("cum_confirmed"),
         F.when(F.max("in_d"), F.coalesce(F.sum("d"), F.lit(0))).cast("bigint").alias("cum_deaths"),
         F.max("in_c").alias("in_c")]).filter("in_c")
-    w = Window.partitionBy("level", "state", "county").orderBy("obs_date")
+    keys = ["level", "state", "county"]
     return summed.select(
         "level", "state", "county", "obs_date", "cum_confirmed",
-        (F.col("cum_confirmed") - F.lag("cum_confirmed", 1, 0).over(w)).alias("new_cases"),
-        "cum_deaths",
-        (F.col("cum_deaths") - F.lag("cum_deaths", 1, 0).over(w)).alias("new_deaths"))
+        delta_from_zero("cum_confirmed", keys, "obs_date").alias("new_cases"),
+        "cum_deaths", delta_from_zero("cum_deaths", keys, "obs_date").alias("new_deaths"))
 
 
 def last_cumulative_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.series import delta_from_zero
+
 
 def country_daily_new(fact: DataFrame) -> DataFrame:
     """Differences of each country's totals between consecutive loaded days.
@@ -12,10 +14,9 @@ def country_daily_new(fact: DataFrame) -> DataFrame:
     The first loaded day counts in full.  A country's series has one row per
     report day, so each window partition is bounded by the calendar.
     """
-    w = Window.partitionBy("country").orderBy("add_date")
     cols = []
     for m in ("confirmed", "deaths", "recovered"):
-        cols += [m, (F.col(m) - F.lag(m, 1, 0).over(w)).alias(f"new_{m}")]
+        cols += [m, delta_from_zero(m, ["country"], "add_date").alias(f"new_{m}")]
     return fact.select("country", "add_date", *cols)
 
 

@@ -16,6 +16,12 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Single-machine runs list partition folders faster on the driver than with a
+# listing job; clusters keep Spark's parallel listing.
+LOCAL_CONF = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "cumulus",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -26,9 +32,12 @@ def build_session(master: str | None = None, app_name: str = "cumulus",
     partitions at run time, so erring high is cheap).
     """
     builder = SparkSession.builder.appName(app_name)
+    settings = dict(DEFAULT_CONF)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+        if master.startswith("local"):
+            settings.update(LOCAL_CONF)
+    for key, value in {**settings, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -16,12 +16,12 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 def spark():
     from pyspark.sql import SparkSession
 
-    from cumulus.session import DEFAULT_CONF
+    from cumulus.session import DEFAULT_CONF, LOCAL_CONF
 
     builder = (SparkSession.builder.master("local[*]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in DEFAULT_CONF.items():
+    for key, value in {**DEFAULT_CONF, **LOCAL_CONF}.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
