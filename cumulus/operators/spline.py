@@ -37,24 +37,34 @@ def _bspline_basis(x: np.ndarray, n_basis: int, degree: int = 3) -> np.ndarray:
 
 def fit_penalised_spline(x: np.ndarray, y: np.ndarray, n_basis: int = 10
                          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fitted values and lower/upper 95% band of a P-spline fit."""
+    """Fitted values and lower/upper 95% band of a P-spline fit.
+
+    Every penalty on the grid is evaluated from one eigen-decomposition
+    (Demmler-Reinsch form): with ``B'B = L L'`` and ``L^-1 P L^-T = U S U'``
+    the smoother for penalty ``lam`` shrinks coordinate i by
+    ``1 / (1 + lam * s_i)``.
+    """
+    x = (x - x.min()) / max(float(np.ptp(x)), 1.0)
     basis = _bspline_basis(x, n_basis)
     diff = np.diff(np.eye(n_basis), n=2, axis=0)
     penalty = diff.T @ diff
-    btb, bty = basis.T @ basis, basis.T @ y
+    btb = basis.T @ basis + 1e-10 * np.eye(n_basis)
+    chol = np.linalg.cholesky(btb)
+    chol_inv = np.linalg.inv(chol)
+    s, u = np.linalg.eigh(chol_inv @ penalty @ chol_inv.T)
+    s = np.clip(s, 0.0, None)
+    z = basis @ chol_inv.T @ u                      # n x k, orthonormal columns
+    zy = z.T @ y
     n = len(y)
-    best = None
-    for lam in LAMBDAS:
-        inv = np.linalg.pinv(btb + lam * penalty)
-        fitted = basis @ (inv @ bty)
-        edf = float(np.trace(inv @ btb))
-        rss = float(np.sum((y - fitted) ** 2))
-        gcv = n * rss / max(n - edf, 1e-9) ** 2
-        if best is None or gcv < best[0]:
-            best = (gcv, fitted, inv, edf, rss)
-    _, fitted, inv, edf, rss = best
-    sigma2 = rss / max(n - edf, 1.0)
-    se = np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", basis, inv, basis) * sigma2, 0.0))
+    shrink = 1.0 / (1.0 + LAMBDAS[:, None] * s[None, :])   # lambdas x k
+    fits = (shrink * zy[None, :]) @ z.T                    # lambdas x n
+    edf = shrink.sum(axis=1)
+    rss = ((y[None, :] - fits) ** 2).sum(axis=1)
+    gcv = n * rss / np.maximum(n - edf, 1e-9) ** 2
+    best = int(np.argmin(gcv))
+    fitted = fits[best]
+    sigma2 = rss[best] / max(n - edf[best], 1.0)
+    se = np.sqrt(np.maximum((z ** 2 * shrink[best][None, :]).sum(axis=1) * sigma2, 0.0))
     return fitted, fitted - Z95 * se, fitted + Z95 * se
 
 
@@ -69,7 +79,7 @@ def spline_trend(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_by).reset_index(drop=True)
-        x = pd.to_datetime(pdf[order_by]).map(pd.Timestamp.toordinal).to_numpy(dtype=float)
+        x = pd.to_datetime(pdf[order_by]).to_numpy().astype("datetime64[D]").astype(float)
         y = pdf[value].to_numpy(dtype=float)
         ok = ~np.isnan(y)
         out = pdf[columns].copy()
