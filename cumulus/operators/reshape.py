@@ -38,25 +38,26 @@ def spread(wide: DataFrame) -> DataFrame:
 
 
 def _cells_expression(dates, with_changes: bool) -> str:
-    """SQL text of the zipped per-date cells of one wide row.
+    """SQL text that turns the per-row array ``_v`` of cells into zipped cells.
 
     Built as one expression string so that a table with hundreds of date
     columns is planned from a single parse rather than thousands of
-    Python-to-JVM calls.
+    Python-to-JVM calls.  The date list is a literal; previous values and
+    differences are array operations, so the generated code stays small
+    however many date columns there are.
     """
-    cells = [f"CAST(`{h}` AS BIGINT)" for h, _ in dates]
-    n = len(cells)
+    n = len(dates)
     days = "array(" + ", ".join(f"DATE'{d.isoformat()}'" for _, d in dates) + ")"
-    values = "array(" + ", ".join(cells) + ")"
-    previous = "array(" + ", ".join(["CAST(NULL AS BIGINT)", *cells[:-1]]) + ")"
+    previous = f"concat(array(CAST(NULL AS BIGINT)), slice(_v, 1, {n - 1}))" if n > 1 \
+        else "array(CAST(NULL AS BIGINT))"
     if with_changes:
-        steps = "array(" + ", ".join(
-            ["CAST(0 AS BIGINT)", *[f"{cells[i]} - {cells[i - 1]}" for i in range(1, n)]]) + ")"
-        changes = (f"CASE WHEN Admin2 IS NULL THEN array_repeat(CAST(0 AS BIGINT), {n}) "
+        steps = (f"concat(array(CAST(0 AS BIGINT)), slice(zip_with(_v, {previous}, (a, b) -> a - b), 2, {n - 1}))"
+                 if n > 1 else "array(CAST(0 AS BIGINT))")
+        changes = (f"CASE WHEN county IS NULL THEN array_repeat(CAST(0 AS BIGINT), {n}) "
                    f"ELSE {steps} END")
     else:
         changes = f"array_repeat(CAST(NULL AS BIGINT), {n})"
-    return (f"inline(CAST(arrays_zip({days}, sequence(0, {n - 1}), {values}, {previous}, {changes}) "
+    return (f"inline(CAST(arrays_zip({days}, sequence(0, {n - 1}), _v, {previous}, {changes}) "
             f"AS {_CELL.simpleString()}))")
 
 
@@ -73,14 +74,12 @@ def long_series(wide: DataFrame, measure: str, with_changes: bool = True) -> Dat
     """
     check_headers(wide)
     dates = date_columns(wide)
-    out = spread(wide).select(
-        F.lit(measure).alias("measure"),
-        F.col("UID").cast("bigint").alias("uid"),
-        F.col("FIPS").cast("int").alias("fips"),
-        F.col("Admin2").alias("county"),
-        F.col("Province_State").alias("state"),
-        F.expr(_cells_expression(dates, with_changes)),
-    )
+    cells = "array(" + ", ".join(f"CAST(`{h}` AS BIGINT)" for h, _ in dates) + ") AS _v"
+    rows = spread(wide).selectExpr(
+        f"'{measure}' AS measure", "CAST(UID AS BIGINT) AS uid", "CAST(FIPS AS INT) AS fips",
+        "Admin2 AS county", "Province_State AS state", cells)
+    out = rows.select("measure", "uid", "fips", "county", "state",
+                      F.expr(_cells_expression(dates, with_changes)))
     if not with_changes:
         out = out.drop("previous_value", "daily_new")
     return out
