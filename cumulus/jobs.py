@@ -122,6 +122,10 @@ def state_trend_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.state_trend_all_dates(*_wide(spark, data_dir))
 
 
+def state_trend_with_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.state_trend_with_band(*_wide(spark, data_dir))
+
+
 def cumulative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.cumulative_summary(*_wide(spark, data_dir))
 

@@ -125,6 +125,21 @@ def state_trend_all_dates(cases: DataFrame, deaths: DataFrame, window: int = 21,
     return savgol_trend(daily, ("measure", "state"), "rpt_date", "daily_new", window, order)
 
 
+def state_trend_with_band(cases: DataFrame, deaths: DataFrame, window: int = 21, order: int = 2,
+                          n_basis: int = 10) -> DataFrame:
+    """Both smoothers side by side for every state's daily series (all dates).
+
+    ``trend`` is the Savitzky-Golay value, ``spline``/``lower``/``upper`` the
+    penalised-spline fit and its 95% band, so the two can be compared.
+    """
+    from ..operators.spline import spline_trend
+
+    smoothed = state_trend_all_dates(cases, deaths, window, order).withColumnRenamed("trend", "sg_trend")
+    banded = spline_trend(smoothed, ("measure", "state"), "rpt_date", "daily_new", n_basis)
+    return banded.select("measure", "state", "rpt_date", "daily_new", F.col("sg_trend").alias("trend"),
+                         F.col("trend").alias("spline"), "lower", "upper")
+
+
 def headline_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     """Sum of all daily changes per measure and jurisdiction, every date."""
     return (jurisdiction_daily(cases, deaths)

@@ -105,3 +105,17 @@ def test_trend_plan_has_two_exchanges_and_no_python(spark, data_root):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # Two shuffles: the rollup and the per-jurisdiction windows (plus the spread of the small input).
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_state_trend_with_band_keeps_both_smoothers(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    cases, deaths = table(spark, folder, "confirmed_wide"), table(spark, folder, "deaths_wide")
+    both = trends.state_trend_with_band(cases, deaths).select("measure", "state", "rpt_date", "trend", "spline",
+                                                              "lower", "upper")
+    alone = trends.state_trend_all_dates(cases, deaths).select("measure", "state", "rpt_date",
+                                                               F.col("trend").alias("sg"))
+    joined = both.join(alone, ["measure", "state", "rpt_date"]).collect()
+    assert len(joined) == alone.count() == both.count()
+    for r in joined:
+        assert (r.trend is None and r.sg is None) or r.trend == pytest.approx(r.sg)
+        assert r.lower <= r.spline + 1e-9 <= r.upper + 2e-9
