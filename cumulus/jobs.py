@@ -58,17 +58,16 @@ def _world_fact(spark: SparkSession, data_dir: str, nulls: str = "propagate") ->
 
 
 def _maintained_target(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A fact folder kept under the shared root for one input table version.
+    """A fact folder kept under the shared root for one version of an input table.
 
     Queries that only read a fact use the fact as the nightly load keeps it:
     the same folder is loaded incrementally (a no-op once it is current)
-    instead of being rebuilt.  The folder is keyed by the input's location,
-    row count and latest file modification time, so changed input gets a new
-    fact.
+    instead of being rebuilt.  The folder is keyed by the input's data files
+    (names as listed for the scan, no data read), so new or replaced input
+    files get a new fact.
     """
-    stamp = table(spark, data_dir, name).agg(
-        F.max("_metadata.file_modification_time").cast("string"), F.count(F.lit(1))).first()
-    key = hashlib.sha1(f"{data_dir}|{stamp[0]}|{stamp[1]}".encode()).hexdigest()[:16]
+    files = "|".join(sorted(table(spark, data_dir, name).inputFiles()))
+    key = hashlib.sha1(f"{data_dir}|{files}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/cumulus-facts/{name}-{key}"
 
 

@@ -176,14 +176,14 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     the same ``as_of`` adds nothing.  All pending days load in one job.
     """
     mark = high_water_mark(spark, target, schema)
-    files = report_files(reports).filter(F.col("file_date") <= F.lit(as_of))
+    rows = with_report_date(reports).filter(F.col("add_date") <= F.lit(as_of))
     if mark is not None:
-        files = files.filter(F.col("file_date") > F.lit(mark))
+        rows = rows.filter(F.col("add_date") > F.lit(mark))
     elif start is not None:
-        files = files.filter(F.col("file_date") >= F.lit(start))
+        rows = rows.filter(F.col("add_date") >= F.lit(start))
     if run_time is not None:
-        files = files.filter(F.col("arrived") <= F.lit(run_time))
-    rows = with_report_date(reports).join(files.select("file_name"), "file_name", "left_semi")
+        arrived = report_files(reports).filter(F.col("arrived") <= F.lit(run_time))
+        rows = rows.join(arrived.select("file_name"), "file_name", "left_semi")
     write_days(transform(rows), target)
     return LoadRun(mark, as_of, target)
 
