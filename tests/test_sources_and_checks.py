@@ -119,3 +119,17 @@ def test_state_trend_with_band_keeps_both_smoothers(spark, data_root):
     for r in joined:
         assert (r.trend is None and r.sg is None) or r.trend == pytest.approx(r.sg)
         assert r.lower <= r.spline + 1e-9 <= r.upper + 2e-9
+
+
+def test_latest_rates_prune_to_one_day(spark, scratch):
+    from cumulus.plans import loads, rates
+    from fixtures import state_dim, us_report, us_reports
+
+    t = dt.datetime(2021, 1, 5)
+    reports = us_reports(spark, [us_report("Alpha", "US", None, 1, 5.0, 1.0, f"01-0{d}-2021.csv", t)
+                                 for d in (1, 2, 3)])
+    fact = loads.load_state_reports(spark, reports, f"{scratch}/fact", dt.date(2021, 1, 4))
+    latest = rates.latest_incidence(fact, state_dim(spark))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(add_date" in plan or "add_date" in plan.split("PartitionFilters")[1][:200]
+    assert [r.abbr for r in latest.collect()] == ["AL"]
