@@ -109,3 +109,23 @@ def test_stream_restarts_without_loss_and_takes_late_files(spark, scratch):
     stream = streams.report_stream(spark, landing, schema)
     streams.stream_state_daily(stream, target, checkpoint).awaitTermination()
     assert loads.read_fact(spark, target, STATE_FACT_SCHEMA).count() == len(rows)
+
+
+def test_stream_reads_report_csv_files_by_name(spark, scratch):
+    """CSV report files named by date, arriving in a landing folder."""
+    landing, target, checkpoint = f"{scratch}/csv", f"{scratch}/fact", f"{scratch}/ck"
+    os.makedirs(landing)
+    header = ("Province_State,Country_Region,Last_Update,Lat,Long_,Confirmed,Deaths,Recovered,Active,FIPS,"
+              "Incident_Rate,Total_Test_Results,People_Hospitalized,Case_Fatality_Ratio,UID,ISO3,"
+              "Testing_Rate,Hospitalization_Rate\n")
+    with open(f"{landing}/01-02-2021.csv", "w") as fh:
+        fh.write(header + "Alpha,US,2021-01-03 04:00:00,1,2,10,1,,,1,100,,,1.5,84000001,USA,,\n"
+                 + "Far,Elsewhere,2021-01-03 04:00:00,1,2,5,0,,,9,50,,,0,84000009,XXX,,\n")
+    with open(f"{landing}/01-01-2021.csv", "w") as fh:
+        fh.write(header + "Alpha,US,,1,2,8,1,,,1,80,,,1.2,84000001,USA,,\n")
+    stream = streams.report_stream(spark, landing, US_REPORT_SCHEMA, fmt="csv", glob="*.csv")
+    streams.stream_state_daily(stream, target, checkpoint).awaitTermination()
+    rows = sorted(loads.read_fact(spark, target, STATE_FACT_SCHEMA).collect(), key=lambda r: r.add_date)
+    assert [(r.add_date, r.confirmed, r.incident_rate) for r in rows] == [
+        (dt.date(2021, 1, 1), 8, 80.0), (dt.date(2021, 1, 2), 10, 100.0)]
+    assert rows[0].last_update == dt.datetime(2021, 1, 1)
