@@ -152,7 +152,8 @@ def preview_long_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def spline_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised-spline trend and 95% band of every jurisdiction's daily series."""
     daily = trends.jurisdiction_daily(*_wide(spark, data_dir)).filter(F.col("rpt_date") > F.lit(CUTOFF))
-    return fit_spline_trend(daily, trends.JURISDICTION, "rpt_date", "daily_new")
+    return fit_spline_trend(daily, trends.JURISDICTION, "rpt_date", "daily_new").select(
+        *trends.JURISDICTION, "rpt_date", "daily_new", "trend", "lower", "upper")
 
 
 def chart_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
