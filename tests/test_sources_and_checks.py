@@ -133,3 +133,12 @@ def test_latest_rates_prune_to_one_day(spark, scratch):
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(add_date" in plan or "add_date" in plan.split("PartitionFilters")[1][:200]
     assert [r.abbr for r in latest.collect()] == ["AL"]
+
+
+def test_outline_csv_round_trip(spark, scratch):
+    from cumulus.sources.tables import read_outlines
+    from fixtures import square_outlines
+
+    square_outlines(spark).write.option("header", True).csv(f"{scratch}/outlines")
+    back = read_outlines(spark, f"{scratch}/outlines", "csv")
+    assert sorted(back.collect()) == sorted(square_outlines(spark).collect())
