@@ -167,13 +167,16 @@ class LoadRun:
 
 def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
                      transform: Callable[[DataFrame], DataFrame], schema, as_of: dt.date,
-                     start: dt.date | None = None, run_time: dt.datetime | None = None) -> LoadRun:
+                     start: dt.date | None = None, run_time: dt.datetime | None = None,
+                     files_per_day: int = 1) -> LoadRun:
     """Load every report file dated after the fact's mark and not after ``as_of``.
 
     With an empty fact, loading begins at ``start`` or else at the earliest
     file.  ``run_time`` limits the run to files that had arrived by then.
     Files dated on or before the mark are never read again, so a rerun with
-    the same ``as_of`` adds nothing.  All pending days load in one job.
+    the same ``as_of`` adds nothing.  All pending days load in one job;
+    ``files_per_day`` splits each day's write over that many tasks (raise it
+    when a single day holds more than a task should write).
     """
     mark = high_water_mark(spark, target, schema)
     rows = with_report_date(reports).filter(F.col("add_date") <= F.lit(as_of))
@@ -184,23 +187,25 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     if run_time is not None:
         arrived = report_files(reports).filter(F.col("arrived") <= F.lit(run_time))
         rows = rows.join(arrived.select("file_name"), "file_name", "left_semi")
-    write_days(transform(rows), target)
+    write_days(transform(rows), target, files_per_day)
     return LoadRun(mark, as_of, target)
 
 
 def load_state_reports(spark: SparkSession, reports: DataFrame, target: str, as_of: dt.date,
-                       start: dt.date | None = None, run_time: dt.datetime | None = None) -> DataFrame:
+                       start: dt.date | None = None, run_time: dt.datetime | None = None,
+                       files_per_day: int = 1) -> DataFrame:
     """Incrementally load US rows of state report files; returns the fact."""
-    incremental_load(spark, reports, target, clean_state_rows, STATE_FACT_SCHEMA, as_of, start, run_time)
+    incremental_load(spark, reports, target, clean_state_rows, STATE_FACT_SCHEMA, as_of, start, run_time,
+                     files_per_day)
     return read_fact(spark, target, STATE_FACT_SCHEMA)
 
 
 def load_world_reports(spark: SparkSession, reports: DataFrame, target: str, as_of: dt.date,
                        nulls: str = "propagate", start: dt.date | None = None,
-                       run_time: dt.datetime | None = None) -> DataFrame:
+                       run_time: dt.datetime | None = None, files_per_day: int = 1) -> DataFrame:
     """Incrementally load country totals of world report files; returns the fact."""
     incremental_load(spark, reports, target, lambda r: country_totals(r, nulls),
-                     WORLD_FACT_SCHEMA, as_of, start, run_time)
+                     WORLD_FACT_SCHEMA, as_of, start, run_time, files_per_day)
     return read_fact(spark, target, WORLD_FACT_SCHEMA)
 
 

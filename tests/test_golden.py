@@ -226,3 +226,10 @@ def test_albers_reference_point(spark):
     row = spark.createDataFrame([(-75.0, 35.0)], "lon double, lat double").select(x.alias("x"), y.alias("y")).first()
     assert math.isclose(row.x, 0.2952720, abs_tol=5e-8)
     assert math.isclose(row.y, 0.2416774, abs_tol=5e-8)
+
+
+def test_split_day_writes_keep_every_row(spark, scratch):
+    reports = _g3_reports(spark)
+    one = loads.load_state_reports(spark, reports, f"{scratch}/one", dt.date(2021, 1, 4))
+    split = loads.load_state_reports(spark, reports, f"{scratch}/split", dt.date(2021, 1, 4), files_per_day=3)
+    assert sorted(one.collect()) == sorted(split.collect())
