@@ -85,67 +85,84 @@ def _current_world_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 # Trend-chart family ---------------------------------------------------------
 
 def jurisdiction_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases and deaths after the cutoff, with trend and all-dates total,
+    for the nation, every state and every named county."""
     return trends.jurisdiction_trends(*_wide(spark, data_dir), CUTOFF)
 
 
 def long_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both wide tables as one long series: one row per county row, measure and date column."""
     return long_measures(*_wide(spark, data_dir), with_changes=False).select(
         "measure", "uid", "fips", "county", "state", "rpt_date", "value")
 
 
 def county_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county row's running totals turned into daily changes (revisions kept negative)."""
     return trends.county_daily_new(*_wide(spark, data_dir))
 
 
 def county_negative_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county day whose running total fell, with the previous value and the drop."""
     return trends.county_negative_revisions(*_wide(spark, data_dir))
 
 
 def series_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-based position of every observation within its series, and the series' first date."""
     return trends.series_positions(*_wide(spark, data_dir))
 
 
 def state_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's daily new cases after the cutoff, summed from its counties' changes."""
     return trends.state_daily_new(table(spark, data_dir, "confirmed_wide"), CUTOFF)
 
 
 def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figure per measure and jurisdiction: the sum of all its daily changes."""
     return trends.headline_totals(*_wide(spark, data_dir))
 
 
 def single_jurisdiction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart series of one chosen state, both measures."""
     return trends.single_jurisdiction_trend(*_wide(spark, data_dir), FOCUS_STATE, None, CUTOFF)
 
 
 def state_trend_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed daily new cases and deaths of every state over all dates."""
     return trends.state_trend_all_dates(*_wide(spark, data_dir))
 
 
 def state_trend_with_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's daily series with both smoothers side by side."""
     return trends.state_trend_with_band(*_wide(spark, data_dir))
 
 
 def cumulative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed cumulative counts per jurisdiction and date, differenced from the sums."""
     return trends.cumulative_summary(*_wide(spark, data_dir))
 
 
 def last_cumulative_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed cumulative counts of each jurisdiction on its last date (chart captions)."""
     return trends.last_cumulative_totals(*_wide(spark, data_dir))
 
 
 def delta_rules_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far difference-then-sum totals are from sum-then-difference totals, per jurisdiction."""
     return trends.delta_rules_gap(*_wide(spark, data_dir))
 
 
 def deaths_only_jurisdictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and counties found only in the deaths table (they get no deaths chart)."""
     return trends.deaths_only_jurisdictions(*_wide(spark, data_dir))
 
 
 def jurisdiction_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state with its named counties and series counts per table."""
     return trends.jurisdiction_list(*_wide(spark, data_dir))
 
 
 def preview_long_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 1,000 rows of the long cases series in state, county, date order."""
     return trends.preview_long_series(table(spark, data_dir, "confirmed_wide"))
 
 
@@ -157,33 +174,39 @@ def spline_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per chart: path, title, formatted total, updated stamp, tick spacing."""
     return charts.chart_manifest(jurisdiction_trends(spark, data_dir), CHART_AS_OF)
 
 
 def nightly_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend-chart job: validate inputs, store every chart series, store the manifest."""
     cases, deaths = _wide(spark, data_dir)
     return charts.nightly_trend_charts(spark, cases, deaths, run_folder(spark, "trend-charts"), CUTOFF)
 
 
 def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the chart series by measure, level and state, and read them back."""
     root = f"{run_folder(spark, 'chart-data')}/series"
     charts.write_chart_data(jurisdiction_trends(spark, data_dir), root)
     return charts.read_chart_data(spark, root)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, non-null count and row count of every column of both wide tables."""
     cases, deaths = _wide(spark, data_dir)
     return quality.profile_table(cases, "confirmed_wide").unionByName(
         quality.profile_table(deaths, "deaths_wide"))
 
 
 def header_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date column header of both wide tables parsed into a date, ISO and short text."""
     cases, deaths = _wide(spark, data_dir)
     return quality.header_dates(spark, cases, "confirmed_wide").unionByName(
         quality.header_dates(spark, deaths, "deaths_wide"))
 
 
 def validate_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each check of the wide tables (ids, series keys, cells, headers)."""
     cases, deaths = _wide(spark, data_dir)
     return quality.validate_wide(cases, "confirmed_wide").unionByName(
         quality.validate_wide(deaths, "deaths_wide"))
@@ -192,26 +215,32 @@ def validate_wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # Report loading family ------------------------------------------------------
 
 def load_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of every state report file into a fresh state fact."""
     return _state_fact(spark, data_dir)
 
 
 def load_world_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of every world report file into a fresh world fact (NULLs propagate)."""
     return _world_fact(spark, data_dir)
 
 
 def load_world_daily_skip_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World load whose country sums skip missing values."""
     return _world_fact(spark, data_dir, "skip")
 
 
 def load_world_daily_filled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World load that counts missing values as zero before summing."""
     return _world_fact(spark, data_dir, "fill")
 
 
 def state_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State report rows the state load leaves out, with the reason."""
     return loads.state_load_rejects(table(spark, data_dir, "us_daily_reports"))
 
 
 def backfill_state_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload chosen days into a loaded state fact, replacing them without duplicates."""
     reports = table(spark, data_dir, "us_daily_reports")
     target = f"{run_folder(spark, 'state-backfill')}/fact"
     loads.load_state_reports(spark, reports, target, AS_OF)
@@ -220,6 +249,7 @@ def backfill_state_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_state_loads_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state fact as a once-a-day loader leaves it (late files behind the mark lost)."""
     rows = loads.replay_daily_loads(table(spark, data_dir, "us_daily_reports"),
                                     loads.clean_state_rows, US_FIRST_RUN, LAST_RUN, "us")
     target = f"{run_folder(spark, 'state-replay')}/fact"
@@ -228,6 +258,7 @@ def daily_state_loads_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_world_loads_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The world fact as a once-a-day loader leaves it (late files behind the mark lost)."""
     rows = loads.replay_daily_loads(table(spark, data_dir, "world_daily_reports"),
                                     loads.country_totals, WORLD_FIRST_RUN, LAST_RUN, "world")
     target = f"{run_folder(spark, 'world-replay')}/fact"
@@ -236,6 +267,7 @@ def daily_world_loads_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lost_late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report files a once-a-day loader never loads, with the mark they arrived behind."""
     return loads.lost_late_files(table(spark, data_dir, "us_daily_reports"), "us", US_FIRST_RUN, LAST_RUN) \
         .unionByName(loads.lost_late_files(table(spark, data_dir, "world_daily_reports"), "world",
                                            WORLD_FIRST_RUN, LAST_RUN))
@@ -248,14 +280,17 @@ def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date after the mark up to as_of per feed, with its file name and availability."""
     return loads.pending_dates(_feed_files(spark, data_dir), PENDING_MARK, PENDING_AS_OF)
 
 
 def missing_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates inside each feed's span that have no report file, with the next file date."""
     return loads.missing_report_days(_feed_files(spark, data_dir))
 
 
 def report_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per report file: date, arrival, rows and days late."""
     return loads.file_inventory(table(spark, data_dir, "us_daily_reports"), "us").unionByName(
         loads.file_inventory(table(spark, data_dir, "world_daily_reports"), "world"))
 
@@ -277,12 +312,14 @@ def load_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows failing each check, per report file of both feeds."""
     return quality.validate_reports(table(spark, data_dir, "us_daily_reports"), "us", US_LOCATION) \
         .unionByName(quality.validate_reports(table(spark, data_dir, "world_daily_reports"), "world",
                                               WORLD_LOCATION))
 
 
 def escaped_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct country names with single quotes doubled for SQL text."""
     return world.escaped_country_names(table(spark, data_dir, "world_daily_reports"))
 
 
@@ -293,52 +330,64 @@ def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence rate per state on the latest loaded day, ascending."""
     return rates.latest_incidence(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def latest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality rate per state on the latest loaded day, ascending, each with its own region."""
     return rates.latest_mortality(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidence and mortality rate per state on a chosen report day."""
     return rates.rates_on(_current_state_fact(spark, data_dir), _dim(spark, data_dir), RATES_DAY)
 
 
 def state_own_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's rates on its own latest loaded day."""
     return rates.state_own_latest_rates(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def state_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates per state and loaded day."""
     return rates.state_rate_history(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def unmatched_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded state codes with no dimension entry (they never reach the maps)."""
     return rates.unmatched_state_codes(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def rate_fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest incidence and mortality placed on a 0..1 diverging colour scale."""
     return rates.rate_fill_positions(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
 
 
 def projected_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outline vertex projected to the Albers equal-area plane."""
     return maps.projected_outlines(table(spark, data_dir, "state_outlines"))
 
 
 def outline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States without an outline and outline regions without a state."""
     return maps.outline_coverage(_dim(spark, data_dir), table(spark, data_dir, "state_outlines"))
 
 
 def choropleth_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-ready projected outline vertices carrying the latest incidence rate."""
     return maps.choropleth(table(spark, data_dir, "state_outlines"),
                            latest_incidence(spark, data_dir), "incident_rate")
 
 
 def choropleth_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-ready projected outline vertices carrying the latest mortality rate."""
     return maps.choropleth(table(spark, data_dir, "state_outlines"),
                            latest_mortality(spark, data_dir), "mortality_rate")
 
 
 def choropleth_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map-ready projected outline vertices carrying the incidence rate of a chosen day."""
     return maps.choropleth(table(spark, data_dir, "state_outlines"),
                            rates_as_of(spark, data_dir), "incident_rate")
 
@@ -360,26 +409,33 @@ def nightly_load_and_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 # World series and cross-checks ----------------------------------------------
 
 def world_country_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases, deaths and recoveries per country between loaded days."""
     return world.country_daily_new(_current_world_fact(spark, data_dir))
 
 
 def world_latest_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country totals on the latest loaded world report day."""
     return world.latest_country_totals(_current_world_fact(spark, data_dir))
 
 
 def world_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World-wide totals per report day over the loaded country rows."""
     return world.daily_totals(_current_world_fact(spark, data_dir))
 
 
 def state_report_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases and deaths per state between loaded report days."""
     return reconcile.state_report_daily_new(_current_state_fact(spark, data_dir))
 
 
 def state_vs_county_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.state_vs_county(_current_state_fact(spark, data_dir), table(spark, data_dir, "confirmed_wide"))
+    """Each state's reported confirmed count against the sum of its county series."""
+    return reconcile.state_vs_county(_current_state_fact(spark, data_dir),
+                                     table(spark, data_dir, "confirmed_wide"))
 
 
 def world_us_counties_vs_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US county rows of the world feed against the county series."""
     return reconcile.world_us_counties_vs_series(table(spark, data_dir, "world_daily_reports"),
                                                  table(spark, data_dir, "confirmed_wide"))
 
@@ -392,6 +448,7 @@ def _stream_source(spark: SparkSession, data_dir: str, name: str, layout) -> Dat
 
 
 def stream_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state fact loaded by a stream of report files (late files included)."""
     root = run_folder(spark, "state-stream")
     query = streams.stream_state_daily(_stream_source(spark, data_dir, "us_daily_reports", US_REPORT_SCHEMA),
                                        f"{root}/fact", f"{root}/checkpoint")
@@ -400,6 +457,7 @@ def stream_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_world_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The world fact loaded by a stream of report files (late files included)."""
     root = run_folder(spark, "world-stream")
     query = streams.stream_world_daily(
         _stream_source(spark, data_dir, "world_daily_reports", WORLD_REPORT_SCHEMA),
@@ -409,6 +467,7 @@ def stream_world_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest-day incidence table kept current while state files stream in."""
     root = run_folder(spark, "incidence-stream")
     query = streams.stream_latest_incidence(
         spark, _stream_source(spark, data_dir, "us_daily_reports", US_REPORT_SCHEMA), _dim(spark, data_dir),
