@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import inspect
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,12 @@ def _maintained_target(spark: SparkSession, data_dir: str, name: str) -> str:
     Queries that only read a fact use the fact as the nightly load keeps it:
     the same folder is loaded incrementally (a no-op once it is current)
     instead of being rebuilt.  The folder is keyed by the input's data files
-    (names as listed for the scan, no data read), so new or replaced input
-    files get a new fact.
+    (names as listed for the scan, no data read) and by the loading code, so
+    new or replaced input files, or changed cleaning rules, get a new fact.
     """
     files = "|".join(sorted(table(spark, data_dir, name).inputFiles()))
-    key = hashlib.sha1(f"{data_dir}|{files}".encode()).hexdigest()[:16]
+    code = inspect.getsource(loads)
+    key = hashlib.sha1(f"{data_dir}|{files}|{code}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/cumulus-facts/{name}-{key}"
 
 
