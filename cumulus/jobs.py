@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .operators import quality
 from .operators.reshape import long_measures
 from .operators.spline import spline_trend as fit_spline_trend
+from . import schemas
 from .plans import charts, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder, shared_root
@@ -68,7 +69,7 @@ def _maintained_target(spark: SparkSession, data_dir: str, name: str) -> str:
     new or replaced input files, or changed cleaning rules, get a new fact.
     """
     files = "|".join(sorted(table(spark, data_dir, name).inputFiles()))
-    code = inspect.getsource(loads)
+    code = inspect.getsource(loads) + inspect.getsource(schemas)
     key = hashlib.sha1(f"{data_dir}|{files}|{code}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/cumulus-facts/{name}-{key}"
 
