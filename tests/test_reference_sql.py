@@ -14,6 +14,7 @@ from cumulus import jobs
 from cumulus.plans import reference_sql, reference_sql_names
 from oracle import assert_same_rows, duckdb_result
 
+
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.001")
