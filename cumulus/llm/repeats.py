@@ -99,13 +99,36 @@ def _block_rows(kind: Windows):
                 codes, bounds, _ = symbols(data, offsets, kind.unit)
                 if found := _blocks(codes, bounds, kind):
                     text, start, windows, anchor, content = found
+                    doc = ids[first:end][text].astype(np.int64)
+                    anchor, content, copies = _spread(doc, start, anchor, content, kind.earlier_only)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[first:end][text], pa.int64()), pa.array(start, pa.int64()),
-                         pa.array(windows, pa.int32()), pa.array(anchor.view(np.int64)),
-                         pa.array(content.view(np.int64))], ["doc_id", "start", "windows", "anchor", "content"])
+                        [pa.array(doc), pa.array(start, pa.int64()), pa.array(windows, pa.int32()),
+                         pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(copies)],
+                        ["doc_id", "start", "windows", "anchor", "content", "copies"])
     return run
 
 
+def _spread(doc: np.ndarray, start: np.ndarray, anchor: np.ndarray, content: np.ndarray, earlier_only: bool):
+    """Settle what equal blocks of one slice settle among themselves, before anything is shuffled.
+
+    One block then stands for its copies and carries their number.  The others count
+    0 copies and get an anchor of their own, so that very common text doesn't meet in
+    one task.
+    """
+    order = np.lexsort((start, doc, content))
+    new = np.r_[True, content[order][1:] != content[order][:-1]]
+    runs, run_of = np.flatnonzero(new), np.cumsum(new) - 1
+    size = np.diff(np.r_[runs, len(order)])
+    known = np.empty(len(order), bool)
+    known[order] = doc[order] > doc[order][runs][run_of] if earlier_only else ~new
+    copies = np.ones(len(order), np.int64)
+    if not earlier_only:
+        copies[order] = size[run_of]
+    copies[known] = 0
+    alone = mix(mix(doc.view(np.uint64)) + start.astype(np.uint64))
+    return np.where(known, alone, anchor), np.where(known, np.uint64(0), content), copies
+
+
 def _settle(earlier_only: bool):
     """Over blocks sorted by anchor, content, document and start: settle equal ones, pass on open ones.
 
@@ -113,19 +136,19 @@ def _settle(earlier_only: bool):
     `earlier_only` every copy inside the first document is open.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "start", "windows", "anchor", "content"]
+        names = ["doc_id", "start", "windows", "anchor", "content", "copies"]
         held: dict[str, np.ndarray] | None = None  # rows whose verdict needs the next rows
-        last: tuple | None = None  # anchor, content, first document and row count of the run before the held rows
+        last: tuple | None = None  # anchor, content, first document and copies of the run before the held rows
 
         def decide(rows: dict[str, np.ndarray], final: bool):
             nonlocal held, last
-            anchor, content, doc = rows["anchor"], rows["content"], rows["doc_id"]
+            anchor, content, doc, copies = (rows[k] for k in ("anchor", "content", "doc_id", "copies"))
             n = len(anchor)
             new = np.r_[True, (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]
             continued = last is not None and last[0] == anchor[0] and last[1] == content[0]
             runs = np.flatnonzero(new)
             run_of = np.cumsum(new) - 1
-            size = np.diff(np.r_[runs, n])
+            size = np.add.reduceat(copies, runs)
             first_doc = doc[runs].copy()
             if continued:
                 first_doc[0] = last[2]
@@ -138,7 +161,7 @@ def _settle(earlier_only: bool):
             leads[runs] = True
             if continued:
                 leads[0] = False
-            settled = doc > first_doc[run_of] if earlier_only else (size > 1)[run_of]
+            settled = (copies == 0) | (doc > first_doc[run_of] if earlier_only else (size > 1)[run_of])
             opened = (doc == first_doc[run_of] if earlier_only else leads) & branching[run_of]
             keep = n if final else runs[-1]
             if not final and n - runs[-1] > 100_000:
@@ -147,7 +170,7 @@ def _settle(earlier_only: bool):
                 opened[runs[-1]:] = (doc == first_doc[run_of] if earlier_only else leads)[runs[-1]:]
             if keep:
                 r = run_of[keep - 1]
-                done = keep - runs[r] + (last[3] if continued and r == 0 else 0)
+                done = int(copies[runs[r]:keep].sum()) + (last[3] if continued and r == 0 else 0)
                 last = (anchor[keep - 1], content[keep - 1], first_doc[r], done, bool(again[r]))
             held = None if final else {k: v[keep:] for k, v in rows.items()}
             chosen = np.flatnonzero((settled | opened)[:keep])
@@ -276,7 +299,7 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
     that lie in a repeated window.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = texts.mapInArrow(_block_rows(kind), "doc_id long, start long, windows int, anchor long, content long")
+    blocks = texts.mapInArrow(_block_rows(kind), "doc_id long, start long, windows int, anchor long, content long, copies long")
     found = stored(
         blocks.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
         .mapInArrow(_settle(kind.earlier_only),
