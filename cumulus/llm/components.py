@@ -46,7 +46,7 @@ def _forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             forest.join(a, b)
         held += batch.num_rows
-        if held >= LINKS_PER_FOREST:
+        if held > LINKS_PER_FOREST:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in forest.links()], ["member", "root"])
             forest, held = Forest(), 0
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in forest.links()], ["member", "root"])
@@ -56,13 +56,18 @@ def components(links: DataFrame) -> DataFrame:
     """(member, root) for every linked member that isn't the smallest of its component; root is the smallest.
 
     links: two columns of whole numbers.  Each turn shrinks the links of every task to
-    a forest, then ties the neighbours of each member to the smallest one.  It ends
-    when every member hangs on one root and no root hangs on another.
+    a forest.  If one task of bounded size holds them all, that is the result;
+    otherwise the roots of each member are tied to the smallest one.  It ends when
+    every member hangs on one root and no root hangs on another.
     """
     a, b = links.columns
     edges = stored(links.select(F.col(a).cast("long").alias("member"), F.col(b).cast("long").alias("root"))
                    .where("member <> root").mapInArrow(_forests, "member long, root long"))
     while True:
+        tasks = -(-edges.count() // LINKS_PER_FOREST)
+        edges = stored(edges.coalesce(max(tasks, 1)).mapInArrow(_forests, "member long, root long"))
+        if tasks <= 1:
+            return edges
         # Done if no member has two roots and no root is a member.
         lowest = edges.groupBy("member").agg(F.min("root").alias("low"), F.max("root").alias("high"))
         open_ends = lowest.where("low < high").select("member").unionByName(
@@ -79,4 +84,4 @@ def components(links: DataFrame) -> DataFrame:
                   .select("member", F.coalesce("above", "root").alias("root")).unionByName(
                       up.select(F.col("root").alias("member"), F.col("above").alias("root")))
                   .distinct())
-        edges = stored(raised.repartition("root").mapInArrow(_forests, "member long, root long"))
+        edges = stored(raised.repartition("root"))
