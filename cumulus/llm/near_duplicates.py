@@ -75,7 +75,7 @@ def _signatures(size: int):
     return run
 
 
-def _loose_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def loose_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Over postings sorted by key: tie each document to its list's first or to the one before it, if alike."""
     last = None  # key, document and bits of the latest row; document and bits of its list's first
     for batch in batches:
@@ -158,6 +158,30 @@ def _confirmed(percent: int):
     return run
 
 
+def loose_groups(postings: DataFrame) -> DataFrame:
+    """(doc_id, root, blocks) of documents that may have a near duplicate: their loose group and its blocks.
+
+    postings: key, doc_id and signature bits.
+    """
+    loose = components(postings.select("key", "doc_id", "bits").repartition("key").sortWithinPartitions("key", "doc_id")
+                       .mapInArrow(loose_links, "a long, b long"))
+    group = loose.groupBy("root").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks"))
+    return loose.join(group, "root").select(F.col("member").alias("doc_id"), "root", "blocks").unionByName(
+        group.select(F.col("root").alias("doc_id"), "root", "blocks"))
+
+
+def confirmed_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(member, root) of the components that remain when the full sets of each loose group are compared.
+
+    sets: doc_id, shingles (sorted distinct hashes), root and blocks.
+    """
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "root", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "doc_id", "shingles")
+    return components(dealt.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "doc_id")
+                      .mapInArrow(_confirmed(percent), "member long, root long"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
@@ -176,21 +200,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = found.where("n_shingles > 0").groupBy("content").agg(
         F.min_by(F.struct("doc_id", "bits", "keys"), "doc_id").alias("first"))
     postings = classes.select(F.explode("first.keys").alias("key"), "first.doc_id", "first.bits")
-    loose = components(postings.repartition("key").sortWithinPartitions("key", "doc_id")
-                       .mapInArrow(_loose_links, "a long, b long"))
-    group = loose.groupBy("root").agg(F.count("*").alias("others"))
-    blocks = F.ceil((F.col("others") + 1) / BLOCK).cast("int")
-    members = loose.join(group, "root").select(
-        F.col("member").alias("doc_id"), "root", blocks.alias("blocks")).unionByName(
-        group.select(F.col("root").alias("doc_id"), "root", blocks.alias("blocks")))
+    members = loose_groups(postings)
     sets = texts.join(members, "doc_id").select("doc_id", "text", "root", "blocks").mapInArrow(
         _full_sets(shingle_words), "doc_id long, shingles binary, root long, blocks int")
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "root", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "doc_id", "shingles")
-    links = (dealt.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "doc_id")
-             .mapInArrow(_confirmed(percent), "member long, root long"))
-    roots = components(links).withColumnsRenamed({"member": "class_id", "root": "class_root"})
+    roots = confirmed_groups(sets, percent).withColumnsRenamed({"member": "class_id", "root": "class_root"})
     class_of = (classes.select("content", F.col("first.doc_id").alias("class_id")).join(roots, "class_id", "left")
                 .select("content", F.coalesce("class_root", "class_id").alias("class_root")))
     joined = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
