@@ -21,21 +21,30 @@ from cumulus.llm.hashing import RangeHash, mix
 COORDINATES = 64
 #: Characters of the shortest phrase that counts, unless a text has none so long.
 LEAST_PHRASE = 4
-_FACTORS = np.random.default_rng(20210226).integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(20210226).integers(1, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def phrase_ends(text: str) -> list[int]:
-    """Where each phrase of a text ends; a last one that isn't new counts too."""
+    """Where each phrase of a text ends; a last one that isn't new counts too.
+
+    All beginnings of a known phrase are known, so the search for a phrase's end
+    starts at the length of the one before it and goes up or down from there.
+    """
     seen: set[str] = set()
-    add, start, ends = seen.add, 0, []
-    for end in range(1, len(text) + 1):
+    add, start, end, ends, whole = seen.add, 0, 1, [], len(text)
+    while start < whole:
         phrase = text[start:end]
-        if phrase not in seen:
-            add(phrase)
-            ends.append(end)
-            start = end
-    if start < len(text):
-        ends.append(len(text))
+        if phrase in seen:
+            while phrase in seen and end < whole:
+                end += 1
+                phrase = text[start:end]
+        else:
+            while (shorter := phrase[:-1]) and shorter not in seen:
+                phrase = shorter
+            end = start + len(phrase)
+        add(phrase)
+        ends.append(end)
+        start, end = end, min(end + end - start, whole)
     return ends
 
 
@@ -50,7 +59,9 @@ def fingerprint(text: str | None) -> str:
         starts, ends = starts[long_enough], ends[long_enough]
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
     phrases = RangeHash(mix(points + np.uint64(1))).of(starts, ends)
-    least = np.array([((phrases * f) >> np.uint64(16)).min() for f in _FACTORS])
+    phrases = (phrases >> np.uint64(32)).astype(np.uint32)
+    # Some thousand phrases at a time, all minimum hashes at once.
+    least = np.min([(phrases[i:i + 4096] * _FACTORS[:, None]).min(axis=1) for i in range(0, len(phrases), 4096)], axis=0)
     return (mix(least) >> np.uint64(48)).astype(">u2").tobytes().hex()
 
 

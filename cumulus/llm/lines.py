@@ -24,7 +24,7 @@ SHINGLE_BYTES, LEAST_BYTES = 8, 40
 COORDINATES, BANDS, BAND_COORDINATES = 32, 12, 4
 
 _RNG = np.random.default_rng(20200412)
-_FACTORS = _RNG.integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RNG.integers(1, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BANDS = np.array([_RNG.choice(COORDINATES, BAND_COORDINATES, replace=False) for _ in range(BANDS)])
 _LINE_FEED, _LOWER = separator_table((10,)), lower_case_codes()
 
@@ -58,9 +58,9 @@ def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             one = one[np.argsort(lines.start[one])]
             content = lines.content[one]
-            hashes = np.r_[_shingle_hashes(data), np.uint64(0)]
+            hashes = np.r_[(_shingle_hashes(data) >> np.uint64(32)).astype(np.uint32), np.uint32(0)]
             bounds = np.stack([lines.start[one], lines.end[one] - SHINGLE_BYTES + 1], axis=1).ravel()
-            least = np.stack([np.minimum.reduceat((hashes * f) >> np.uint64(24), bounds)[::2] for f in _FACTORS], axis=1)
+            least = np.stack([np.minimum.reduceat(hashes * f, bounds)[::2] for f in _FACTORS], axis=1)
             least = mix(least)
             pairs = np.stack([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=2)
             bits = np.packbits(pairs.reshape(len(one), 64).astype(np.uint8), axis=1).view(np.int64)[:, 0]

@@ -31,7 +31,7 @@ LOOSE_BITS = 44
 BLOCK = 2000
 
 _RNG = np.random.default_rng(20210803)
-_FACTORS = _RNG.integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = _RNG.integers(1, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _KEYS = np.array([_RNG.choice(COORDINATES, KEY_COORDINATES, replace=False) for _ in range(POSTINGS)])
 _LOWER, _SPACES = lower_case_codes(), separator_table(SPACES)
 
@@ -59,8 +59,8 @@ def _signatures(size: int):
                 keys = np.zeros((end - first, POSTINGS), np.int64)
                 if len(full):
                     whole[full] = RangeHash(hashes).of(begin[full], begin[full + 1])
-                    least = np.stack([np.minimum.reduceat((hashes * f) >> np.uint64(24), begin[full])
-                                      for f in _FACTORS], axis=1)
+                    short = (hashes >> np.uint64(32)).astype(np.uint32)
+                    least = np.stack([np.minimum.reduceat(short * f, begin[full]) for f in _FACTORS], axis=1)
                     least = mix(least)
                     bits[full] = np.packbits((least & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)[:, 0]
                     for i, chosen in enumerate(_KEYS):

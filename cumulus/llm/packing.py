@@ -18,7 +18,7 @@ OPEN_SEQUENCES = 1 << 16
 #: Documents whose pieces are packed together in one task.
 DOCUMENTS_PER_TASK = 100_000
 #: Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 _TRAILING = ".,;:!?%$&#*|\"()-"
 
 
@@ -36,6 +36,13 @@ class WordTokens:
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {"": b""}
 
     def _learn(self, parts: list[str]) -> None:
+        """Encode parts: those of letters alone in one text, where each is a word of its own, others one by one."""
+        words, parts = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
+        if words:
+            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            ids, word = np.array(found.ids, dtype="<u4").tobytes(), np.array(found.word_ids)
+            cut = (4 * np.r_[0, np.flatnonzero(word[1:] != word[:-1]) + 1, len(word)]).tolist()
+            self.known.update(zip(words, map(ids.__getitem__, map(slice, cut[:-1], cut[1:])), strict=True))
         for part, found in zip(parts, self.tokenizer.encode_batch(parts, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
 
@@ -45,14 +52,14 @@ class WordTokens:
             self.known = {"": b""}
         known = self.known
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words if word not in known}
+        new = set().union(*split).difference(known)
         stems = {word: word.rstrip(_TRAILING) for word in new}
         composed = {word: stem for word, stem in stems.items() if stem != word and stem.isalpha()}
         self._learn(list({part for word, stem in composed.items() for part in (stem, word[len(stem):])
                           if part not in known} | {word for word in new if word not in composed}))
         for word, stem in composed.items():
             known[word] = known[stem] + known[word[len(stem):]]
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 _ENCODERS: dict[str, WordTokens] = {}
