@@ -11,8 +11,6 @@ wrote, read back.  Parameters default to the values the nightly jobs use.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import inspect
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +19,9 @@ from pyspark.sql import functions as F
 from .operators import quality
 from .operators.reshape import long_measures
 from .operators.spline import spline_trend as fit_spline_trend
-from . import schemas
 from .plans import charts, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
-from .session import run_folder, shared_root
+from .session import run_folder
 from .sources.tables import table
 from .streaming import reports as streams
 
@@ -59,30 +56,16 @@ def _world_fact(spark: SparkSession, data_dir: str, nulls: str = "propagate") ->
                                     f"{run_folder(spark, 'world-fact')}/fact", AS_OF, nulls)
 
 
-def _maintained_target(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A fact folder kept under the shared root for one version of an input table.
-
-    Queries that only read a fact use the fact as the nightly load keeps it:
-    the same folder is loaded incrementally (a no-op once it is current)
-    instead of being rebuilt.  The folder is keyed by the input's data files
-    (names as listed for the scan, no data read) and by the loading code, so
-    new or replaced input files, or changed cleaning rules, get a new fact.
-    """
-    files = "|".join(sorted(table(spark, data_dir, name).inputFiles()))
-    code = inspect.getsource(loads) + inspect.getsource(schemas)
-    key = hashlib.sha1(f"{data_dir}|{files}|{code}".encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/cumulus-facts/{name}-{key}"
-
-
 def _current_state_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state fact, brought up to date incrementally (every file to ``AS_OF``)."""
-    return loads.load_state_reports(spark, table(spark, data_dir, "us_daily_reports"),
-                                    _maintained_target(spark, data_dir, "us_daily_reports"), AS_OF)
+    """The rows a state fact holds once every file to ``AS_OF`` is loaded; nothing is written."""
+    rows = loads.with_report_date(table(spark, data_dir, "us_daily_reports"))
+    return loads.clean_state_rows(rows.filter(F.col("add_date") <= F.lit(AS_OF)))
 
 
 def _current_world_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.load_world_reports(spark, table(spark, data_dir, "world_daily_reports"),
-                                    _maintained_target(spark, data_dir, "world_daily_reports"), AS_OF)
+    """The rows a world fact holds once every file to ``AS_OF`` is loaded; nothing is written."""
+    rows = loads.with_report_date(table(spark, data_dir, "world_daily_reports"))
+    return loads.country_totals(rows.filter(F.col("add_date") <= F.lit(AS_OF)))
 
 
 # Trend-chart family ---------------------------------------------------------
@@ -307,11 +290,14 @@ def load_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
                                           f"{run_folder(spark, 'world-mark')}/fact", day,
                                           run_time=SNAPSHOT_RUN)
 
-    def marks(fact: DataFrame, feed: str) -> DataFrame:
-        return fact.agg(F.lit(feed).alias("feed"), F.max("add_date").alias("mark"),
-                        F.count_distinct("add_date").alias("files"), F.count(F.lit(1)).alias("rows"))
+    def marks(fact: DataFrame, name: str, feed: str) -> DataFrame:
+        # A file counts as loaded even if the load keeps none of its rows.
+        files = loads.report_files(table(spark, data_dir, name)).filter(
+            (F.col("file_date") <= F.lit(day)) & (F.col("arrived") <= F.lit(SNAPSHOT_RUN)))
+        seen = files.agg(F.max("file_date").alias("mark"), F.count_distinct("file_name").alias("files"))
+        return seen.crossJoin(fact.agg(F.count(F.lit(1)).alias("rows"))).select(F.lit(feed).alias("feed"), "*")
 
-    return marks(state, "us").unionByName(marks(world_fact, "world"))
+    return marks(state, "us_daily_reports", "us").unionByName(marks(world_fact, "world_daily_reports", "world"))
 
 
 def validate_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,8 +432,8 @@ def world_us_counties_vs_series(spark: SparkSession, data_dir: str) -> DataFrame
 # Streaming ------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, data_dir: str, name: str, layout) -> DataFrame:
-    return streams.report_stream(spark, data_dir, streams.with_file_columns(layout),
-                                 glob=f"{name}.parquet")
+    # The pattern matches a table stored as one file and the part files of a folder alike.
+    return streams.report_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet*", streams.with_file_columns(layout))
 
 
 def stream_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,16 +25,15 @@ _CELL = T.ArrayType(T.StructType([
 
 
 def spread(wide: DataFrame) -> DataFrame:
-    """Spread a wide input held in fewer partitions than the cluster has cores.
+    """Spread wide rows over the shuffle width before they expand.
 
-    Each wide row expands into one row per date, so a table stored as one
-    large row group would otherwise be expanded by a single task.  Large
-    inputs already arrive in many splits and are left alone (no shuffle).
+    Each wide row becomes one row per date, so a table stored as one large
+    row group would otherwise be expanded by a single task.  Moving the wide
+    rows is cheap beside what they expand to.
     """
-    cores = wide.sparkSession.sparkContext.defaultParallelism
-    if wide.rdd.getNumPartitions() < cores:
-        return wide.repartition(cores)
-    return wide
+    spark = wide.sparkSession
+    width = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+    return wide.repartition(width)
 
 
 def _cells_expression(dates, with_changes: bool) -> str:

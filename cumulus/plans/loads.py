@@ -6,10 +6,10 @@ file's columns plus ``file_name`` and ``file_time`` (arrival time), as produced
 by :func:`cumulus.sources.reports.read_report_files` from a landing folder.
 
 Facts are Parquet tables partitioned by ``add_date``.  Loads write with dynamic
-partition overwrite, so each day is replaced whole and atomically at job
-commit: a rerun, a retry after a failure, or a backfill never duplicates or
-half-writes a day.  The only state kept between runs is the fact itself; its
-high-water mark is ``max(add_date)``.
+partition overwrite, so each day is replaced whole: a rerun, a retry after a
+failure, or a backfill never duplicates or half-writes a day.  The high-water
+mark is ``max(add_date)``; a note beside the fact tells the next run if one
+broke off between two days.
 """
 
 from __future__ import annotations
@@ -73,8 +73,9 @@ def clean_state_rows(reports: DataFrame) -> DataFrame:
 def state_load_rejects(reports: DataFrame) -> DataFrame:
     """Report rows the state load leaves out, with the reason."""
     rows = with_report_date(reports).filter(
-        F.col("Country_Region").isNull() | (F.col("Country_Region") != F.lit(US)))
-    reason = F.when(F.col("Country_Region").isNull(), F.lit("no country")).otherwise(F.lit("not US"))
+        F.col("Country_Region").isNull() | (F.col("Country_Region") != F.lit(US)) | F.col("add_date").isNull())
+    reason = (F.when(F.col("Country_Region").isNull(), F.lit("no country"))
+              .when(F.col("Country_Region") != F.lit(US), F.lit("not US")).otherwise(F.lit("no report date")))
     return rows.select("file_name", "add_date", reason.alias("reason"),
                        F.col("Province_State").alias("province_state"),
                        F.col("Country_Region").alias("country_region"),
@@ -118,7 +119,9 @@ def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:
     """The fact table at ``target``; empty when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -157,6 +160,15 @@ def report_files(reports: DataFrame) -> DataFrame:
             .withColumn("file_date", file_date(F.col("file_name"))))
 
 
+_NOTE = "mark date, unfinished boolean"
+
+
+def _note(spark: SparkSession, target: str, mark: dt.date | None, unfinished: bool) -> None:
+    """Note beside the fact from which mark a run loads, and whether it still does."""
+    (spark.createDataFrame([(mark, unfinished)], _NOTE).coalesce(1)
+     .write.mode("overwrite").parquet(f"{target}-unfinished"))
+
+
 @dataclass
 class LoadRun:
     """What one incremental run saw and did."""
@@ -174,11 +186,15 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     With an empty fact, loading begins at ``start`` or else at the earliest
     file.  ``run_time`` limits the run to files that had arrived by then.
     Files dated on or before the mark are never read again, so a rerun with
-    the same ``as_of`` adds nothing.  All pending days load in one job;
+    the same ``as_of`` adds nothing.  The mark is noted beside the fact while
+    days are written, because they appear one after another: a run that finds
+    such a note from a run that broke off starts again at the noted mark, so no
+    earlier day stays missing behind a later one.  All pending days load in one job;
     ``files_per_day`` splits each day's write over that many tasks (raise it
     when a single day holds more than a task should write).
     """
-    mark = high_water_mark(spark, target, schema)
+    unfinished = read_fact(spark, f"{target}-unfinished", _NOTE).filter("unfinished").first()
+    mark = unfinished["mark"] if unfinished else high_water_mark(spark, target, schema)
     rows = with_report_date(reports).filter(F.col("add_date") <= F.lit(as_of))
     if mark is not None:
         rows = rows.filter(F.col("add_date") > F.lit(mark))
@@ -187,7 +203,9 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     if run_time is not None:
         arrived = report_files(reports).filter(F.col("arrived") <= F.lit(run_time))
         rows = rows.join(arrived.select("file_name"), "file_name", "left_semi")
+    _note(spark, target, mark, True)
     write_days(transform(rows), target, files_per_day)
+    _note(spark, target, mark, False)
     return LoadRun(mark, as_of, target)
 
 
@@ -301,6 +319,7 @@ def missing_report_days(files: DataFrame) -> DataFrame:
 def file_inventory(reports: DataFrame, feed: str) -> DataFrame:
     """One row per report file: date from the name, arrival, rows, days late."""
     files = report_files(reports)
-    late = F.greatest(F.datediff(F.to_date("arrived"), F.date_add("file_date", 1)), F.lit(0))
+    late = F.when(F.col("file_date").isNotNull(),
+                  F.greatest(F.datediff(F.to_date("arrived"), F.date_add("file_date", 1)), F.lit(0)))
     return files.select(F.lit(feed).alias("feed"), "file_name", "file_date", "arrived",
                         "rows", late.cast("int").alias("days_late"))

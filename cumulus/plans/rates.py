@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import region_key
@@ -57,9 +57,8 @@ def rates_on(fact: DataFrame, dim: DataFrame, day: dt.date) -> DataFrame:
 
 def state_own_latest_rates(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Each state's rates on its own latest loaded date."""
-    joined = _with_state(fact, dim)
-    last = F.max("add_date").over(Window.partitionBy("fips"))
-    return (joined.withColumn("_last", last).filter(F.col("add_date") == F.col("_last"))
+    last = fact.groupBy("fips").agg(F.max("add_date").alias("add_date"))
+    return (_with_state(fact.join(last, ["fips", "add_date"], "left_semi"), dim)
             .select("abbr", "name", "fips", "add_date", "incident_rate", "mortality_rate",
                     region_key(F.col("name")).alias("region")))
 

@@ -7,5 +7,5 @@ WITH files AS (
     FROM world_daily_reports GROUP BY file_name
 )
 SELECT feed, file_name, file_date, arrived, rows,
-       greatest(CAST(arrived AS DATE) - (file_date + 1), 0)::INTEGER AS days_late
+       CASE WHEN file_date IS NOT NULL THEN greatest(CAST(arrived AS DATE) - (file_date + 1), 0) END::INTEGER AS days_late
 FROM files

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,14 @@ def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                        F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"))
 
 
+def cell(name: str, kind: T.DataType) -> Column:
+    """A CSV cell in its type; whole numbers may be written as 12.0."""
+    text = F.col(f"`{name}`")
+    if isinstance(kind, T.IntegralType):
+        text = F.coalesce(text.try_cast("long"), text.try_cast("double"))
+    return text.try_cast(kind)
+
+
 def read_report_files(spark: SparkSession, paths: list[str] | str, layout: T.StructType) -> DataFrame:
     """Read report CSV files into stacked rows of ``layout`` plus file columns."""
     groups = (file_headers(spark, paths).groupBy("header")
@@ -36,7 +44,7 @@ def read_report_files(spark: SparkSession, paths: list[str] | str, layout: T.Str
         raw = (spark.read.option("header", True).option("nullValue", "NA")
                .option("mode", "PERMISSIVE").csv(group["paths"]))
         present = set(raw.columns)
-        cols = [(F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present
+        cols = [(cell(f.name, f.dataType) if f.name in present
                  else F.lit(None).cast(f.dataType)).alias(f.name) for f in layout.fields]
         parts.append(raw.select(*cols, F.col("_metadata.file_name").alias("file_name"),
                                 F.col("_metadata.file_modification_time").cast("timestamp_ntz")

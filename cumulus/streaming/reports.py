@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.loads import clean_state_rows, country_totals, with_report_date, write_days
 from ..plans.rates import latest_incidence
+from ..sources.reports import cell
 from ..schemas import FILE_COLUMNS, STATE_FACT_SCHEMA
 
 
@@ -33,7 +34,9 @@ def report_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: s
     the files taken from the folder (e.g. ``"*.csv"``).
     """
     has_file_cols = "file_name" in schema.fieldNames()
-    reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
+    # CSV cells are read as text, because whole numbers may be written as 12.0.
+    layout = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]) if fmt == "csv" else schema
+    reader = spark.readStream.schema(layout).format(fmt).option("latestFirst", "false")
     if fmt == "csv":
         reader = reader.option("header", True).option("enforceSchema", False).option("nullValue", "NA")
     if glob:
@@ -41,8 +44,11 @@ def report_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: s
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
+    if fmt == "csv":
+        stream = stream.select(*(cell(f.name, f.dataType).alias(f.name) for f in schema.fields),
+                               *([] if has_file_cols else ["_metadata"]))
     if not has_file_cols:
-        stream = stream.select("*", F.col("_metadata.file_name").alias("file_name"),
+        stream = stream.select(*schema.fieldNames(), F.col("_metadata.file_name").alias("file_name"),
                                F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                                .alias("file_time"))
     return stream
