@@ -18,7 +18,7 @@ OPEN_SEQUENCES = 1 << 16
 #: Documents whose pieces are packed together in one task.
 DOCUMENTS_PER_TASK = 100_000
 #: Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 _TRAILING = ".,;:!?%$&#*|\"()-"
 
 
