@@ -34,14 +34,15 @@ class ChatTemplate:
 
     @cached_property
     def _patterns(self) -> tuple[re.Pattern, re.Pattern]:
-        rests = "|".join(f"(?<={re.escape(c[0])}){{}}(?={re.escape(c[1:])})" for c in self.controls)
-        return re.compile(rests.replace("{}", r"\\*")), re.compile(rests.replace("{}", r"\\+"))
+        # Each begins with a plain character, so that a search passes quickly over all other text.
+        return tuple(re.compile("|".join(re.escape(c[0]) + slashes + f"(?={re.escape(c[1:])})" for c in self.controls))
+                     for slashes in (r"\\*", r"\\+"))
 
     def escape(self, text: str) -> str:
         return self._patterns[0].sub(lambda m: m[0] + "\\", text)
 
     def unescape(self, text: str) -> str:
-        return self._patterns[1].sub(lambda m: m[0][1:], text)
+        return self._patterns[1].sub(lambda m: m[0][:-1], text)
 
     def segments(self, role: str, text: str) -> list[tuple[str, bool]]:
         """A turn's text segments, each with its loss flag."""
