@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.hashing import RangeHash, Words, lower_case_codes, mix, separator_table, text_slices
+from cumulus.llm.hashing import Words, lower_case_codes, mix, separator_table, text_slices
 from cumulus.llm.near_duplicates import confirmed_groups, loose_groups
 from cumulus.llm.storage import stored
 
@@ -27,6 +27,7 @@ _RNG = np.random.default_rng(20200412)
 _FACTORS = _RNG.integers(1, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BANDS = np.array([_RNG.choice(COORDINATES, BAND_COORDINATES, replace=False) for _ in range(BANDS)])
 _LINE_FEED, _LOWER = separator_table((10,)), lower_case_codes()
+_LOWER_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Lines:
@@ -45,8 +46,8 @@ class Lines:
 
 
 def _shingle_hashes(data: np.ndarray) -> np.ndarray:
-    place = np.arange(len(data) - SHINGLE_BYTES + 1)
-    return RangeHash(_LOWER[data]).of(place, place + SHINGLE_BYTES)
+    """Hash of the eight bytes from each place on, which are read as one 64-bit number."""
+    return mix(np.ndarray(len(data) - SHINGLE_BYTES + 1, np.uint64, _LOWER_BYTES[data], strides=(1,)))
 
 
 def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,12 +65,13 @@ def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = mix(least)
             pairs = np.stack([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=2)
             bits = np.packbits(pairs.reshape(len(one), 64).astype(np.uint8), axis=1).view(np.int64)[:, 0]
-            for i, chosen in enumerate(_BANDS):
-                key = np.full(len(one), i + 1, np.uint64)
-                for c in chosen:
-                    key = mix(key + least[:, c])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(content), pa.array(bits)], ["key", "doc_id", "bits"])
+            # A row of keys for each band.
+            keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(one), axis=1)
+            for chosen in _BANDS.T:
+                keys = mix(keys + least[:, chosen].T)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(content, BANDS)), pa.array(np.tile(bits, BANDS))],
+                ["key", "doc_id", "bits"])
 
 
 def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
