@@ -13,8 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes handled at once; scratch arrays take about a hundred times as much.
-SLICE_BYTES = 1 << 20
+#: Bytes handled at once.  Scratch arrays take about a hundred times as much; so small, they stay in a core's cache.
+SLICE_BYTES = 1 << 17
 #: White space that separates words: space and the controls from tab to carriage return.
 SPACES = (0x20, *range(0x09, 0x0E))
 
