@@ -143,18 +143,20 @@ def _confirmed(percent: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, sets = None, [], []
+        found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
         for batch in batches:
             for key, low, high, doc, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (key, low, high) != group:
                     if len(ids) > 1:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(x) for x in links(np.array(ids), sets).links()], ["member", "root"])
+                        found.append(links(np.array(ids), sets).links())
                     group, ids, sets = (key, low, high), [], []
                 ids.append(doc)
                 sets.append(np.frombuffer(content, np.uint64))
+            # Most groups are small, so their links go out together.
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["member", "root"])
+            del found[1:]
         if len(ids) > 1:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in links(np.array(ids), sets).links()], ["member", "root"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in links(np.array(ids), sets).links()], ["member", "root"])
     return run
 
 
