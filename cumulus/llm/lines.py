@@ -75,23 +75,17 @@ def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line's place and content; its text stands only where a content comes first in a slice."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_slices(batch.column(1)):
             lines = Lines(data, offsets)
+            text = np.full(len(lines.content), None)
+            for i in np.unique(lines.content, return_index=True)[1]:
+                text[i] = data[lines.start[i]:lines.end[i]].tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[first:end][lines.text], pa.int64()), pa.array(lines.number, pa.int32()),
-                 pa.array(lines.content)], ["doc_id", "line", "content"])
-
-
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, offsets in text_slices(batch.column(0)):
-            lines = Lines(data, offsets)
-            content, one = np.unique(lines.content, return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(content), pa.array([data[a:b].tobytes() for a, b in zip(
-                    lines.start[one], lines.end[one], strict=True)], pa.binary())], ["doc_id", "line"])
+                 pa.array(lines.content), pa.array(text, pa.binary())], ["doc_id", "line", "content", "line_text"])
 
 
 def _line_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +108,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     only_text = texts.select("text")
     groups = loose_groups(only_text.mapInArrow(_postings, "key long, doc_id long, bits long"))
-    # A content that several tasks saw has equal text in each.
-    content = (only_text.mapInArrow(_contents, "doc_id long, line binary").join(groups, "doc_id")
-               .groupBy("doc_id", "root", "blocks").agg(F.min("line").alias("line"))
-               .select("doc_id", "line", "root", "blocks"))
-    sets = content.mapInArrow(_line_sets, "doc_id long, shingles binary, root long, blocks int")
+    # Only lines that may have a near duplicate keep their text.
+    places = stored(
+        texts.mapInArrow(_places, "doc_id long, line int, content long, line_text binary")
+        .join(groups.withColumnRenamed("doc_id", "content"), "content", "left")
+        .select("doc_id", "line", "content", "root", "blocks", F.when(F.col("root").isNotNull(), F.col("line_text")).alias("line_text")))
+    # A content that several slices hold has equal text in each.
+    sets = (places.where("line_text is not null").groupBy(F.col("content").alias("doc_id"), "root", "blocks")
+            .agg(F.min("line_text").alias("line_text")).select("doc_id", "line_text", "root", "blocks")
+            .mapInArrow(_line_sets, "doc_id long, shingles binary, root long, blocks int"))
     roots = confirmed_groups(sets, percent).withColumnsRenamed({"member": "content", "root": "component"})
-    places = stored(texts.mapInArrow(_places, "doc_id long, line int, content long").join(roots, "content", "left")
+    places = stored(places.select("doc_id", "line", "content").join(roots, "content", "left")
                     .select("doc_id", "line", F.coalesce("component", "content").alias("component")))
     first = (places.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("lines"))
              .where("lines > 1"))
