@@ -88,11 +88,8 @@ def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(lines.content), pa.array(text, pa.binary())], ["doc_id", "line", "content", "line_text"])
 
 
-def _line_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [np.unique(_shingle_hashes(np.frombuffer(line, np.uint8))).tobytes() for line in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), *batch.columns[2:]],
-                                         ["doc_id", "shingles", "root", "blocks"])
+def _line_set(line: bytes) -> np.ndarray:
+    return np.unique(_shingle_hashes(np.frombuffer(line, np.uint8)))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -115,9 +112,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("doc_id", "line", "content", "root", "blocks", F.when(F.col("root").isNotNull(), F.col("line_text")).alias("line_text")))
     # A content that several slices hold has equal text in each.
     sets = (places.where("line_text is not null").groupBy(F.col("content").alias("doc_id"), "root", "blocks")
-            .agg(F.min("line_text").alias("line_text")).select("doc_id", "line_text", "root", "blocks")
-            .mapInArrow(_line_sets, "doc_id long, shingles binary, root long, blocks int"))
-    roots = confirmed_groups(sets, percent).withColumnsRenamed({"member": "content", "root": "component"})
+            .agg(F.min("line_text").alias("shingles")))
+    # Texts are an eighth of their sets' size, so they are moved and the sets made where they are compared.
+    roots = confirmed_groups(sets, percent, _line_set).withColumnsRenamed({"member": "content", "root": "component"})
     places = stored(places.select("doc_id", "line", "content").join(roots, "content", "left")
                     .select("doc_id", "line", F.coalesce("component", "content").alias("component")))
     first = (places.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("lines"))

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +115,7 @@ def _full_sets(size: int):
     return run
 
 
-def _confirmed(percent: int):
+def _confirmed(percent: int, read: Callable[[bytes], np.ndarray]):
     """Over full sets sorted by group and block: links that hold, as few as the components need."""
     def links(ids: np.ndarray, sets: list[np.ndarray]) -> Forest:
         forest = Forest()
@@ -151,7 +151,7 @@ def _confirmed(percent: int):
                         found.append(links(np.array(ids), sets).links())
                     group, ids, sets = (key, low, high), [], []
                 ids.append(doc)
-                sets.append(np.frombuffer(content, np.uint64))
+                sets.append(read(content))
             # Most groups are small, so their links go out together.
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["member", "root"])
             del found[1:]
@@ -172,16 +172,20 @@ def loose_groups(postings: DataFrame) -> DataFrame:
         group.select(F.col("root").alias("doc_id"), "root", "blocks"))
 
 
-def confirmed_groups(sets: DataFrame, percent: int) -> DataFrame:
+def stored_set(shingle_hashes: bytes) -> np.ndarray:
+    return np.frombuffer(shingle_hashes, np.uint64)
+
+
+def confirmed_groups(sets: DataFrame, percent: int, read: Callable[[bytes], np.ndarray] = stored_set) -> DataFrame:
     """(member, root) of the components that remain when the full sets of each loose group are compared.
 
-    sets: doc_id, shingles (sorted distinct hashes), root and blocks.
+    sets: doc_id, shingles, root and blocks.  read turns shingles into an array of sorted distinct hashes.
     """
     own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
     dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "doc_id", "shingles")
     return components(dealt.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "doc_id")
-                      .mapInArrow(_confirmed(percent), "member long, root long"))
+                      .mapInArrow(_confirmed(percent, read), "member long, root long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
