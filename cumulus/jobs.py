@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the Parquet input tables
 (``confirmed_wide``, ``deaths_wide``, ``us_daily_reports``,
-``world_daily_reports``, ``state_dim``, ``state_outlines``) and returns the
+``world_daily_reports``, ``state_dim``, ``state_outlines``, and raw CSV files as text in
+``series_files`` and ``report_files``) and returns the
 job's result as a DataFrame.  Jobs that load facts or write outputs do so in a
 fresh folder under the session's ``spark.checkpoint.dir`` and return what they
 wrote, read back.  Parameters default to the values the nightly jobs use.
@@ -22,6 +23,7 @@ from .operators.spline import spline_trend as fit_spline_trend
 from .plans import charts, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder
+from .sources.file_texts import latest_sendings, wide_table
 from .sources.tables import table
 from .streaming import reports as streams
 
@@ -107,6 +109,20 @@ def headline_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.headline_totals(*_wide(spark, data_dir))
 
 
+def county_weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases of the last seven days per 100,000 people, for every county and date."""
+    return trends.county_weekly_incidence(*_wide(spark, data_dir))
+
+
+def csv_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart series of every jurisdiction, from raw wide CSV files to stored series."""
+    files = table(spark, data_dir, "series_files")
+    root = f"{run_folder(spark, 'csv-charts')}/series"
+    cases, deaths = (wide_table(files.filter(F.col("measure") == m)) for m in ("confirmed", "deaths"))
+    charts.write_chart_data(trends.jurisdiction_trends(cases, deaths, CUTOFF), root)
+    return charts.read_chart_data(spark, root)
+
+
 def single_jurisdiction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of one chosen state, both measures."""
     return trends.single_jurisdiction_trend(*_wide(spark, data_dir), FOCUS_STATE, None, CUTOFF)
@@ -205,6 +221,27 @@ def load_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _state_fact(spark, data_dir)
 
 
+def _sent_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return latest_sendings(table(spark, data_dir, "report_files").filter(F.col("feed") == feed))
+
+
+def load_state_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of the state CSV report files, as last sent, into a fresh state fact."""
+    return loads.load_state_files(spark, _sent_files(spark, data_dir, "us"),
+                                  f"{run_folder(spark, 'state-files')}/fact", AS_OF)
+
+
+def load_world_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of all desks' world CSV report files, as last sent, into a fresh world fact."""
+    return loads.load_world_files(spark, _sent_files(spark, data_dir, "world"),
+                                  f"{run_folder(spark, 'world-files')}/fact", AS_OF)
+
+
+def report_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per location that changed between a report file's first and last sending."""
+    return reconcile.report_file_revisions(table(spark, data_dir, "report_files"))
+
+
 def load_world_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of every world report file into a fresh world fact (NULLs propagate)."""
     return _world_fact(spark, data_dir)
@@ -455,6 +492,15 @@ def stream_world_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.read_fact(spark, f"{root}/fact", WORLD_FACT_SCHEMA)
 
 
+def stream_world_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The world fact kept current by a stream of CSV report files, corrections included."""
+    root = run_folder(spark, "world-file-stream")
+    files = (spark.readStream.schema(table(spark, data_dir, "report_files").schema).option("maxFilesPerTrigger", 100)
+             .parquet(f"{data_dir.rstrip('/')}/report_files.parquet*").filter(F.col("feed") == "world"))
+    streams.stream_world_files(files, f"{root}/fact", f"{root}/received", f"{root}/checkpoint").awaitTermination()
+    return streams.read_world_files(spark, f"{root}/fact")
+
+
 def stream_latest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-day incidence table kept current while state files stream in."""
     root = run_folder(spark, "incidence-stream")

@@ -9,6 +9,8 @@ generator over zipped arrays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,15 @@ def spread(wide: DataFrame) -> DataFrame:
     return wide.repartition(width)
 
 
+def _changes_expression(n: int) -> tuple[str, str]:
+    """SQL text for the previous values and the daily changes of the ``n`` cells in ``_v``."""
+    previous = f"concat(array(CAST(NULL AS BIGINT)), slice(_v, 1, {n - 1}))" if n > 1 \
+        else "array(CAST(NULL AS BIGINT))"
+    steps = (f"concat(array(CAST(0 AS BIGINT)), slice(zip_with(_v, {previous}, (a, b) -> a - b), 2, {n - 1}))"
+             if n > 1 else "array(CAST(0 AS BIGINT))")
+    return previous, f"CASE WHEN county IS NULL THEN array_repeat(CAST(0 AS BIGINT), {n}) ELSE {steps} END"
+
+
 def _cells_expression(dates, with_changes: bool) -> str:
     """SQL text that turns the per-row array ``_v`` of cells into zipped cells.
 
@@ -47,19 +58,41 @@ def _cells_expression(dates, with_changes: bool) -> str:
     """
     n = len(dates)
     days = "array(" + ", ".join(f"DATE'{d.isoformat()}'" for _, d in dates) + ")"
-    previous = f"concat(array(CAST(NULL AS BIGINT)), slice(_v, 1, {n - 1}))" if n > 1 \
-        else "array(CAST(NULL AS BIGINT))"
-    if with_changes:
-        steps = (f"concat(array(CAST(0 AS BIGINT)), slice(zip_with(_v, {previous}, (a, b) -> a - b), 2, {n - 1}))"
-                 if n > 1 else "array(CAST(0 AS BIGINT))")
-        changes = (f"CASE WHEN county IS NULL THEN array_repeat(CAST(0 AS BIGINT), {n}) "
-                   f"ELSE {steps} END")
-    else:
+    previous, changes = _changes_expression(n)
+    if not with_changes:
         changes = f"array_repeat(CAST(NULL AS BIGINT), {n})"
     return (f"inline(CAST(arrays_zip({days}, sequence(0, {n - 1}), _v, {previous}, {changes}) "
             f"AS {_CELL.simpleString()}))")
 
 
+def _counts(dates) -> str:
+    return "array(" + ", ".join(f"CAST(`{h}` AS BIGINT)" for h, _ in dates) + ")"
+
+
+def change_totals(wide: DataFrame, measure: str) -> DataFrame:
+    """Per input row the sum of its daily changes (see :func:`long_series`) and the number of dates."""
+    dates = date_columns(check_headers(wide))
+    _, changes = _changes_expression(len(dates))
+    return wide.selectExpr("Province_State AS state", "Admin2 AS county", f"{_counts(dates)} AS _v").selectExpr(
+        f"'{measure}' AS measure", "state", "county",
+        f"aggregate({changes}, CAST(0 AS BIGINT), (total, x) -> total + coalesce(x, 0)) AS change",
+        f"CAST({len(dates)} AS BIGINT) AS dates")
+
+
+def weekly_changes(wide: DataFrame, days: int = 7) -> DataFrame:
+    """One row per input row and date that has a column ``days`` earlier too, with the change since then."""
+    dates = date_columns(check_headers(wide))
+    column = {day: header for header, day in dates}
+    pairs = [(day, column[day], column[day - dt.timedelta(days)]) for _, day in dates
+             if day - dt.timedelta(days) in column]
+    later, earlier = _counts([(h, None) for _, h, _ in pairs]), _counts([(h, None) for _, _, h in pairs])
+    ends = "array(" + ", ".join(f"DATE'{day.isoformat()}'" for day, _, _ in pairs) + ")"
+    cells = (f"inline(CAST(arrays_zip({ends}, zip_with({later}, {earlier}, (a, b) -> a - b)) "
+             "AS ARRAY<STRUCT<rpt_date: DATE, new_cases: BIGINT>>))")
+    kept = [c for c in wide.columns if c not in column.values()]
+    return spread(wide).selectExpr(*kept, cells)
+
+
 def long_series(wide: DataFrame, measure: str, with_changes: bool = True) -> DataFrame:
     """One row per input row and date column, NULL cells kept.
 
@@ -73,7 +106,7 @@ def long_series(wide: DataFrame, measure: str, with_changes: bool = True) -> Dat
     """
     check_headers(wide)
     dates = date_columns(wide)
-    cells = "array(" + ", ".join(f"CAST(`{h}` AS BIGINT)" for h, _ in dates) + ") AS _v"
+    cells = f"{_counts(dates)} AS _v"
     rows = spread(wide).selectExpr(
         f"'{measure}' AS measure", "CAST(UID AS BIGINT) AS uid", "CAST(FIPS AS INT) AS fips",
         "Admin2 AS county", "Province_State AS state", cells)

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import file_date, report_file_name
-from ..schemas import STATE_FACT_SCHEMA, WORLD_FACT_SCHEMA
+from ..schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
+from ..sources.file_texts import report_rows
 
 US = "US"
 LOAD_AS_OF = dt.date(2021, 12, 31)
@@ -136,19 +137,13 @@ def write_parallelism(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def write_days(rows: DataFrame, target: str, files_per_day: int = 1) -> None:
+def write_days(rows: DataFrame, target: str) -> None:
     """Replace whole ``add_date`` partitions of the fact with ``rows``.
 
-    Only the days present in ``rows`` are touched.  Rows are hash-partitioned
-    by day across the configured number of tasks, so every day is written as
-    ``files_per_day`` files by as many tasks (raise it when single days are
-    large); an explicit count keeps the file-per-day write parallel even when
-    the data is small enough for adaptive execution to merge it into one task.
+    Only the days present in ``rows`` are touched.  Rows are gathered by day, so a
+    day is one file, and a day too large for one task is split over several.
     """
-    keys = [F.col("add_date")]
-    if files_per_day > 1:
-        keys.append(F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day)))
-    (rows.repartition(write_parallelism(rows.sparkSession), *keys).write
+    (rows.hint("rebalance", write_parallelism(rows.sparkSession), "add_date").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("add_date").parquet(target))
 
@@ -179,8 +174,7 @@ class LoadRun:
 
 def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
                      transform: Callable[[DataFrame], DataFrame], schema, as_of: dt.date,
-                     start: dt.date | None = None, run_time: dt.datetime | None = None,
-                     files_per_day: int = 1) -> LoadRun:
+                     start: dt.date | None = None, run_time: dt.datetime | None = None) -> LoadRun:
     """Load every report file dated after the fact's mark and not after ``as_of``.
 
     With an empty fact, loading begins at ``start`` or else at the earliest
@@ -189,9 +183,9 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     the same ``as_of`` adds nothing.  The mark is noted beside the fact while
     days are written, because they appear one after another: a run that finds
     such a note from a run that broke off starts again at the noted mark, so no
-    earlier day stays missing behind a later one.  All pending days load in one job;
-    ``files_per_day`` splits each day's write over that many tasks (raise it
-    when a single day holds more than a task should write).
+    earlier day stays missing behind a later one.  All pending days load in one job.
+
+    ``reports`` holds report rows, or one row per file if ``transform`` opens files.
     """
     unfinished = read_fact(spark, f"{target}-unfinished", _NOTE).filter("unfinished").first()
     mark = unfinished["mark"] if unfinished else high_water_mark(spark, target, schema)
@@ -203,27 +197,41 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     if run_time is not None:
         arrived = report_files(reports).filter(F.col("arrived") <= F.lit(run_time))
         rows = rows.join(arrived.select("file_name"), "file_name", "left_semi")
+    if rows.select("file_name").isEmpty():
+        return LoadRun(mark, as_of, target)
     _note(spark, target, mark, True)
-    write_days(transform(rows), target, files_per_day)
+    write_days(transform(rows), target)
     _note(spark, target, mark, False)
     return LoadRun(mark, as_of, target)
 
 
 def load_state_reports(spark: SparkSession, reports: DataFrame, target: str, as_of: dt.date,
-                       start: dt.date | None = None, run_time: dt.datetime | None = None,
-                       files_per_day: int = 1) -> DataFrame:
+                       start: dt.date | None = None, run_time: dt.datetime | None = None) -> DataFrame:
     """Incrementally load US rows of state report files; returns the fact."""
-    incremental_load(spark, reports, target, clean_state_rows, STATE_FACT_SCHEMA, as_of, start, run_time,
-                     files_per_day)
+    incremental_load(spark, reports, target, clean_state_rows, STATE_FACT_SCHEMA, as_of, start, run_time)
     return read_fact(spark, target, STATE_FACT_SCHEMA)
 
 
 def load_world_reports(spark: SparkSession, reports: DataFrame, target: str, as_of: dt.date,
                        nulls: str = "propagate", start: dt.date | None = None,
-                       run_time: dt.datetime | None = None, files_per_day: int = 1) -> DataFrame:
+                       run_time: dt.datetime | None = None) -> DataFrame:
     """Incrementally load country totals of world report files; returns the fact."""
     incremental_load(spark, reports, target, lambda r: country_totals(r, nulls),
-                     WORLD_FACT_SCHEMA, as_of, start, run_time, files_per_day)
+                     WORLD_FACT_SCHEMA, as_of, start, run_time)
+    return read_fact(spark, target, WORLD_FACT_SCHEMA)
+
+
+def load_state_files(spark: SparkSession, files: DataFrame, target: str, as_of: dt.date) -> DataFrame:
+    """Like :func:`load_state_reports`, from CSV files as text; only pending files are opened."""
+    incremental_load(spark, files, target, lambda pending: clean_state_rows(report_rows(pending, US_REPORT_SCHEMA)),
+                     STATE_FACT_SCHEMA, as_of)
+    return read_fact(spark, target, STATE_FACT_SCHEMA)
+
+
+def load_world_files(spark: SparkSession, files: DataFrame, target: str, as_of: dt.date) -> DataFrame:
+    """Like :func:`load_world_reports`, from CSV files as text; a day's totals span all desks' files."""
+    incremental_load(spark, files, target, lambda pending: country_totals(report_rows(pending, WORLD_REPORT_SCHEMA)),
+                     WORLD_FACT_SCHEMA, as_of)
     return read_fact(spark, target, WORLD_FACT_SCHEMA)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.reshape import long_series
 from ..operators.series import delta_from_zero, gap_days
+from ..schemas import WORLD_REPORT_SCHEMA
+from ..sources.file_texts import report_rows
 
 
 def state_report_daily_new(fact: DataFrame) -> DataFrame:
@@ -48,3 +50,23 @@ def world_us_counties_vs_series(world: DataFrame, cases: DataFrame) -> DataFrame
     return (w.join(s, ["state", "county", "report_date"], "left")
             .select("state", "county", "report_date", "world_confirmed", "series_confirmed",
                     (F.col("world_confirmed") - F.col("series_confirmed")).alias("difference")))
+
+
+def report_file_revisions(files: DataFrame) -> DataFrame:
+    """Counts per location that differ between a report file's first and last sending.
+
+    ``files`` holds CSV files as text; those sent once, and the sendings between the first
+    and the last, are not opened.  A location that a sending lacks has no counts there.
+    """
+    name = ["feed", "desk", "file_name"]
+    sent = F.struct("file_time", "file_id")
+    sendings = files.groupBy(*name).agg(F.count(F.lit(1)).alias("sendings"), F.min(sent).alias("first"),
+                                        F.max(sent).alias("last")).filter("sendings > 1")
+    ends = sendings.select("sendings", F.explode(F.create_map(
+        F.lit("first"), "first.file_id", F.lit("last"), "last.file_id")).alias("sending", "file_id"))
+    rows = report_rows(files.select(*name, "file_id", "content").join(ends, "file_id"), WORLD_REPORT_SCHEMA)
+    counts = [F.sum(F.when(F.col("sending") == end, F.col(count))).alias(f"{end}_{count.lower()}")
+              for count in ("Confirmed", "Deaths") for end in ("first", "last")]
+    return rows.groupBy(*name, F.col("Country_Region").alias("country"), F.col("Province_State").alias("state"),
+                        F.col("Admin2").alias("county"), "sendings").agg(*counts).filter(
+        "NOT (first_confirmed <=> last_confirmed AND first_deaths <=> last_deaths)")

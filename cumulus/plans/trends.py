@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.reshape import long_measures, long_series
+from ..operators.reshape import change_totals, long_measures, long_series, weekly_changes
 from ..operators.rollup import rollup_jurisdictions
 from ..operators.series import delta_from_zero
 from ..operators.smoothing import savgol_trend
@@ -59,11 +59,14 @@ def _daily_by_jurisdiction(changes: DataFrame, restrict_to_cases: bool = True) -
     daily = rollup_jurisdictions(
         changes, ["measure", "rpt_date"],
         [F.coalesce(F.sum("daily_new"), F.lit(0)).cast("bigint").alias("daily_new")])
-    if restrict_to_cases:
-        jw = Window.partitionBy("level", "state", "county")
-        daily = (daily.withColumn("_in_cases", F.max(F.col("measure") == "confirmed").over(jw))
-                 .filter("_in_cases").drop("_in_cases"))
-    return daily
+    return _found_in_cases(daily) if restrict_to_cases else daily
+
+
+def _found_in_cases(rows: DataFrame) -> DataFrame:
+    """Rows of the jurisdictions that have confirmed cases rows."""
+    jurisdiction = Window.partitionBy("level", "state", "county")
+    return (rows.withColumn("_in_cases", F.max(F.col("measure") == "confirmed").over(jurisdiction))
+            .filter("_in_cases").drop("_in_cases"))
 
 
 def jurisdiction_daily(cases: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -141,11 +144,27 @@ def state_trend_with_band(cases: DataFrame, deaths: DataFrame, window: int = 21,
 
 
 def headline_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Sum of all daily changes per measure and jurisdiction, every date."""
-    return (jurisdiction_daily(cases, deaths)
-            .groupBy(*JURISDICTION)
-            .agg(F.sum("daily_new").cast("bigint").alias("total"),
-                 F.count(F.lit(1)).alias("dates")))
+    """Sum of all daily changes per measure and jurisdiction, every date.
+
+    Changes are summed inside the wide rows, so no row per date is made.
+    """
+    rows = change_totals(cases, "confirmed").unionByName(change_totals(deaths, "deaths"))
+    totals = rollup_jurisdictions(rows, ["measure"], [F.sum("change").alias("total"), F.max("dates").alias("dates")])
+    return _found_in_cases(totals).select(*JURISDICTION, "total", "dates")
+
+
+def county_weekly_incidence(cases: DataFrame, deaths: DataFrame) -> DataFrame:
+    """New cases of the last seven days per 100,000 people, for every county row and date.
+
+    Population comes from the deaths row with the same UID; counties without one, or
+    with nobody living there, are left out.  NULL where either count is missing.
+    """
+    people = deaths.filter("Population > 0").select("UID", F.col("Population").cast("bigint").alias("population"))
+    weekly = weekly_changes(cases).select("UID", "Province_State", "Admin2", "rpt_date", "new_cases")
+    return weekly.join(people, "UID").select(
+        F.col("UID").alias("uid"), F.col("Province_State").alias("state"), F.col("Admin2").alias("county"),
+        "rpt_date", "population", "new_cases",
+        (F.col("new_cases") * 100000 / F.col("population")).alias("incidence"))
 
 
 def cumulative_summary(cases: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -174,28 +193,30 @@ def cumulative_summary(cases: DataFrame, deaths: DataFrame) -> DataFrame:
 
 
 def last_cumulative_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Summed cumulative cases and deaths on each jurisdiction's last date."""
-    last = F.max_by(F.struct("cum_confirmed", "cum_deaths"), "obs_date")
-    return (cumulative_summary(cases, deaths)
-            .groupBy("level", "state", "county")
-            .agg(F.max("obs_date").alias("last_date"), last.alias("v"))
-            .select("level", "state", "county", "last_date", "v.cum_confirmed", "v.cum_deaths"))
+    """Summed cumulative cases and deaths on each jurisdiction's last date.
+
+    Every row of a wide table has every date, so only the last date's column is read.
+    """
+    columns = ["UID", "FIPS", "Admin2", "Province_State", date_columns(cases)[-1][0]]
+    last_cases = cases.select(*columns)
+    last_deaths = deaths.select(*columns) if columns[-1] in deaths.columns else last_cases.limit(0)
+    return cumulative_summary(last_cases, last_deaths).select(
+        "level", "state", "county", F.col("obs_date").alias("last_date"), "cum_confirmed", "cum_deaths")
 
 
 def delta_rules_gap(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     """Difference-then-sum totals against sum-then-difference totals.
 
     The two disagree because differencing a sum starts from the first
-    cumulative value while differencing each county starts from zero.
+    cumulative value while differencing each county starts from zero.  The
+    differences of a sum add up to its last value.  Both tables hold the same dates.
     """
     diff_then_sum = (headline_totals(cases, deaths)
                      .filter(F.col("level") != "county")
                      .select("measure", "level", "state", F.col("total").alias("diff_then_sum")))
-    summary = (cumulative_summary(cases, deaths)
-               .filter(F.col("level") != "county")
-               .groupBy("level", "state")
-               .agg(F.coalesce(F.sum("new_cases"), F.lit(0)).cast("bigint").alias("confirmed"),
-                    F.coalesce(F.sum("new_deaths"), F.lit(0)).cast("bigint").alias("deaths")))
+    summary = last_cumulative_totals(cases, deaths).filter(F.col("level") != "county").select(
+        "level", "state", F.col("cum_confirmed").alias("confirmed"),
+        F.coalesce("cum_deaths", F.lit(0)).cast("bigint").alias("deaths"))
     sum_then_diff = summary.unpivot(["level", "state"], ["confirmed", "deaths"],
                                     "measure", "sum_then_diff")
     joined = diff_then_sum.alias("a").join(
@@ -241,11 +262,11 @@ def jurisdiction_list(cases: DataFrame, deaths: DataFrame) -> DataFrame:
 def preview_long_series(cases: DataFrame, n: int = 1000) -> DataFrame:
     """First ``n`` rows of the long cases series by state, county (NULL last), date, uid.
 
-    ``orderBy().limit()`` plans as a distributed top-k; only the ``n`` kept
-    rows are ranked.
+    They come from the first ``n`` wide rows, so only those are expanded.
     """
+    first = cases.orderBy(F.asc("Province_State"), F.asc_nulls_last("Admin2"), F.asc("UID")).limit(n)
     order = [F.col("state").asc(), F.col("county").asc_nulls_last(),
              F.col("rpt_date").asc(), F.col("uid").asc()]
-    top = long_series(cases, "confirmed", with_changes=False).orderBy(*order).limit(n)
+    top = long_series(first, "confirmed", with_changes=False).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "state", "county", "fips", "uid", "rpt_date", "value")

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
+    # Small tables partitioned by day have many files to write, so their rows stay spread over tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -27,14 +27,20 @@ def file_headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
                        F.regexp_replace(F.substring_index("value", "\n", 1), "\r$", "").alias("header"))
 
 
-def cell(name: str, kind: T.DataType) -> Column:
-    """A CSV cell in its type; whole numbers may be written as 12.0."""
-    text = F.col(f"`{name}`")
+def typed(text: Column, kind: T.DataType) -> Column:
+    """The text of a CSV cell in its type; whole numbers may be written as 12.0."""
     if isinstance(kind, T.IntegralType):
-        text = F.coalesce(text.try_cast("long"), text.try_cast("double"))
+        # A cast that fails costs far more than one that works, so numbers with a point never try the first.
+        return F.coalesce(F.when(~F.contains(text, F.lit(".")), text.try_cast(kind)),
+                          text.try_cast("double").try_cast(kind))
     return text.try_cast(kind)
 
 
+def cell(name: str, kind: T.DataType) -> Column:
+    """A column of CSV cells in its type."""
+    return typed(F.col(f"`{name}`"), kind)
+
+
 def read_report_files(spark: SparkSession, paths: list[str] | str, layout: T.StructType) -> DataFrame:
     """Read report CSV files into stacked rows of ``layout`` plus file columns."""
     groups = (file_headers(spark, paths).groupBy("header")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.loads import clean_state_rows, country_totals, with_report_date, write_days
+from ..plans.loads import clean_state_rows, country_totals, read_fact, with_report_date, write_days
 from ..plans.rates import latest_incidence
+from ..schemas import FILE_COLUMNS, STATE_FACT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
+from ..sources.file_texts import latest_sendings, report_rows
 from ..sources.reports import cell
-from ..schemas import FILE_COLUMNS, STATE_FACT_SCHEMA
 
 
 def report_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
@@ -103,3 +104,37 @@ def stream_latest_incidence(spark: SparkSession, stream: DataFrame, dim: DataFra
         latest_incidence(fact, dim).write.mode("overwrite").parquet(output)
 
     return load_stream(stream, fact_target, checkpoint, clean_state_rows, refresh, available_now)
+
+
+def stream_world_files(stream: DataFrame, target: str, received: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the world fact current while CSV files, as text, stream in from several desks.
+
+    The rows of every file are kept under ``received``, by report date and batch, so a batch
+    that is run again replaces its own.  After each batch the totals of its dates are
+    made anew from the files as last sent: late files add to them, corrected ones replace
+    what they correct.  A date whose files no longer name any country keeps one row with
+    no country; :func:`read_world_files` leaves it out.
+    """
+    measures = ["Country_Region", "Confirmed", "Deaths", "Recovered"]
+    layout = T.StructType([WORLD_REPORT_SCHEMA[name] for name in measures])
+
+    def restate(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = with_report_date(report_rows(batch, layout, keep_empty=True)).filter("add_date IS NOT NULL")
+        rows = rows.withColumn("batch", F.lit(batch_id))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("add_date", "batch").parquet(received))
+        kept = read_fact(spark, received, rows.schema)
+        days = kept.filter(F.col("batch") == batch_id).select("add_date").distinct()
+        totals = country_totals(latest_sendings(kept.join(days, "add_date", "left_semi")))
+        write_days(days.join(totals, "add_date", "left").select(*totals.columns), target)
+
+    writer = stream.writeStream.foreachBatch(restate).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_world_files(spark: SparkSession, target: str) -> DataFrame:
+    """The world fact that :func:`stream_world_files` keeps."""
+    return read_fact(spark, target, WORLD_FACT_SCHEMA).filter("country IS NOT NULL")

@@ -228,8 +228,15 @@ def test_albers_reference_point(spark):
     assert math.isclose(row.y, 0.2416774, abs_tol=5e-8)
 
 
-def test_split_day_writes_keep_every_row(spark, scratch):
-    reports = _g3_reports(spark)
-    one = loads.load_state_reports(spark, reports, f"{scratch}/one", dt.date(2021, 1, 4))
-    split = loads.load_state_reports(spark, reports, f"{scratch}/split", dt.date(2021, 1, 4), files_per_day=3)
-    assert sorted(one.collect()) == sorted(split.collect())
+def test_large_day_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.uuid().alias("text"), F.lit(dt.date(2021, 1, 4)).alias("add_date"))
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        loads.write_days(rows, f"{scratch}/fact")
+    finally:
+        spark.conf.set(size, before)
+    fact = spark.read.parquet(f"{scratch}/fact")
+    assert len(fact.inputFiles()) > 1
+    assert fact.select("id").distinct().count() == fact.count() == 200_000
