@@ -19,8 +19,8 @@ from cumulus.llm.hashing import Words, lower_case_codes, mix, separator_table, t
 from cumulus.llm.near_duplicates import confirmed_groups, loose_groups
 from cumulus.llm.storage import stored
 
-#: Bytes in a character shingle, and in the shortest line that is looked at.
-SHINGLE_BYTES, LEAST_BYTES = 8, 40
+#: Bytes in a character shingle; a shorter line is a single shingle.
+SHINGLE_BYTES = 8
 COORDINATES, BANDS, BAND_COORDINATES = 32, 12, 4
 
 _RNG = np.random.default_rng(20200412)
@@ -31,18 +31,18 @@ _LOWER_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Lines:
-    """The lines of several texts that are long enough: text, number in it, byte bounds and content hash.
+    """The lines of several texts: text, number in it, byte bounds and content hash.
 
-    Lines without a character aren't numbered.
+    Lines without a character don't count.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         lines = Words(data, offsets, _LINE_FEED, _LOWER)
-        chosen = np.flatnonzero(lines.end - lines.start >= LEAST_BYTES)
-        self.start, self.end = lines.start[chosen], lines.end[chosen]
-        self.content = lines.hashes[chosen].view(np.int64)
-        self.text = np.searchsorted(lines.offsets, chosen, side="right") - 1
-        self.number = chosen - lines.offsets[self.text]
+        self.start, self.end = lines.start, lines.end
+        self.content = lines.hashes.view(np.int64)
+        every = np.arange(len(self.start))
+        self.text = np.searchsorted(lines.offsets, every, side="right") - 1
+        self.number = every - lines.offsets[self.text]
 
 
 def _shingle_hashes(data: np.ndarray) -> np.ndarray:
@@ -54,7 +54,9 @@ def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             lines = Lines(data, offsets)
-            content, one = np.unique(lines.content, return_index=True)
+            one = np.unique(lines.content, return_index=True)[1]
+            # A line that is a single shingle is only like its equals, which have the same content hash anyway.
+            one = one[lines.end[one] - lines.start[one] >= SHINGLE_BYTES]
             if not len(one):
                 continue
             one = one[np.argsort(lines.start[one])]
@@ -95,12 +97,12 @@ def _line_set(line: bytes) -> np.ndarray:
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, line, first_doc_id, first_line, kept) of every line that has an equal or alike one.
 
-    line counts a text's lines from 0, without empty ones.  Lines under 40 bytes
-    (headings, list marks, closing words) are left alone.  Lines are alike if they
+    line counts a text's lines from 0, without empty ones.  Lines are alike if they
     share at least `percent` hundredths of their joint 8-byte shingles, A-Z as lower
-    case, and components follow such links.  The line with the smallest doc_id, then
-    the smallest number, is kept.  docs: doc_id (whole numbers, unique) and text; other
-    columns are ignored, and null texts have no lines.
+    case, and components follow such links; lines under 8 bytes have to be equal.  The
+    line with the smallest doc_id, then the smallest number, is kept.  docs: doc_id
+    (whole numbers, unique) and text; other columns are ignored, and null texts have no
+    lines.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     only_text = texts.select("text")

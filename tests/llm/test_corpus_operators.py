@@ -106,9 +106,18 @@ def test_repeated_lines(spark):
             (3, None), (4, ""), (5, line), (6, "short")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.line): (r.first_doc_id, r.first_line, r.kept) for r in repeated_lines(docs).collect()}
-    assert found == {(1, 1): (1, 1, True), (2, 0): (1, 1, False), (5, 0): (1, 1, False)}
+    assert found == {(1, 1): (1, 1, True), (2, 0): (1, 1, False), (5, 0): (1, 1, False),
+                     (1, 2): (1, 2, True), (6, 0): (1, 2, False)}
     left = dict(without_repeated_lines(docs).collect())
-    assert left == dict(rows) | {2: rows[1][1].split("\n")[1], 5: ""}
+    assert left == dict(rows) | {2: rows[1][1].split("\n")[1], 5: "", 6: ""}
+
+
+def test_repeated_short_lines(spark):
+    texts = ["All rights reserved.\n}\nown", "}\nALL RIGHTS RESERVED.\nx", None, "all rights reserved!\n12345678\n1234567",
+             "----------\n1234567\n12345678", "------------"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {
+        0: texts[0], 1: "x", 2: None, 3: "12345678\n1234567", 4: "----------", 5: ""}
 
 
 def test_benchmark_items(spark):
