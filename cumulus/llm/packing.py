@@ -34,15 +34,23 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {"": b""}
+        self.normalizer = self.tokenizer.normalizer
+
+    def _ends_in_letter(self, word: str) -> bool:
+        """Whether a word of letters still ends in one when normalized; some letters turn into a letter and a mark."""
+        return word[-1].isascii() or self.normalizer is None or self.normalizer.normalize_str(word[-1]).isalpha()
 
     def _learn(self, parts: list[str]) -> None:
-        """Encode parts: those of letters alone in one text, where each is a word of its own, others one by one."""
+        """Encode parts: those of letters alone in one text, if each is a word of its own there, others one by one."""
         words, parts = [p for p in parts if p.isalpha()], [p for p in parts if not p.isalpha()]
         if words:
             found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
             ids, word = np.array(found.ids, dtype="<u4").tobytes(), np.array(found.word_ids)
             cut = (4 * np.r_[0, np.flatnonzero(word[1:] != word[:-1]) + 1, len(word)]).tolist()
-            self.known.update(zip(words, map(ids.__getitem__, map(slice, cut[:-1], cut[1:])), strict=True))
+            if len(cut) == len(words) + 1:
+                self.known.update(zip(words, map(ids.__getitem__, map(slice, cut[:-1], cut[1:])), strict=True))
+            else:  # Normalizing has split a word, such as one with a dotted capital I.
+                parts += words
         for part, found in zip(parts, self.tokenizer.encode_batch(parts, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
 
@@ -54,7 +62,7 @@ class WordTokens:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split).difference(known)
         stems = {word: word.rstrip(_TRAILING) for word in new}
-        composed = {word: stem for word, stem in stems.items() if stem != word and stem.isalpha()}
+        composed = {word: stem for word, stem in stems.items() if stem != word and stem.isalpha() and self._ends_in_letter(stem)}
         self._learn(list({part for word, stem in composed.items() for part in (stem, word[len(stem):])
                           if part not in known} | {word for word in new if word not in composed}))
         for word, stem in composed.items():

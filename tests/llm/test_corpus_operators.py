@@ -144,7 +144,8 @@ def test_packing(docs):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    odd = ["it's", "a<|endoftext|>b", "\x1c x", "(word)...", "ΣΑΣ 12½", "é É!!", None or ""]
+    odd = ["it's", "a<|endoftext|>b", "\x1c x", "(word)...", "ΣΑΣ 12½", "é É!!", None or "",
+           "İstanbul, \u0130, \u0958! \ufb2a\" x\u0958y plain"]
     whole = Tokenizer.from_file(path)
     assert [np.frombuffer(x, "<u4").tolist() for x in WordTokens(path).encode(odd)] == [
         whole.encode(t, add_special_tokens=False).ids for t in odd]
