@@ -51,19 +51,29 @@ def candidates(texts: DataFrame) -> DataFrame:
     """The texts' columns but text, and place, candidate, before and after for each string that may be a secret.
 
     Those are runs of letters, digits and + / = _ . : @ ~ - of at least 16 characters with a
-    digit in them.  place counts the words before it; before and after hold up to three
-    neighbouring words.  Null and empty texts have none.
+    digit in them; a word may hold several.  place counts the words before it.  before and
+    after hold up to three neighbours and the signs around them: other such runs of its
+    word, with or without a digit, then words.  Null and empty texts have none.
     """
     others = [c for c in texts.columns if c != "text"]
     run = f"[A-Za-z0-9+/=_.:@~-]{{{LEAST_LENGTH},}}"
     words = texts.where(f"text rlike '{run}'").selectExpr(*(f"`{c}`" for c in others), "split(text, '\\\\s+') words")
     found = words.selectExpr("*", f"""explode(filter(transform(words, (w, i) -> struct(i as place, w as word)),
         x -> length(x.word) >= {LEAST_LENGTH} and x.word rlike '[0-9]' and x.word rlike '{run}')) hit""")
-    return found.selectExpr(
-        *(f"`{c}`" for c in others), "hit.place", f"regexp_extract(hit.word, '{run}', 0) candidate",
-        f"""concat_ws(' ', slice(words, greatest(hit.place - 2, 1), least(hit.place, 3)),
-            regexp_extract(hit.word, '^(.*?){run}', 1)) before""",
-        "concat_ws(' ', slice(words, hit.place + 2, 3)) after").where("candidate rlike '[0-9]'")
+    # A long word may hold many runs, so each takes only its neighbours along, never the whole word.
+    runs = found.selectExpr(
+        *(f"`{c}`" for c in others), "hit.place", "slice(words, greatest(hit.place - 2, 1), least(hit.place, 3)) ahead",
+        "slice(words, hit.place + 2, 3) behind", f"regexp_extract_all(hit.word, '{run}', 0) runs",
+        f"split(hit.word, '{run}', -1) gaps").selectExpr("*", "posexplode(runs) as (i, candidate)").where("candidate rlike '[0-9]'")
+    near = runs.selectExpr("*", "least(i, 3) n_before", "least(size(runs) - 1 - i, 3) n_after")
+    return near.selectExpr(
+        *(f"`{c}`" for c in others), "place", "candidate",
+        """concat_ws(' ', slice(ahead, greatest(size(ahead) - 2 + n_before, 1), greatest(least(size(ahead), 3 - n_before), 0)),
+            concat(array_join(flatten(zip_with(slice(gaps, i - n_before + 1, n_before), slice(runs, i - n_before + 1, n_before),
+                                               (gap, run) -> array(gap, run))), ''), gaps[i])) before""",
+        """concat_ws(' ', nullif(concat(gaps[i + 1], array_join(flatten(zip_with(
+                slice(runs, i + 2, n_after), slice(gaps, i + 3, n_after), (run, gap) -> array(run, gap))), '')), ''),
+            slice(behind, 1, 3 - n_after)) after""")
 
 
 def _with_features(found: DataFrame) -> DataFrame:

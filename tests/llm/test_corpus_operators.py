@@ -208,6 +208,24 @@ def test_secret_scan(spark):
     assert {r.doc_id: r.secret for r in scan_for_secrets(docs, learn_secrets(labelled)).collect()} == {1: True, 2: False}
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # Made-up strings; none is a real credential.
+    key = "ghp_0123456789abcdefABCDEF"
+    texts = [f"see https://example.com/api/v1/items?token={key}&page=2 now", f'{{"client_credentials":"{key}"}}',
+             f"a b c d ({key}) e f g h", ",".join(f"{key}{i}" for i in range(6)) + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.candidate): (r.place, r.before, r.after) for r in candidates(docs).collect()}
+    assert found == {
+        (0, "https://example.com/api/v1/items"): (1, "see ", f"?token={key}&page=2 now"),
+        (0, f"token={key}"): (1, "see https://example.com/api/v1/items?", "&page=2 now"),
+        (1, key): (0, '{"client_credentials":"', '"}'),
+        (2, key): (4, "b c d (", ") e f g"),
+        **{(3, f"{key}{i}"): (0, "," * (i > 3) + "".join(f"{key}{j}," for j in range(max(i - 3, 0), i)),
+                              "".join(f",{key}{j}" for j in range(i + 1, min(i + 4, 6))) + "," * (i < 2) + " end" * (2 < i < 5)
+                              + "end" * (i == 5))
+           for i in range(6)}}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     for found in (remove_repeated_bytes(none), remove_earlier_passages(none), near_duplicate_groups(none),
