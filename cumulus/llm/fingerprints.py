@@ -19,8 +19,6 @@ from cumulus.llm.hashing import RangeHash, mix
 
 #: Minimum hashes in a fingerprint; each takes four hexadecimal digits.
 COORDINATES = 64
-#: Characters of the shortest phrase that counts, unless a text has none so long.
-LEAST_PHRASE = 4
 _FACTORS = np.random.default_rng(20210226).integers(1, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -54,9 +52,6 @@ def fingerprint(text: str | None) -> str:
         return ""
     ends = np.array(phrase_ends(text))
     starts = np.r_[0, ends[:-1]]
-    long_enough = ends - starts >= LEAST_PHRASE
-    if long_enough.any():
-        starts, ends = starts[long_enough], ends[long_enough]
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
     phrases = RangeHash(mix(points + np.uint64(1))).of(starts, ends)
     phrases = (phrases >> np.uint64(32)).astype(np.uint32)

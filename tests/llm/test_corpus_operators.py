@@ -140,6 +140,12 @@ def test_fingerprints(spark, docs):
     assert same == 1 and other < edited < 1 and empty == 0
 
 
+def test_fingerprints_count_phrases_of_every_length():
+    # The second text has a phrase of four characters, the first has none.
+    a, b = (fingerprint("abcdefghijklmnop" + more) for more in ("", "xxxxxxxxxx"))
+    assert sum(a[i:i + 4] == b[i:i + 4] for i in range(0, len(a), 4)) > len(a) // 8
+
+
 def test_packing(docs):
     from tokenizers import Tokenizer
 
