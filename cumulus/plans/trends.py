@@ -204,17 +204,38 @@ def last_cumulative_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
         "level", "state", "county", F.col("obs_date").alias("last_date"), "cum_confirmed", "cum_deaths")
 
 
+def _with_known_changes(cases: DataFrame, deaths: DataFrame) -> DataFrame:
+    """deaths, with the sum of its changes between neighbouring dates of cases in the column of the last one.
+
+    In a stretch of dates without a gap the changes add up to its last value less its
+    first; from the first date of all on, they start at zero.
+    """
+    dates = [c for c, _ in date_columns(cases)]
+    if set(dates) <= set(deaths.columns):
+        return deaths
+    total = F.lit(0).cast("bigint")
+    for before, column, after in zip([None, *dates[:-1]], dates, [*dates[1:], None], strict=True):
+        if column in deaths.columns:
+            value = F.coalesce(F.col(column), F.lit(0))
+            if after not in deaths.columns:
+                total += value
+            if before is not None and before not in deaths.columns:
+                total -= value
+    return deaths.withColumn(dates[-1], total)
+
+
 def delta_rules_gap(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     """Difference-then-sum totals against sum-then-difference totals.
 
     The two disagree because differencing a sum starts from the first
     cumulative value while differencing each county starts from zero.  The
-    differences of a sum add up to its last value.  Both tables hold the same dates.
+    differences of a sum add up to its last value.  Where the deaths table lacks
+    dates of the cases table, the changes into and out of them are unknown and left out.
     """
     diff_then_sum = (headline_totals(cases, deaths)
                      .filter(F.col("level") != "county")
                      .select("measure", "level", "state", F.col("total").alias("diff_then_sum")))
-    summary = last_cumulative_totals(cases, deaths).filter(F.col("level") != "county").select(
+    summary = last_cumulative_totals(cases, _with_known_changes(cases, deaths)).filter(F.col("level") != "county").select(
         "level", "state", F.col("cum_confirmed").alias("confirmed"),
         F.coalesce("cum_deaths", F.lit(0)).cast("bigint").alias("deaths"))
     sum_then_diff = summary.unpivot(["level", "state"], ["confirmed", "deaths"],

@@ -76,6 +76,15 @@ def test_cumulative_summary_missing_death_day(spark):
     assert [r.new_deaths for r in rows] == [1, 0, None, None]
 
 
+@pytest.mark.parametrize("day", [DAYS[0], DAYS[2], DAYS[3]])
+def test_delta_rules_gap_missing_death_day(spark, day):
+    cases, deaths = wide_tables(spark, drop_death_day=day)
+    summed = {(r.level, r.state): r.total for r in trends.cumulative_summary(cases, deaths).filter("level <> 'county'")
+              .groupBy("level", "state").agg(F.coalesce(F.sum("new_deaths"), F.lit(0)).alias("total")).collect()}
+    found = trends.delta_rules_gap(cases, deaths).filter("measure = 'deaths'").collect()
+    assert found and all(r.sum_then_diff == summed[r.level, r.state] for r in found)
+
+
 def _series(spark, values):
     start = dt.date(2021, 1, 1)
     return spark.createDataFrame([("s", start + dt.timedelta(days=i), v) for i, v in enumerate(values)],
