@@ -26,22 +26,32 @@ _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = lower_case_codes()
 
 
-def _shingle_rows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes and where each text's begin; texts under five words have none."""
+def _shingle_rows(data: np.ndarray, offsets: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of so many words, and where each text's begin."""
     words = Words(data, offsets, _SEPARATORS, _LOWER)
-    hashes, texts = shingles(words, SHINGLE_WORDS)
-    long_enough = (np.diff(words.offsets) >= SHINGLE_WORDS)[texts]
-    hashes, texts = hashes[long_enough], texts[long_enough]
+    found = []
+    for size in sizes:
+        hashes, texts = shingles(words, size)
+        long_enough = (np.diff(words.offsets) >= size)[texts]
+        found.append((hashes[long_enough], texts[long_enough]))
+    hashes, texts = found[0] if len(found) == 1 else map(np.concatenate, zip(*found, strict=True))
+    if len(found) > 1:
+        order = np.argsort(texts, kind="stable")
+        hashes, texts = hashes[order], texts[order]
     return hashes, np.searchsorted(texts, np.arange(len(offsets)))
 
 
 def _item_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's shingles and their words; an item under five words is a single shingle."""
     for batch in batches:
         for first, end, data, offsets in text_slices(batch.column(1)):
-            hashes, begin = _shingle_rows(data, offsets)
+            words = Words(data, offsets, _SEPARATORS, _LOWER)
+            hashes, texts = shingles(words, SHINGLE_WORDS)
+            begin = np.searchsorted(texts, np.arange(len(offsets)))
             sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(sets, pa.binary())],
-                                             ["item_id", "shingles"])
+            size = np.minimum(np.diff(words.offsets), SHINGLE_WORDS)
+            yield pa.RecordBatch.from_arrays([batch.column(0)[first:end], pa.array(sets, pa.binary()), pa.array(size, pa.int32())],
+                                             ["item_id", "shingles", "shingle_words"])
 
 
 def _sketch(shingle_set: np.ndarray) -> np.ndarray:
@@ -90,13 +100,14 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, percent: int = 80) -
 
     An item is contained if the document has at least `percent` hundredths of the
     item's distinct shingles of five words, wherever they stand.  Letters A-Z count as
-    lower case; ASCII punctuation and white space separate words.  Items of fewer than
-    five words are too common to tell anything and never match; nor do null texts.
+    lower case; ASCII punctuation and white space separate words.  An item of fewer than
+    five words is contained if its words stand in the document one after another.
+    Texts without words never match.
     docs: doc_id and text; items: item_id and text; other columns are ignored.
     """
     spark = docs.sparkSession
     sets = stored(items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-                  .mapInArrow(_item_sets, "item_id long, shingles binary").where(F.length("shingles") > 0))
+                  .mapInArrow(_item_sets, "item_id long, shingles binary, shingle_words int").where(F.length("shingles") > 0))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, shared long, item_shingles long"
     passes = -(-sets.count() // ITEMS_PER_PASS)
@@ -106,11 +117,13 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, percent: int = 80) -
         index = spark.sparkContext.broadcast(ItemIndex(
             block.column(0).to_pylist(), [np.frombuffer(x, np.uint64) for x in block.column(1).to_pylist()]))
 
-        def run(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        sizes = block.column(2).unique().to_pylist()
+
+        def run(batches: Iterable[pa.RecordBatch], index=index, sizes=sizes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 for first, _, data, offsets in text_slices(batch.column(1)):
-                    hashes, begin = _shingle_rows(data, offsets)
+                    hashes, begin = _shingle_rows(data, offsets, sizes)
                     rows = [(ids[first + t], *match) for t in range(len(begin) - 1)
                             for match in index.value.matches(hashes[begin[t]:begin[t + 1]], percent)]
                     if rows:

@@ -124,8 +124,10 @@ def test_benchmark_items(spark):
     item = "the quick brown fox jumps over the lazy dog near the old river bank today"
     text = "words before. " * 50 + item.upper().replace(" LAZY", ", LAZY") + " and after" * 50
     docs = spark.createDataFrame([(1, text), (2, "the quick brown fox"), (3, None), (4, "")], "doc_id long, text string")
-    items = spark.createDataFrame([(7, item), (8, "the"), (9, None)], "item_id long, text string")
-    assert [(r.doc_id, r.item_id, r.shared) for r in find_benchmark_items(docs, items).collect()] == [(1, 7, 11)]
+    items = spark.createDataFrame([(7, item), (8, "the"), (9, None), (10, "fox brown"), (11, "..."), (12, "Quick, brown fox")],
+                                  "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.shared) for r in find_benchmark_items(docs, items).collect()) == [
+        (1, 7, 11), (1, 8, 1), (1, 12, 1), (2, 8, 1), (2, 12, 1)]
     assert find_benchmark_items(docs, items.limit(0)).count() == 0
 
 
