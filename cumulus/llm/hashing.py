@@ -80,6 +80,28 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         first = end
 
 
+def text_pieces(column: pa.Array, separators: np.ndarray,
+                limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row of each piece, bytes, offsets) of texts, or of pieces of long texts, about `limit` bytes together.
+
+    For sums over words or bytes, however long a text is.  A text longer than the limit is
+    cut behind separators, so that no word is cut; where to cut depends on the text alone.
+    """
+    for first, end, data, offsets in text_slices(column, limit):
+        begin = 0
+        while len(data) - begin > limit:
+            stop = begin + limit
+            while stop < len(data) and not separators[data[stop - 1]]:
+                marks = separators[data[stop:stop + limit]]
+                stop += int(np.argmax(marks)) + 1 if marks.any() else len(marks)
+            yield np.array([first]), data[begin:stop], np.array([0, stop - begin])
+            begin = stop
+        if begin == 0:
+            yield np.arange(first, end), data, offsets
+        elif begin < len(data):
+            yield np.array([first]), data[begin:], np.array([0, len(data) - begin])
+
+
 class Words:
     """Words of several texts: byte bounds, hashes, and each text's range of words.
 
