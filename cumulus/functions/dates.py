@@ -86,9 +86,14 @@ def elapsed_periods(start: Column, as_of: Column, days: int) -> Column:
     return F.floor(F.datediff(as_of, start) / F.lit(days)).cast("int")
 
 
-def next_day_due(mark: Column, as_of: Column) -> Column:
-    """True when the day after the high-water mark is not after ``as_of``."""
-    return F.date_add(mark, 1) <= as_of
+def days_due(mark: dt.date, as_of: dt.date) -> list[dt.date]:
+    """Every date after the high-water mark up to ``as_of``; none if the next day isn't due yet."""
+    return [mark + dt.timedelta(n) for n in range(1, (as_of - mark).days + 1)]
+
+
+def report_file_names(days: list[dt.date]) -> list[str]:
+    """The report file names of some dates, to filter a scan by."""
+    return [f"{day:%m-%d-%Y}.csv" for day in days]
 
 
 def normalize_slash_date(text: Column) -> Column:

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from .operators import quality
 from .operators.reshape import long_measures
 from .operators.spline import spline_trend as fit_spline_trend
-from .plans import charts, loads, maps, rates, reconcile, trends, world
+from .plans import charts, landing, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder
-from .sources.file_texts import latest_sendings, wide_table
-from .sources.tables import table
+from .sources import file_texts
+from .sources.file_texts import latest_sendings, report_rows, wide_table
+from .sources.tables import read_outlines, table
 from .streaming import reports as streams
 
 CUTOFF = dt.date(2020, 1, 27)
@@ -36,6 +37,7 @@ WORLD_FIRST_RUN = dt.date(2020, 1, 23)
 LAST_RUN = dt.date(2021, 8, 20)
 SNAPSHOT_RUN = dt.datetime(2021, 3, 1, 12, 0)
 PENDING_MARK = dt.date(2021, 6, 30)
+LANDING_RUNS = dt.date(2020, 7, 2), dt.date(2021, 1, 15)
 PENDING_AS_OF = dt.date(2021, 8, 10)
 BACKFILL_DAYS = [dt.date(2020, 6, d) for d in range(1, 8)] + [dt.date(2021, 2, 14)]
 FOCUS_STATE = "Kestrel Plains"
@@ -64,6 +66,12 @@ def _current_state_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.clean_state_rows(rows.filter(F.col("add_date") <= F.lit(AS_OF)))
 
 
+def _latest_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state fact's rows of the latest loaded day, read from that day's report file alone."""
+    return loads.clean_state_rows(loads.latest_report(
+        table(spark, data_dir, "us_daily_reports"), AS_OF, F.col("Country_Region") == loads.US))
+
+
 def _current_world_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a world fact holds once every file to ``AS_OF`` is loaded; nothing is written."""
     rows = loads.with_report_date(table(spark, data_dir, "world_daily_reports"))
@@ -237,6 +245,23 @@ def load_world_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{run_folder(spark, 'world-files')}/fact", AS_OF)
 
 
+def landing_folder_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load on every working day at noon takes from a landing folder, and what it misses, for both feeds."""
+    files, root = table(spark, data_dir, "report_files"), run_folder(spark, "landing-loads")
+    days = [LANDING_RUNS[0] + dt.timedelta(n) for n in range((LANDING_RUNS[1] - LANDING_RUNS[0]).days + 1)]
+    runs = [dt.datetime.combine(day, dt.time(12)) for day in days if day.weekday() < 5]
+    feeds = (("us", STATE_FACT_SCHEMA, lambda due: loads.clean_state_rows(report_rows(due, US_REPORT_SCHEMA))),
+             ("world", WORLD_FACT_SCHEMA, lambda due: loads.country_totals(report_rows(due, WORLD_REPORT_SCHEMA))))
+    logs = [landing.run_landing_loads(spark, files.filter(F.col("feed") == feed), f"{root}/{feed}", runs, fact_rows, schema)
+            .select(F.lit(feed).alias("feed"), "*") for feed, schema, fact_rows in feeds]
+    return logs[0].unionByName(logs[1])
+
+
+def series_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, span of dates and unknown headers of every raw wide CSV file."""
+    return file_texts.series_file_inventory(table(spark, data_dir, "series_files"))
+
+
 def report_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per location that changed between a report file's first and last sending."""
     return reconcile.report_file_revisions(table(spark, data_dir, "report_files"))
@@ -355,19 +380,24 @@ def _dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "state_dim")
 
 
+def _outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_outlines(spark, f"{data_dir.rstrip('/')}/state_outlines.parquet")
+
+
 def latest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence rate per state on the latest loaded day, ascending."""
-    return rates.latest_incidence(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.rate_by_state(_latest_state_day(spark, data_dir), _dim(spark, data_dir), "incident_rate")
 
 
 def latest_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortality rate per state on the latest loaded day, ascending, each with its own region."""
-    return rates.latest_mortality(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.rate_by_state(_latest_state_day(spark, data_dir), _dim(spark, data_dir), "mortality_rate")
 
 
 def rates_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence and mortality rate per state on a chosen report day."""
-    return rates.rates_on(_current_state_fact(spark, data_dir), _dim(spark, data_dir), RATES_DAY)
+    day = loads.reports_of_days(table(spark, data_dir, "us_daily_reports"), [RATES_DAY])
+    return rates.rates_on(loads.clean_state_rows(day), _dim(spark, data_dir))
 
 
 def state_own_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,34 +417,34 @@ def unmatched_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_fill_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest incidence and mortality placed on a 0..1 diverging colour scale."""
-    return rates.rate_fill_positions(_current_state_fact(spark, data_dir), _dim(spark, data_dir))
+    return rates.rate_fill_positions(_latest_state_day(spark, data_dir), _dim(spark, data_dir))
 
 
 def projected_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outline vertex projected to the Albers equal-area plane."""
-    return maps.projected_outlines(table(spark, data_dir, "state_outlines"))
+    return maps.projected_outlines(_outlines(spark, data_dir))
 
 
 def outline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """States without an outline and outline regions without a state."""
-    return maps.outline_coverage(_dim(spark, data_dir), table(spark, data_dir, "state_outlines"))
+    return maps.outline_coverage(_dim(spark, data_dir), _outlines(spark, data_dir))
 
 
 def choropleth_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-ready projected outline vertices carrying the latest incidence rate."""
-    return maps.choropleth(table(spark, data_dir, "state_outlines"),
+    return maps.choropleth(_outlines(spark, data_dir),
                            latest_incidence(spark, data_dir), "incident_rate")
 
 
 def choropleth_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-ready projected outline vertices carrying the latest mortality rate."""
-    return maps.choropleth(table(spark, data_dir, "state_outlines"),
+    return maps.choropleth(_outlines(spark, data_dir),
                            latest_mortality(spark, data_dir), "mortality_rate")
 
 
 def choropleth_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map-ready projected outline vertices carrying the incidence rate of a chosen day."""
-    return maps.choropleth(table(spark, data_dir, "state_outlines"),
+    return maps.choropleth(_outlines(spark, data_dir),
                            rates_as_of(spark, data_dir), "incident_rate")
 
 
@@ -423,7 +453,7 @@ def nightly_load_and_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "nightly-maps")
     fact = loads.load_state_reports(spark, table(spark, data_dir, "us_daily_reports"), f"{root}/state", AS_OF)
     loads.load_world_reports(spark, table(spark, data_dir, "world_daily_reports"), f"{root}/world", AS_OF)
-    outlines, dim = table(spark, data_dir, "state_outlines"), _dim(spark, data_dir)
+    outlines, dim = _outlines(spark, data_dir), _dim(spark, data_dir)
     for measure, rate, rows in (("incidence", "incident_rate", rates.latest_incidence(fact, dim)),
                                 ("mortality", "mortality_rate", rates.latest_mortality(fact, dim))):
         maps.choropleth(outlines, rows, rate).write.mode("overwrite").parquet(f"{root}/map_{measure}")
@@ -441,7 +471,8 @@ def world_country_daily_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def world_latest_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country totals on the latest loaded world report day."""
-    return world.latest_country_totals(_current_world_fact(spark, data_dir))
+    return world.country_ranking(loads.country_totals(loads.latest_report(
+        table(spark, data_dir, "world_daily_reports"), AS_OF, F.col("Country_Region").isNotNull())))
 
 
 def world_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,27 +499,19 @@ def world_us_counties_vs_series(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Streaming ------------------------------------------------------------------
 
-def _stream_source(spark: SparkSession, data_dir: str, name: str, layout) -> DataFrame:
-    # The pattern matches a table stored as one file and the part files of a folder alike.
-    return streams.report_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet*", streams.with_file_columns(layout))
-
-
 def stream_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state fact loaded by a stream of report files (late files included)."""
+    """The state fact loaded by a stream of report files in order of arrival (late files included)."""
     root = run_folder(spark, "state-stream")
-    query = streams.stream_state_daily(_stream_source(spark, data_dir, "us_daily_reports", US_REPORT_SCHEMA),
-                                       f"{root}/fact", f"{root}/checkpoint")
-    query.awaitTermination()
+    streams.replay_arrivals(table(spark, data_dir, "us_daily_reports"), f"{root}/landing",
+                            lambda files: streams.stream_state_daily(files, f"{root}/fact", f"{root}/checkpoint"))
     return loads.read_fact(spark, f"{root}/fact", STATE_FACT_SCHEMA)
 
 
 def stream_world_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The world fact loaded by a stream of report files (late files included)."""
+    """The world fact loaded by a stream of report files in order of arrival (late files included)."""
     root = run_folder(spark, "world-stream")
-    query = streams.stream_world_daily(
-        _stream_source(spark, data_dir, "world_daily_reports", WORLD_REPORT_SCHEMA),
-        f"{root}/fact", f"{root}/checkpoint")
-    query.awaitTermination()
+    streams.replay_arrivals(table(spark, data_dir, "world_daily_reports"), f"{root}/landing",
+                            lambda files: streams.stream_world_daily(files, f"{root}/fact", f"{root}/checkpoint"))
     return loads.read_fact(spark, f"{root}/fact", WORLD_FACT_SCHEMA)
 
 
@@ -502,10 +525,10 @@ def stream_world_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest-day incidence table kept current while state files stream in."""
+    """The latest-day incidence table kept current while state files stream in, in order of arrival."""
     root = run_folder(spark, "incidence-stream")
-    query = streams.stream_latest_incidence(
-        spark, _stream_source(spark, data_dir, "us_daily_reports", US_REPORT_SCHEMA), _dim(spark, data_dir),
-        f"{root}/fact", f"{root}/latest", f"{root}/checkpoint")
-    query.awaitTermination()
+    streams.replay_arrivals(
+        table(spark, data_dir, "us_daily_reports"), f"{root}/landing",
+        lambda files: streams.stream_latest_incidence(files, _dim(spark, data_dir), f"{root}/fact", f"{root}/latest",
+                                                      f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/latest").orderBy("incident_rate")

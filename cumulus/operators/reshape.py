@@ -38,16 +38,20 @@ def spread(wide: DataFrame) -> DataFrame:
     return wide.repartition(width)
 
 
-def _changes_expression(n: int) -> tuple[str, str]:
+def _changes_expression(n: int, null_keys: str = "zero") -> tuple[str, str]:
     """SQL text for the previous values and the daily changes of the ``n`` cells in ``_v``."""
+    if null_keys not in ("zero", "series"):
+        raise ValueError(f"unknown rule for rows without a county: {null_keys!r}")
     previous = f"concat(array(CAST(NULL AS BIGINT)), slice(_v, 1, {n - 1}))" if n > 1 \
         else "array(CAST(NULL AS BIGINT))"
     steps = (f"concat(array(CAST(0 AS BIGINT)), slice(zip_with(_v, {previous}, (a, b) -> a - b), 2, {n - 1}))"
              if n > 1 else "array(CAST(0 AS BIGINT))")
+    if null_keys == "series":
+        return previous, steps
     return previous, f"CASE WHEN county IS NULL THEN array_repeat(CAST(0 AS BIGINT), {n}) ELSE {steps} END"
 
 
-def _cells_expression(dates, with_changes: bool) -> str:
+def _cells_expression(dates, with_changes: bool, null_keys: str) -> str:
     """SQL text that turns the per-row array ``_v`` of cells into zipped cells.
 
     Built as one expression string so that a table with hundreds of date
@@ -58,7 +62,7 @@ def _cells_expression(dates, with_changes: bool) -> str:
     """
     n = len(dates)
     days = "array(" + ", ".join(f"DATE'{d.isoformat()}'" for _, d in dates) + ")"
-    previous, changes = _changes_expression(n)
+    previous, changes = _changes_expression(n, null_keys)
     if not with_changes:
         changes = f"array_repeat(CAST(NULL AS BIGINT), {n})"
     return (f"inline(CAST(arrays_zip({days}, sequence(0, {n - 1}), _v, {previous}, {changes}) "
@@ -93,14 +97,14 @@ def weekly_changes(wide: DataFrame, days: int = 7) -> DataFrame:
     return spread(wide).selectExpr(*kept, cells)
 
 
-def long_series(wide: DataFrame, measure: str, with_changes: bool = True) -> DataFrame:
+def long_series(wide: DataFrame, measure: str, with_changes: bool = True, null_keys: str = "zero") -> DataFrame:
     """One row per input row and date column, NULL cells kept.
 
     Output: measure, uid, fips, county, state, rpt_date, position, value and,
     with ``with_changes``, previous_value and daily_new.  ``position`` is the
     zero-based index of the date within the series.  ``daily_new`` is 0 on the
-    first date and on every row without a county (such rows are not treated as
-    one series), otherwise value minus the previous date's value: NULL when
+    first date and, unless ``null_keys`` is "series", on every row without a county
+    (such rows are not treated as one series), otherwise value minus the previous date's value: NULL when
     either is NULL, negative revisions kept.  The previous date is the previous
     date column in date order, whatever the gap.
     """
@@ -111,21 +115,13 @@ def long_series(wide: DataFrame, measure: str, with_changes: bool = True) -> Dat
         f"'{measure}' AS measure", "CAST(UID AS BIGINT) AS uid", "CAST(FIPS AS INT) AS fips",
         "Admin2 AS county", "Province_State AS state", cells)
     out = rows.select("measure", "uid", "fips", "county", "state",
-                      F.expr(_cells_expression(dates, with_changes)))
+                      F.expr(_cells_expression(dates, with_changes, null_keys)))
     if not with_changes:
         out = out.drop("previous_value", "daily_new")
     return out
 
 
-def long_measures(cases: DataFrame, deaths: DataFrame, with_changes: bool = True) -> DataFrame:
+def long_measures(cases: DataFrame, deaths: DataFrame, with_changes: bool = True, null_keys: str = "zero") -> DataFrame:
     """Both measures stacked into one long table (``measure`` tells them apart)."""
-    return long_series(cases, "confirmed", with_changes).unionByName(
-        long_series(deaths, "deaths", with_changes))
-
-
-def unpivot_dates(wide: DataFrame, ids: list[str], var: str = "header",
-                  value: str = "value") -> DataFrame:
-    """Generic wide -> long unpivot of the date columns, NULL cells kept."""
-    dates = [h for h, _ in date_columns(wide)]
-    return wide.select(*ids, *[F.col(f"`{h}`").cast("bigint").alias(h) for h in dates]) \
-        .unpivot(ids, dates, var, value)
+    return long_series(cases, "confirmed", with_changes, null_keys).unionByName(
+        long_series(deaths, "deaths", with_changes, null_keys))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -23,9 +23,3 @@ def gap_days(date_col: str, keys: Sequence[str]) -> Column:
     """Days since the previous row of the series (NULL on the first)."""
     w = Window.partitionBy(*keys).orderBy(date_col)
     return F.datediff(F.col(date_col), F.lag(date_col).over(w))
-
-
-def with_deltas_from_zero(df: DataFrame, values: Sequence[str], keys: Sequence[str],
-                          order_by: str, prefix: str = "new_") -> DataFrame:
-    """Add ``<prefix><value>`` for each of ``values``."""
-    return df.select("*", *[delta_from_zero(v, keys, order_by).alias(f"{prefix}{v}") for v in values])

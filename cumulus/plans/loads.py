@@ -2,14 +2,17 @@
 
 A report feed is a set of files named ``MM-dd-yyyy.csv``; the date in the name
 is the report date (``add_date``).  Inputs here are *stacked* report rows: the
-file's columns plus ``file_name`` and ``file_time`` (arrival time), as produced
-by :func:`cumulus.sources.reports.read_report_files` from a landing folder.
+file's columns plus ``file_name`` and ``file_time`` (arrival time).
 
 Facts are Parquet tables partitioned by ``add_date``.  Loads write with dynamic
 partition overwrite, so each day is replaced whole: a rerun, a retry after a
 failure, or a backfill never duplicates or half-writes a day.  The high-water
-mark is ``max(add_date)``; a note beside the fact tells the next run if one
-broke off between two days.
+mark is ``max(add_date)``; a note beside the fact tells readers and the next run
+if one broke off between two days.
+
+Scans are filtered by file name rather than by the date in it, because names can
+be pushed down to the stored table: a nightly run reads the row groups of the
+pending days, not the whole feed.
 """
 
 from __future__ import annotations
@@ -22,12 +25,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import file_date, report_file_name
+from ..functions.dates import days_due, file_date, report_file_name, report_file_names
 from ..schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from ..sources.file_texts import report_rows
 
 US = "US"
-LOAD_AS_OF = dt.date(2021, 12, 31)
 
 # State fact column <- report column, for the copied columns that keep NULL.
 _STATE_TEXT = {"province_state": "Province_State", "country_region": "Country_Region",
@@ -116,8 +118,23 @@ def country_totals(reports: DataFrame, nulls: str = "propagate") -> DataFrame:
                        "add_date")
 
 
-def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:
-    """The fact table at ``target``; empty when nothing was written yet."""
+def reports_of_days(reports: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The rows of the report files named after ``days``, with their ``add_date``."""
+    return with_report_date(reports.filter(F.col("file_name").isin(report_file_names(days))))
+
+
+def latest_report(reports: DataFrame, as_of: dt.date, counts: Column) -> DataFrame:
+    """Rows of the latest report file, up to ``as_of``, that has any row for which ``counts`` holds.
+
+    A first scan reads only the columns that tell the file; its name then filters the second.
+    """
+    day = (with_report_date(reports.filter(counts)).filter(F.col("add_date") <= F.lit(as_of))
+           .agg(F.max("add_date")).first()[0])
+    return reports_of_days(reports, [day] if day else [])
+
+
+def stored_fact(spark: SparkSession, target: str, schema) -> DataFrame:
+    """All rows stored at ``target``, those of an unfinished run too; none when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(target)
     except AnalysisException as error:
@@ -126,25 +143,49 @@ def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def high_water_mark(spark: SparkSession, target: str, schema) -> dt.date | None:
-    """Latest ``add_date`` loaded into the fact (None when empty)."""
-    return read_fact(spark, target, schema).agg(F.max("add_date")).first()[0]
+_NOTE = "mark date, unfinished boolean"
 
 
-def write_parallelism(spark: SparkSession) -> int:
-    """Tasks used to write a partitioned table: the configured shuffle width."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+def _note(spark: SparkSession, target: str, mark: dt.date | None, unfinished: bool) -> None:
+    """Note beside the fact from which mark a run loads, and whether it still does."""
+    (spark.createDataFrame([(mark, unfinished)], _NOTE).coalesce(1)
+     .write.mode("overwrite").parquet(f"{target}-unfinished"))
+
 
+def begin_run(spark: SparkSession, target: str, mark: dt.date | None) -> None:
+    """From now on, readers of the fact see no day after ``mark``."""
+    _note(spark, target, mark, True)
 
-def write_days(rows: DataFrame, target: str) -> None:
+
+def end_run(spark: SparkSession, target: str, mark: dt.date | None) -> None:
+    """Show readers all days."""
+    _note(spark, target, mark, False)
+
+
+def read_fact(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The fact table at ``target``; empty when nothing was written yet.
+
+    While a run writes its days, and after one that broke off, only the days up to the mark
+    that it started from are shown.
+    """
+    fact = stored_fact(spark, target, schema)
+    unfinished = stored_fact(spark, f"{target}-unfinished", _NOTE).filter("unfinished").first()
+    return fact.filter(F.col("add_date") <= F.lit(unfinished["mark"]).cast("date")) if unfinished else fact
+
+
+def high_water_mark(spark: SparkSession, target: str, schema) -> dt.date | None:
+    """Latest ``add_date`` loaded into the fact by runs that finished (None when empty)."""
+    return read_fact(spark, target, schema).agg(F.max("add_date")).first()[0]
+
+
+def write_days(rows: DataFrame, target: str, all_days: bool = False) -> None:
     """Replace whole ``add_date`` partitions of the fact with ``rows``.
 
-    Only the days present in ``rows`` are touched.  Rows are gathered by day, so a
+    Only the days present in ``rows`` are touched, unless ``all_days`` are to be replaced.  Rows are gathered by day, so a
     day is one file, and a day too large for one task is split over several.
     """
-    (rows.hint("rebalance", write_parallelism(rows.sparkSession), "add_date").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "add_date").write
+     .mode("overwrite").option("partitionOverwriteMode", "static" if all_days else "dynamic")
      .partitionBy("add_date").parquet(target))
 
 
@@ -155,15 +196,6 @@ def report_files(reports: DataFrame) -> DataFrame:
             .withColumn("file_date", file_date(F.col("file_name"))))
 
 
-_NOTE = "mark date, unfinished boolean"
-
-
-def _note(spark: SparkSession, target: str, mark: dt.date | None, unfinished: bool) -> None:
-    """Note beside the fact from which mark a run loads, and whether it still does."""
-    (spark.createDataFrame([(mark, unfinished)], _NOTE).coalesce(1)
-     .write.mode("overwrite").parquet(f"{target}-unfinished"))
-
-
 @dataclass
 class LoadRun:
     """What one incremental run saw and did."""
@@ -180,28 +212,30 @@ def incremental_load(spark: SparkSession, reports: DataFrame, target: str,
     With an empty fact, loading begins at ``start`` or else at the earliest
     file.  ``run_time`` limits the run to files that had arrived by then.
     Files dated on or before the mark are never read again, so a rerun with
-    the same ``as_of`` adds nothing.  The mark is noted beside the fact while
-    days are written, because they appear one after another: a run that finds
-    such a note from a run that broke off starts again at the noted mark, so no
-    earlier day stays missing behind a later one.  All pending days load in one job.
+    the same ``as_of`` adds nothing; if not even the next day is due, the feed isn't
+    looked at.  The mark is noted beside the fact while days are written, because they
+    appear one after another: until the run ends, readers don't see them, and if it
+    breaks off, the next one starts again at the noted mark, so no earlier day stays
+    missing behind a later one.  All pending days load in one job.
 
     ``reports`` holds report rows, or one row per file if ``transform`` opens files.
     """
-    unfinished = read_fact(spark, f"{target}-unfinished", _NOTE).filter("unfinished").first()
-    mark = unfinished["mark"] if unfinished else high_water_mark(spark, target, schema)
-    rows = with_report_date(reports).filter(F.col("add_date") <= F.lit(as_of))
-    if mark is not None:
-        rows = rows.filter(F.col("add_date") > F.lit(mark))
-    elif start is not None:
-        rows = rows.filter(F.col("add_date") >= F.lit(start))
+    mark = high_water_mark(spark, target, schema)
+    before = mark or (start and start - dt.timedelta(1))
+    if before is None:
+        rows = with_report_date(reports).filter(F.col("add_date") <= F.lit(as_of))
+    elif days := days_due(before, as_of):
+        rows = reports_of_days(reports, days)
+    else:
+        return LoadRun(mark, as_of, target)
     if run_time is not None:
-        arrived = report_files(reports).filter(F.col("arrived") <= F.lit(run_time))
+        arrived = report_files(rows).filter(F.col("arrived") <= F.lit(run_time))
         rows = rows.join(arrived.select("file_name"), "file_name", "left_semi")
     if rows.select("file_name").isEmpty():
         return LoadRun(mark, as_of, target)
-    _note(spark, target, mark, True)
+    begin_run(spark, target, mark)
     write_days(transform(rows), target)
-    _note(spark, target, mark, False)
+    end_run(spark, target, mark)
     return LoadRun(mark, as_of, target)
 
 
@@ -241,8 +275,7 @@ def reload_days(reports: DataFrame, target: str, days: list[dt.date],
 
     Days without a file are left as they are (absent stays absent).
     """
-    rows = with_report_date(reports).filter(F.col("add_date").isin([F.lit(d) for d in days]))
-    write_days(transform(rows), target)
+    write_days(transform(reports_of_days(reports, days)), target)
 
 
 def simulate_daily_runs(files: DataFrame, first_run: dt.date, last_run: dt.date,

@@ -8,8 +8,6 @@ sort-merge join on its own.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,28 +28,29 @@ def _with_state(fact: DataFrame, dim: DataFrame) -> DataFrame:
                      F.col("fips") == F.col("_dim_fips"))
 
 
-def latest_rate(fact: DataFrame, dim: DataFrame, rate: str) -> DataFrame:
-    """abbr, name, fips, <rate>, region on the latest day, ascending by rate.
+def rate_by_state(day: DataFrame, dim: DataFrame, rate: str) -> DataFrame:
+    """abbr, name, fips, <rate>, region from one day's fact rows, ascending by rate.
 
     Each row keeps its own state's region name.
     """
-    return (_with_state(latest_day(fact), dim)
+    return (_with_state(day, dim)
             .select("abbr", "name", "fips", rate, region_key(F.col("name")).alias("region"))
             .orderBy(F.col(rate).asc()))
 
 
 def latest_incidence(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    return latest_rate(fact, dim, "incident_rate")
+    """Incidence rate per state on the latest day."""
+    return rate_by_state(latest_day(fact), dim, "incident_rate")
 
 
 def latest_mortality(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    return latest_rate(fact, dim, "mortality_rate")
+    """Mortality rate per state on the latest day."""
+    return rate_by_state(latest_day(fact), dim, "mortality_rate")
 
 
-def rates_on(fact: DataFrame, dim: DataFrame, day: dt.date) -> DataFrame:
-    """Incidence and mortality per state on a chosen report date."""
-    rows = fact.filter(F.col("add_date") == F.lit(day))
-    return _with_state(rows, dim).select("abbr", "name", "fips", "incident_rate", "mortality_rate",
+def rates_on(day: DataFrame, dim: DataFrame) -> DataFrame:
+    """Incidence and mortality per state from one day's fact rows."""
+    return _with_state(day, dim).select("abbr", "name", "fips", "incident_rate", "mortality_rate",
                                          region_key(F.col("name")).alias("region"))
 
 
@@ -77,11 +76,11 @@ def unmatched_state_codes(fact: DataFrame, dim: DataFrame) -> DataFrame:
                  F.max("add_date").alias("last_date")))
 
 
-def rate_fill_positions(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Latest incidence and mortality placed on a 0..1 scale centred on zero."""
-    inc = latest_incidence(fact, dim).select(F.lit("incidence").alias("measure"), "abbr", "region",
+def rate_fill_positions(day: DataFrame, dim: DataFrame) -> DataFrame:
+    """One day's incidence and mortality placed on a 0..1 scale centred on zero."""
+    inc = rate_by_state(day, dim, "incident_rate").select(F.lit("incidence").alias("measure"), "abbr", "region",
                                              F.col("incident_rate").alias("rate"))
-    mort = latest_mortality(fact, dim).select(F.lit("mortality").alias("measure"), "abbr", "region",
+    mort = rate_by_state(day, dim, "mortality_rate").select(F.lit("mortality").alias("measure"), "abbr", "region",
                                               F.col("mortality_rate").alias("rate"))
     rows = inc.unionByName(mort)
     # One row per measure: a two-row side, safe to broadcast.

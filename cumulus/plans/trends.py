@@ -25,9 +25,12 @@ DEFAULT_CUTOFF = dt.date(2020, 1, 27)
 JURISDICTION = ("measure", "level", "state", "county")
 
 
-def county_daily_new(cases: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Each county row's running totals turned into daily changes."""
-    return long_measures(cases, deaths).select(
+def county_daily_new(cases: DataFrame, deaths: DataFrame, null_keys: str = "zero") -> DataFrame:
+    """Each county row's running totals turned into daily changes.
+
+    Rows without a county have no changes, unless ``null_keys`` is "series".
+    """
+    return long_measures(cases, deaths, null_keys=null_keys).select(
         "measure", "uid", "state", "county", "rpt_date", "value", "daily_new")
 
 

@@ -20,10 +20,9 @@ def country_daily_new(fact: DataFrame) -> DataFrame:
     return fact.select("country", "add_date", *cols)
 
 
-def latest_country_totals(fact: DataFrame) -> DataFrame:
-    """Country totals on the table-wide latest report day, ascending by confirmed."""
-    latest = fact.filter(F.col("add_date") == fact.select(F.max("add_date")).scalar())
-    return latest.select("country", "add_date", "confirmed", "deaths", "recovered") \
+def country_ranking(day: DataFrame) -> DataFrame:
+    """One day's country totals, ascending by confirmed."""
+    return day.select("country", "add_date", "confirmed", "deaths", "recovered") \
         .orderBy(F.col("confirmed").asc_nulls_last())
 
 

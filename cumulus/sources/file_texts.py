@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.dates import header_name, slash_header_date
+from ..functions.dates import SLASH_HEADER_PATTERN, header_name, normalize_slash_date, slash_header_date
 from ..schemas import WIDE_ID_COLUMNS, WIDE_ID_TYPES
-from .reports import typed
 from .wide import BadHeaderError
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
@@ -26,6 +25,15 @@ _CELL = r'((?:[^",]++|"[^"]*+")*+),'
 _FORMER_NAMES = {"People_Tested": "Total_Test_Results", "Mortality_Rate": "Case_Fatality_Ratio"}
 
 
+def typed(text: Column, kind: T.DataType) -> Column:
+    """The text of a CSV cell in its type; whole numbers may be written as 12.0."""
+    if isinstance(kind, T.IntegralType):
+        # A cast that fails costs far more than one that works, so numbers with a point never try the first.
+        return F.coalesce(F.when(~F.contains(text, F.lit(".")), text.try_cast(kind)),
+                          text.try_cast("double").try_cast(kind))
+    return text.try_cast(kind)
+
+
 def _cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), F.lit(1))
 
@@ -81,6 +89,26 @@ def latest_sendings(files: DataFrame) -> DataFrame:
     return files.join(last.select("last.file_id"), "file_id", "left_semi")
 
 
+def available_reports(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Of the wanted report files those that were there in time, as last sent until then; others are skipped.
+
+    ``wanted``: ``file_name`` and ``run_time``, one row per file name.
+    """
+    there = files.join(F.broadcast(wanted), "file_name").filter(F.col("file_time") <= F.col("run_time"))
+    return latest_sendings(there.drop("run_time"))
+
+
+def series_file_inventory(files: DataFrame) -> DataFrame:
+    """Per raw wide CSV file: records, date columns, first and last date, and headers that are neither id nor date."""
+    header = F.explode_outer("_header").alias("name")
+    names = _with_header(files).select("measure", "file_id", (F.size("_lines") - 1).cast("bigint").alias("records"), header)
+    day = F.when(F.col("name").rlike(SLASH_HEADER_PATTERN), F.try_to_date(normalize_slash_date(F.col("name"))))
+    known = F.col("name").isin(*WIDE_ID_COLUMNS) | day.isNotNull()
+    return names.groupBy("measure", "file_id").agg(
+        F.max("records").alias("records"), F.count(day).alias("dates"), F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"), F.count_if(~F.coalesce(known, F.lit(False))).alias("unknown_headers"))
+
+
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a landing folder; a filter on ``file_name`` decides which are opened."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ..functions.dates import header_date, header_name, slash_header_date
-from ..schemas import WIDE_ID_COLUMNS, WIDE_ID_TYPES
+from ..functions.dates import header_date
+from ..schemas import WIDE_ID_COLUMNS
 
 
 class BadHeaderError(ValueError):
@@ -38,38 +37,3 @@ def check_headers(df: DataFrame) -> DataFrame:
     if not date_columns(df):
         raise BadHeaderError("no date columns found")
     return df
-
-
-def read_wide(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide table stored as Parquet, checking its header."""
-    return check_headers(spark.read.parquet(path))
-
-
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered wide CSV, as published by the feed.
-
-    Columns are resolved by name.  ``M/d/yy`` date headers are renamed to
-    ``d_yyyy_MM_dd``; empty cells and ``NA`` become NULL.  Counts written as
-    ``1001.0`` are accepted (cast by way of double).
-    """
-    raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    cols = []
-    for name in raw.columns:
-        src = F.col(f"`{name}`")
-        if name in WIDE_ID_TYPES:
-            cols.append(src.try_cast(WIDE_ID_TYPES[name]).alias(name)
-                        if name not in ("FIPS", "UID", "code3", "Population")
-                        else src.try_cast("double").try_cast(WIDE_ID_TYPES[name]).alias(name))
-            continue
-        day = header_date(name) or slash_header_date(name)
-        if day is None:
-            cols.append(src.alias(name))
-        else:
-            cols.append(src.try_cast("double").try_cast("bigint").alias(header_name(day)))
-    return check_headers(raw.select(*cols))
-
-
-def drop_metadata(df: DataFrame, keep: tuple[str, ...] = ("UID", "FIPS", "Admin2", "Province_State")) -> DataFrame:
-    """Keep the series identifiers and the date columns; drop the rest."""
-    dates = [c for c, _ in date_columns(df)]
-    return df.select(*[c for c in keep if c in df.columns], *dates)

@@ -1,12 +1,12 @@
 """Structured Streaming loaders for report files as they land.
 
-Each micro-batch holds whole files (a file source never splits a file across
-batches), so a batch can be cleaned or aggregated per file and written with
-the same dynamic partition overwrite as the batch loader.  Progress lives in
-the checkpoint: a restarted query resumes with the next unseen file, and a
-batch replayed after a crash rewrites the same days with the same rows, so
-nothing is lost or doubled.  Unlike the date-driven batch loader, the stream
-tracks files, so a file that arrives late is still loaded.
+A day's rows may come in several batches: its file may be stored in parts, several
+desks may report, or a correction may follow.  So the rows of every batch are kept,
+sorted by report date, and after each batch the fact's rows of its dates are made anew
+from all that was received for them.  Progress lives in the checkpoint: a restarted
+query resumes with the next unseen file, and a batch that runs again after a crash
+replaces its own rows, so nothing is lost or doubled.  Unlike the date-driven batch
+loader, the stream tracks files, so a file that arrives late is still loaded.
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.loads import clean_state_rows, country_totals, read_fact, with_report_date, write_days
 from ..plans.rates import latest_incidence
 from ..schemas import FILE_COLUMNS, STATE_FACT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
-from ..sources.file_texts import latest_sendings, report_rows
-from ..sources.reports import cell
+from ..sources.file_texts import latest_sendings, report_rows, typed
 
 
 def report_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
@@ -46,7 +45,7 @@ def report_stream(spark: SparkSession, source: str, schema: T.StructType, fmt: s
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
     if fmt == "csv":
-        stream = stream.select(*(cell(f.name, f.dataType).alias(f.name) for f in schema.fields),
+        stream = stream.select(*(typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema.fields),
                                *([] if has_file_cols else ["_metadata"]))
     if not has_file_cols:
         stream = stream.select(*schema.fieldNames(), F.col("_metadata.file_name").alias("file_name"),
@@ -60,19 +59,29 @@ def with_file_columns(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + FILE_COLUMNS.fields)
 
 
-def load_stream(stream: DataFrame, target: str, checkpoint: str,
-                transform: Callable[[DataFrame], DataFrame],
-                after_batch: Callable[[DataFrame, int], None] | None = None,
+def load_stream(stream: DataFrame, target: str, checkpoint: str, fact_rows: Callable[[DataFrame], DataFrame],
+                read_batch: Callable[[DataFrame], DataFrame] | None = None,
+                after_batch: Callable[[SparkSession], None] | None = None, received: str | None = None,
                 available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's days into the fact at ``target``.
+    """Keep the fact at ``target`` equal to ``fact_rows`` of all report rows received so far.
 
-    ``available_now`` processes what has arrived and stops; otherwise the
-    query keeps running until stopped.
+    ``read_batch`` turns a batch into report rows if it doesn't hold them already.  Rows are kept
+    under ``received``, by default beside the fact.  ``available_now`` processes what has
+    arrived and stops; otherwise the query keeps running until stopped.
     """
+    received = received or f"{target}-received"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_days(transform(with_report_date(batch)), target)
+        spark = batch.sparkSession
+        rows = with_report_date(read_batch(batch) if read_batch else batch).filter("add_date IS NOT NULL")
+        rows.sort("add_date").write.mode("overwrite").parquet(f"{received}/batch={batch_id}")
+        # The dates in a batch are at most those of the calendar.
+        days = [r[0] for r in with_report_date(batch).select("add_date").distinct().collect() if r[0]]
+        if days:
+            kept = spark.read.schema(rows.schema).parquet(received).filter(F.col("add_date").isin(days))
+            write_days(fact_rows(kept), target)
         if after_batch is not None:
-            after_batch(batch, batch_id)
+            after_batch(spark)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -87,54 +96,63 @@ def stream_state_daily(stream: DataFrame, target: str, checkpoint: str,
 
 def stream_world_daily(stream: DataFrame, target: str, checkpoint: str, nulls: str = "propagate",
                        available_now: bool = True) -> StreamingQuery:
-    """Keep the world fact up to date; a file's country sums come from one batch."""
-    return load_stream(stream, target, checkpoint, lambda rows: country_totals(rows, nulls),
+    """Keep the world fact up to date from streaming world report files."""
+    counted = stream.select("Country_Region", "Confirmed", "Deaths", "Recovered", "file_name", "file_time")
+    return load_stream(counted, target, checkpoint, lambda rows: country_totals(rows, nulls),
                        available_now=available_now)
 
 
-def stream_latest_incidence(spark: SparkSession, stream: DataFrame, dim: DataFrame, fact_target: str,
-                            output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the latest-date incidence table while state files stream in.
+def stream_latest_incidence(stream: DataFrame, dim: DataFrame, target: str, output: str, checkpoint: str,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep the state fact at ``target``, and at ``output`` the incidence per state on its latest date.
 
-    After each batch the output is rebuilt from the fact's latest partition
-    only (the latest-date filter prunes every other day).
+    After each batch the output is rebuilt from the fact's latest partition only.
     """
-    def refresh(_batch: DataFrame, _batch_id: int) -> None:
-        fact = spark.read.schema(STATE_FACT_SCHEMA).parquet(fact_target)
-        latest_incidence(fact, dim).write.mode("overwrite").parquet(output)
+    def refresh(spark: SparkSession) -> None:
+        latest_incidence(read_fact(spark, target, STATE_FACT_SCHEMA), dim).write.mode("overwrite").parquet(output)
 
-    return load_stream(stream, fact_target, checkpoint, clean_state_rows, refresh, available_now)
+    return load_stream(stream, target, checkpoint, clean_state_rows, after_batch=refresh, available_now=available_now)
 
 
 def stream_world_files(stream: DataFrame, target: str, received: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep the world fact current while CSV files, as text, stream in from several desks.
 
-    The rows of every file are kept under ``received``, by report date and batch, so a batch
-    that is run again replaces its own.  After each batch the totals of its dates are
-    made anew from the files as last sent: late files add to them, corrected ones replace
-    what they correct.  A date whose files no longer name any country keeps one row with
-    no country; :func:`read_world_files` leaves it out.
+    A date's totals come from the files as last sent: late files add to them, corrected
+    ones replace what they correct.  A date whose files no longer name any country keeps
+    one row with no country; :func:`read_world_files` leaves it out.
     """
-    measures = ["Country_Region", "Confirmed", "Deaths", "Recovered"]
-    layout = T.StructType([WORLD_REPORT_SCHEMA[name] for name in measures])
+    layout = T.StructType([WORLD_REPORT_SCHEMA[name] for name in ("Country_Region", "Confirmed", "Deaths", "Recovered")])
 
-    def restate(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = with_report_date(report_rows(batch, layout, keep_empty=True)).filter("add_date IS NOT NULL")
-        rows = rows.withColumn("batch", F.lit(batch_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("add_date", "batch").parquet(received))
-        kept = read_fact(spark, received, rows.schema)
-        days = kept.filter(F.col("batch") == batch_id).select("add_date").distinct()
-        totals = country_totals(latest_sendings(kept.join(days, "add_date", "left_semi")))
-        write_days(days.join(totals, "add_date", "left").select(*totals.columns), target)
-
-    writer = stream.writeStream.foreachBatch(restate).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    def totals(kept: DataFrame) -> DataFrame:
+        found = country_totals(latest_sendings(kept))
+        return kept.select("add_date").distinct().join(found, "add_date", "left").select(*found.columns)
+
+    return load_stream(stream, target, checkpoint, totals, lambda files: report_rows(files, layout, keep_empty=True),
+                       received=received, available_now=available_now)
 
 
 def read_world_files(spark: SparkSession, target: str) -> DataFrame:
     """The world fact that :func:`stream_world_files` keeps."""
     return read_fact(spark, target, WORLD_FACT_SCHEMA).filter("country IS NOT NULL")
+
+
+def replay_arrivals(reports: DataFrame, landing: str, catch_up: Callable[[DataFrame], StreamingQuery],
+                    stops: int = 4) -> None:
+    """Let stored report rows arrive in a landing folder again, in order of ``file_time``, and stream them.
+
+    The time from the first to the last arrival is cut into ``stops`` even spans.  After the
+    files of each have landed, ``catch_up`` starts a query on the folder, which has to process
+    what is there and stop; the next one goes on from its checkpoint.
+    """
+    spark = reports.sparkSession
+    first, last = reports.agg(F.min("file_time"), F.max("file_time")).first()
+    if first is None:
+        return
+    ends = [first + (last - first) * n / stops for n in range(1, stops)] + [last]
+    for begin, end in zip([None, *ends], ends):
+        arrived = reports.filter(F.col("file_time") <= F.lit(end))
+        if begin is not None:
+            arrived = arrived.filter(F.col("file_time") > F.lit(begin))
+        arrived.write.mode("append").parquet(landing)
+        catch_up(spark.readStream.schema(reports.schema).parquet(landing)).awaitTermination()

@@ -20,15 +20,14 @@ def test_date_helpers(spark):
         dates.file_date(F.col("name")).alias("file"),
         dates.file_date(F.col("odd")).alias("odd"),
         dates.report_file_name(F.lit(dt.date(2021, 1, 3))).alias("back"),
-        dates.next_day_due(F.lit(dt.date(2021, 1, 3)), F.lit(dt.date(2021, 1, 4))).alias("due"),
-        dates.next_day_due(F.lit(dt.date(2021, 1, 4)), F.lit(dt.date(2021, 1, 4))).alias("not_due"),
         dates.elapsed_periods(F.lit(dt.date(2020, 1, 20)), F.lit(dt.date(2021, 8, 10)), 105).alias("weeks"),
         dates.updated_stamp(F.lit(dt.datetime(2021, 8, 10, 14, 5))).alias("stamp"),
     ).first()
     assert row.iso == "2021-01-02"
     assert row.good == dt.date(2020, 2, 29) and row.bad is None
     assert row.file == dt.date(2021, 1, 3) and row.odd is None and row.back == "01-03-2021.csv"
-    assert row.due and not row.not_due
+    assert dates.days_due(dt.date(2021, 1, 3), dt.date(2021, 1, 5)) == [dt.date(2021, 1, 4), dt.date(2021, 1, 5)]
+    assert dates.days_due(dt.date(2021, 1, 4), dt.date(2021, 1, 4)) == dates.days_due(dt.date(2021, 1, 9), dt.date(2021, 1, 4)) == []
     assert row.weeks == 5
     assert row.stamp == "August 10, 2021 02:05PM"
     assert dates.header_date("d_2021_02_29") is None and dates.slash_header_date("2/29/20") == dt.date(2020, 2, 29)

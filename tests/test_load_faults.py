@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cumulus import jobs
 from cumulus.plans import loads
 from cumulus.schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA
-from cumulus.sources.reports import read_report_files
+from cumulus.sources.file_texts import folder_files, report_rows
 from cumulus.streaming import reports as streams
 
 
@@ -28,11 +28,40 @@ def test_a_run_that_broke_off_is_made_up_for(spark, scratch):
     # A run over days 2 to 4 that stopped once only day 4 was there.
     loads._note(spark, target, days[0], True)
     loads.write_days(loads.clean_state_rows(_reports(spark, days[3:])), target)
+    assert [r.add_date for r in loads.read_fact(spark, target, STATE_FACT_SCHEMA).collect()] == days[:1]
+    assert loads.high_water_mark(spark, target, STATE_FACT_SCHEMA) == days[0]
     fact = loads.load_state_reports(spark, _reports(spark, days), target, dt.date(2021, 1, 4))
     assert sorted(r.add_date for r in fact.select("add_date").collect()) == days
     assert loads.high_water_mark(spark, target, STATE_FACT_SCHEMA) == days[3]
 
 
+def test_a_load_with_nothing_due_does_not_look_at_the_feed(spark, scratch):
+    target, day = f"{scratch}/fact", dt.date(2021, 1, 1)
+    loads.load_state_reports(spark, _reports(spark, [day]), target, day)
+    run = loads.incremental_load(spark, None, target, None, STATE_FACT_SCHEMA, day)
+    assert run.mark_before == day
+
+
+def test_scans_are_filtered_by_file_name(spark, scratch):
+    days = [dt.date(2021, 1, d) for d in (1, 2, 3, 4)]
+    _reports(spark, days).write.parquet(f"{scratch}/reports")
+    stacked = spark.read.parquet(f"{scratch}/reports")
+    seen = []
+
+    def transform(rows):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        return loads.clean_state_rows(rows)
+
+    for last in days[1::2]:
+        loads.incremental_load(spark, stacked, f"{scratch}/fact", transform, STATE_FACT_SCHEMA, last)
+    assert "In(file_name, [01-03-2021.csv,01-04-2021.csv])" in seen[1].split("PushedFilters")[1]
+    assert sorted(r.add_date for r in loads.read_fact(spark, f"{scratch}/fact", STATE_FACT_SCHEMA).collect()) == days
+    latest = loads.latest_report(stacked, days[2], F.col("Country_Region") == "US")
+    assert [r.add_date for r in latest.collect()] == [days[2]]
+    assert "EqualTo(file_name,01-03-2021.csv)" in latest._jdf.queryExecution().executedPlan().toString().split("PushedFilters")[1]
+    assert loads.latest_report(stacked, dt.date(2020, 1, 1), F.col("Country_Region") == "US").isEmpty()
+
+
 def test_files_without_a_date_are_reported(spark):
     reports = _reports(spark, [dt.date(2021, 1, 1)]).withColumn("file_name", F.lit("latest.csv"))
     row = loads.file_inventory(reports, "us").first()
@@ -59,7 +88,7 @@ def test_whole_numbers_may_have_a_decimal_point(spark, scratch):
     cells = {"Province_State": "Ash", "Country_Region": "US", "FIPS": "1.0", "UID": "84000001.0", "Recovered": "5.0"}
     with open(f"{scratch}/in/01-02-2021.csv", "w") as out:
         out.write(",".join(names) + "\n" + ",".join(cells.get(n, "") for n in names) + "\n")
-    batch = read_report_files(spark, f"{scratch}/in", US_REPORT_SCHEMA)
+    batch = report_rows(folder_files(spark, f"{scratch}/in"), US_REPORT_SCHEMA)
     stream = streams.report_stream(spark, f"{scratch}/in", US_REPORT_SCHEMA, fmt="csv", glob="*.csv")
     streams.stream_state_daily(stream, f"{scratch}/fact", f"{scratch}/checkpoint").awaitTermination()
     for fact in (loads.clean_state_rows(batch), loads.read_fact(spark, f"{scratch}/fact", STATE_FACT_SCHEMA)):

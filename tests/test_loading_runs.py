@@ -7,10 +7,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cumulus.plans import loads
-from cumulus.schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA
+from cumulus.schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA
 from cumulus.sources.tables import table
 from cumulus.streaming import reports as streams
 from fixtures import us_report, us_reports
@@ -111,6 +112,37 @@ def test_stream_restarts_without_loss_and_takes_late_files(spark, scratch):
     assert loads.read_fact(spark, target, STATE_FACT_SCHEMA).count() == len(rows)
 
 
+@pytest.mark.parametrize("feed", ["us", "world"])
+def test_streams_merge_a_table_that_comes_in_parts(spark, data_root, scratch, feed):
+    """A report file's rows are spread over the part files, and each batch takes one part."""
+    name, load, stream, schema = {
+        "us": ("us_daily_reports", loads.load_state_reports, streams.stream_state_daily, STATE_FACT_SCHEMA),
+        "world": ("world_daily_reports", loads.load_world_reports, streams.stream_world_daily, WORLD_FACT_SCHEMA)}[feed]
+    reports = table(spark, os.path.join(data_root, "odd"), name).filter("file_name LIKE '0%-1%-2020.csv'")
+    reports.repartition(3).write.parquet(f"{scratch}/landing")
+    files = streams.report_stream(spark, f"{scratch}/landing", reports.schema, max_files_per_trigger=1)
+    stream(files, f"{scratch}/fact", f"{scratch}/checkpoint").awaitTermination()
+    got = loads.read_fact(spark, f"{scratch}/fact", schema)
+    want = load(spark, reports, f"{scratch}/loaded", dt.date(2021, 12, 31))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
+
+
+def test_files_arrive_again_in_order(spark, scratch):
+    reports, seen = us_reports(spark, _made_up_files()), []
+
+    def catch_up(files):
+        query = streams.stream_state_daily(files, f"{scratch}/fact", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        last = spark.read.parquet(f"{scratch}/landing").agg(F.max("file_time")).first()[0]
+        seen.append((last, loads.read_fact(spark, f"{scratch}/fact", STATE_FACT_SCHEMA).count()))
+        return query
+
+    streams.replay_arrivals(reports, f"{scratch}/landing", catch_up, stops=3)
+    times = [r[-1] for r in _made_up_files()]
+    assert [rows for _, rows in seen] == [sum(t <= last for t in times) for last, _ in seen]
+    assert len(seen) == 3 and seen[-1] == (max(times), len(times)) and seen[0][1] < len(times)
+
+
 def test_stream_reads_report_csv_files_by_name(spark, scratch):
     """CSV report files named by date, arriving in a landing folder."""
     landing, target, checkpoint = f"{scratch}/csv", f"{scratch}/fact", f"{scratch}/ck"

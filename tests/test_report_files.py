@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cumulus import jobs
 from cumulus.plans import loads, trends
-from cumulus.schemas import STATE_FACT_SCHEMA, WIDE_ID_COLUMNS
-from cumulus.sources.file_texts import folder_files, wide_table
+from cumulus.plans.landing import load_log, load_schedule, run_landing_loads
+from cumulus.schemas import STATE_FACT_SCHEMA, WIDE_ID_COLUMNS, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
+from cumulus.sources.file_texts import folder_files, report_rows, wide_table
 from cumulus.sources.tables import table
 from cumulus.sources.wide import BadHeaderError
 from cumulus.streaming import reports as streams
@@ -82,6 +83,70 @@ def test_world_files(spark, folder):
     assert sorted(map(tuple, jobs.stream_world_report_files(spark, folder).collect())) == want
 
 
+def test_landing_folder_loads(spark, folder):
+    files = sorted(table(spark, folder, "report_files").collect(), key=lambda f: (f.file_time, f.file_id))
+    want = []
+    for feed in ("us", "world"):
+        mark, fact, run = None, {}, dt.datetime(2020, 7, 2, 12)
+        while run.date() <= dt.date(2021, 1, 15):
+            if run.weekday() < 5:
+                last = {(f.desk, f.file_name): f for f in files if f.feed == feed and f.file_time <= run
+                        and day(f.file_name) <= run.date() and (mark is None or day(f.file_name) > mark)}
+                rows = defaultdict(set if feed == "world" else list)
+                for f in last.values():
+                    for r in read_csv(f.content):
+                        if feed == "world" and r["Country_Region"] is not None:
+                            rows[day(f.file_name)].add(r["Country_Region"])
+                        elif feed == "us" and r["Country_Region"] == "US":
+                            rows[day(f.file_name)].append(r)
+                after = max(rows, default=mark)
+                between = 0 if mark is None else sum(mark + dt.timedelta(n) not in rows for n in range(1, (after - mark).days))
+                want.append((feed, run.date(), mark, after, len(rows), sum(map(len, rows.values())), between))
+                mark, fact = after, fact | rows
+            run += dt.timedelta(1)
+    got = sorted(map(tuple, jobs.landing_folder_loads(spark, folder).collect()))
+    assert got == want and any(r[-1] for r in want)
+
+
+def test_schedule_goes_on_from_dates_without_rows():
+    # The file of day 2 is there, but holds nothing to load, until it is sent again for run 3.
+    start = dt.datetime(2021, 1, 1, 12)
+    runs = [start + dt.timedelta(n) for n in range(4)]
+    arrivals = {dt.date(2021, 1, d): dt.datetime(2021, 1, d, 9) for d in (1, 2)} | {dt.date(2021, 1, 3): runs[3]}
+    assert load_schedule(arrivals, runs) == dict(zip(arrivals, (runs[0], runs[1], runs[3])))
+    assert load_schedule(arrivals, runs, {(dt.date(2021, 1, 2), runs[1])}) == dict(zip(arrivals, (runs[0], runs[2], runs[3])))
+    assert load_log({dt.date(2021, 1, 1): runs[0], dt.date(2021, 1, 3): runs[3]}, {dt.date(2021, 1, 1): 5, dt.date(2021, 1, 3): 2},
+                    runs)[2:] == [(dt.date(2021, 1, 3), dt.date(2021, 1, 1), dt.date(2021, 1, 1), 0, 0, 0),
+                                  (dt.date(2021, 1, 4), dt.date(2021, 1, 1), dt.date(2021, 1, 3), 1, 2, 1)]
+
+
+def test_landing_loads_try_dates_without_rows_again(spark, scratch):
+    # Made-up files: the first sending of 2 January names no country.
+    header = "Country_Region,Confirmed,Deaths,Recovered\n"
+    rows = [(1, "01-01-2021.csv", header + "Ardena,1,0,0\n", dt.datetime(2021, 1, 1, 9)),
+            (2, "01-02-2021.csv", header + ",7,0,0\n", dt.datetime(2021, 1, 2, 9)),
+            (3, "01-02-2021.csv", header + "Ardena,2,0,0\n", dt.datetime(2021, 1, 3, 9))]
+    files = spark.createDataFrame(rows, "file_id long, file_name string, content string, file_time timestamp_ntz").withColumns(
+        {"feed": F.lit("world"), "desk": F.lit(0)})
+    runs = [dt.datetime(2021, 1, d, 12) for d in (1, 2, 3)]
+    log = run_landing_loads(spark, files, f"{scratch}/fact", runs,
+                            lambda due: loads.country_totals(report_rows(due, WORLD_REPORT_SCHEMA)), WORLD_FACT_SCHEMA)
+    assert [(r.days_loaded, r.rows_loaded, r.missing_days) for r in log.orderBy("run_date").collect()] == [
+        (1, 1, 0), (0, 0, 0), (1, 1, 0)]
+    assert {r.add_date.day: r.confirmed for r in loads.read_fact(spark, f"{scratch}/fact", WORLD_FACT_SCHEMA).collect()} == {1: 1, 2: 2}
+    none = run_landing_loads(spark, files.limit(0), f"{scratch}/none", runs, loads.country_totals, WORLD_FACT_SCHEMA)
+    assert [r.days_loaded for r in none.collect()] == [0, 0, 0]
+
+
+def test_series_file_inventory(spark, folder):
+    want = []
+    for f in table(spark, folder, "series_files").collect():
+        header, *records = csv.reader(io.StringIO(f.content))
+        days = sorted(dt.datetime.strptime(h, "%m/%d/%y").date() for h in header if "/" in h)
+        want.append((f.measure, f.file_id, len(records), len(days), days[0], days[-1], 0))
+    assert sorted(map(tuple, jobs.series_file_inventory(spark, folder).collect())) == sorted(want)
+
+
 def test_revisions(spark, folder):
     sendings = defaultdict(list)
     for f in table(spark, folder, "report_files").collect():

@@ -13,9 +13,9 @@ from cumulus.operators import quality
 from cumulus.operators.spline import fit_penalised_spline, spline_trend
 from cumulus.plans import trends
 from cumulus.schemas import US_REPORT_SCHEMA
-from cumulus.sources.reports import available_reports, read_report_files
+from cumulus.sources.file_texts import available_reports, folder_files, report_rows, wide_table
 from cumulus.sources.tables import table
-from cumulus.sources.wide import BadHeaderError, check_headers, read_wide_csv
+from cumulus.sources.wide import BadHeaderError, check_headers
 from fixtures import wide_tables
 
 
@@ -26,7 +26,7 @@ def test_wide_csv_with_slash_dates_and_quoted_commas(spark, scratch):
         fh.write('UID,FIPS,Admin2,Province_State,Combined_Key,1/22/20,1/23/20,1/24/20\n')
         fh.write('1,1001,Ash,Alpha,"Ash, Alpha, US",1,2,5.0\n')
         fh.write('2,NA,,Isle,"Isle, US",0,NA,3\n')
-    df = read_wide_csv(spark, path)
+    df = wide_table(folder_files(spark, scratch))
     assert [c for c in df.columns if c.startswith("d_")] == ["d_2020_01_22", "d_2020_01_23", "d_2020_01_24"]
     rows = {r.UID: r for r in df.collect()}
     assert rows[1].d_2020_01_24 == 5 and rows[1].Combined_Key == "Ash, Alpha, US"
@@ -48,12 +48,15 @@ def test_report_files_with_reordered_headers(spark, scratch):
         fh.write("Province_State,Country_Region,Confirmed,Deaths\nAlpha,US,10,1\n")
     with open(os.path.join(folder, "01-03-2021.csv"), "w") as fh:
         fh.write("Country_Region,Deaths,Province_State,Confirmed,FIPS\nUS,2,Alpha,12,1\n")
-    rows = read_report_files(spark, folder, US_REPORT_SCHEMA).orderBy("file_name").collect()
+    files = folder_files(spark, folder)
+    rows = report_rows(files, US_REPORT_SCHEMA).orderBy("file_name").collect()
     assert [(r.file_name, r.Confirmed, r.Deaths, r.FIPS) for r in rows] == [
         ("01-02-2021.csv", 10, 1, None), ("01-03-2021.csv", 12, 2, 1)]
-    wanted = spark.createDataFrame([(dt.date(2021, 1, d),) for d in (1, 2, 3)], "file_date date")
-    found = {r.file_date for r in available_reports(spark, folder, wanted).collect()}
-    assert found == {dt.date(2021, 1, 2), dt.date(2021, 1, 3)}
+    later = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(1)
+    wanted = spark.createDataFrame([(f"01-0{d}-2021.csv", later) for d in (1, 2)] + [("01-03-2021.csv", dt.datetime(2021, 1, 1))],
+                                   "file_name string, run_time timestamp_ntz")
+    files = files.withColumns({"feed": F.lit("us"), "desk": F.lit(0), "file_id": F.crc32("file_name")})
+    assert [r.file_name for r in available_reports(files, wanted).collect()] == ["01-02-2021.csv"]
 
 
 def test_wide_validation_counts_match_pandas(spark, data_root):
