@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from .operators import quality
 from .operators.reshape import long_measures
-from .operators.spline import spline_trend as fit_spline_trend
 from .plans import charts, landing, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder
@@ -127,8 +126,7 @@ def csv_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = table(spark, data_dir, "series_files")
     root = f"{run_folder(spark, 'csv-charts')}/series"
     cases, deaths = (wide_table(files.filter(F.col("measure") == m)) for m in ("confirmed", "deaths"))
-    charts.write_chart_data(trends.jurisdiction_trends(cases, deaths, CUTOFF), root)
-    return charts.read_chart_data(spark, root)
+    return charts.publish_chart_data(spark, cases, deaths, root, CUTOFF)
 
 
 def single_jurisdiction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,9 +176,7 @@ def preview_long_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spline_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised-spline trend and 95% band of every jurisdiction's daily series."""
-    daily = trends.jurisdiction_daily(*_wide(spark, data_dir)).filter(F.col("rpt_date") > F.lit(CUTOFF))
-    return fit_spline_trend(daily, trends.JURISDICTION, "rpt_date", "daily_new").select(
-        *trends.JURISDICTION, "rpt_date", "daily_new", "trend", "lower", "upper")
+    return trends.jurisdiction_splines(*_wide(spark, data_dir), CUTOFF)
 
 
 def chart_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +193,7 @@ def nightly_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chart series by measure, level and state, and read them back."""
     root = f"{run_folder(spark, 'chart-data')}/series"
-    charts.write_chart_data(jurisdiction_trends(spark, data_dir), root)
-    return charts.read_chart_data(spark, root)
+    return charts.publish_chart_data(spark, *_wide(spark, data_dir), root, CUTOFF)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Penalised regression spline trend with a 95% band, one fit per series.
-
-Each series (one jurisdiction and measure, one row per date) is fitted on
-the executors with ``applyInPandas``: a cubic B-spline basis with evenly
-spaced knots and a second-order difference penalty (Eilers and Marx, 1996),
-the penalty chosen by generalised cross-validation over a fixed grid.  The
-band is the pointwise Bayesian 95% interval (Wahba 1983; Wood 2017).  A group
-holds one series, so its size is bounded by the number of dates.
+"""Penalised regression spline trend with a 95% band, for many series at once.
+
+A series is fitted by a cubic B-spline basis with evenly spaced knots and a
+second-order difference penalty (Eilers and Marx, 1996), the penalty chosen by
+generalised cross-validation over a fixed grid.  The band is the pointwise Bayesian 95%
+interval (Wahba 1983; Wood 2017).
+
+Series over the same dates share one basis, which is worked out once on the driver in
+orthonormal form.  A fit then depends on a series only through its products with about
+ten basis functions and its sum of squares: plain sums, aggregated by Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Z95 = 1.959963984540054
 LAMBDAS = np.logspace(-3, 6, 28)
@@ -35,62 +37,61 @@ def _bspline_basis(x: np.ndarray, n_basis: int, degree: int = 3) -> np.ndarray:
     return b
 
 
-def fit_penalised_spline(x: np.ndarray, y: np.ndarray, n_basis: int = 10
-                         ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fitted values and lower/upper 95% band of a P-spline fit.
+def orthonormal_basis(x: np.ndarray, n_basis: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    """Basis functions at ``x`` (n x k, orthonormal columns) and how each penalty shrinks them (penalties x k).
 
-    Every penalty on the grid is evaluated from one eigen-decomposition
-    (Demmler-Reinsch form): with ``B'B = L L'`` and ``L^-1 P L^-T = U S U'``
-    the smoother for penalty ``lam`` shrinks coordinate i by
-    ``1 / (1 + lam * s_i)``.
+    This is the Demmler-Reinsch form: with ``B'B = L L'`` and ``L^-1 P L^-T = U S U'`` the
+    smoother for penalty ``lam`` shrinks coordinate i by ``1 / (1 + lam * s_i)``.
     """
-    x = (x - x.min()) / max(float(np.ptp(x)), 1.0)
-    basis = _bspline_basis(x, n_basis)
+    basis = _bspline_basis((x - x.min()) / max(float(np.ptp(x)), 1.0), n_basis)
     diff = np.diff(np.eye(n_basis), n=2, axis=0)
-    penalty = diff.T @ diff
-    btb = basis.T @ basis + 1e-10 * np.eye(n_basis)
-    chol = np.linalg.cholesky(btb)
-    chol_inv = np.linalg.inv(chol)
-    s, u = np.linalg.eigh(chol_inv @ penalty @ chol_inv.T)
-    s = np.clip(s, 0.0, None)
-    z = basis @ chol_inv.T @ u                      # n x k, orthonormal columns
-    zy = z.T @ y
-    n = len(y)
-    shrink = 1.0 / (1.0 + LAMBDAS[:, None] * s[None, :])   # lambdas x k
-    fits = (shrink * zy[None, :]) @ z.T                    # lambdas x n
-    edf = shrink.sum(axis=1)
-    rss = ((y[None, :] - fits) ** 2).sum(axis=1)
-    gcv = n * rss / np.maximum(n - edf, 1e-9) ** 2
-    best = int(np.argmin(gcv))
-    fitted = fits[best]
-    sigma2 = rss[best] / max(n - edf[best], 1.0)
-    se = np.sqrt(np.maximum((z ** 2 * shrink[best][None, :]).sum(axis=1) * sigma2, 0.0))
-    return fitted, fitted - Z95 * se, fitted + Z95 * se
+    inverse = np.linalg.inv(np.linalg.cholesky(basis.T @ basis + 1e-10 * np.eye(n_basis)))
+    s, u = np.linalg.eigh(inverse @ diff.T @ diff @ inverse.T)
+    return basis @ inverse.T @ u, 1.0 / (1.0 + LAMBDAS[:, None] * np.clip(s, 0.0, None)[None, :])
 
 
 def spline_trend(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
-                 n_basis: int = 10) -> DataFrame:
-    """Add trend, lower and upper per series; NULL below ``n_basis`` distinct points."""
-    keys = list(keys)
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("trend", T.DoubleType()), T.StructField("lower", T.DoubleType()),
-        T.StructField("upper", T.DoubleType())])
-    columns = df.columns
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_by).reset_index(drop=True)
-        x = pd.to_datetime(pdf[order_by]).to_numpy().astype("datetime64[D]").astype(float)
-        y = pdf[value].to_numpy(dtype=float)
-        ok = ~np.isnan(y)
-        out = pdf[columns].copy()
-        out["trend"] = np.nan
-        out["lower"] = np.nan
-        out["upper"] = np.nan
-        if np.unique(x[ok]).size >= n_basis:
-            fitted, lower, upper = fit_penalised_spline(x[ok], y[ok], n_basis)
-            out.loc[ok, "trend"] = fitted
-            out.loc[ok, "lower"] = lower
-            out.loc[ok, "upper"] = upper
-        return out
-
-    return df.groupBy(*keys).applyInPandas(fit, schema)
+                 calendars: Mapping[str, Sequence[dt.date]], by: str = "measure", n_basis: int = 10) -> DataFrame:
+    """Add trend, lower and upper to series with one row per date.
+
+    ``calendars`` holds the dates of a series by its value in the key column ``by``.  A series
+    without a value on each of them, or over fewer than ``n_basis`` dates, gets NULLs.
+    """
+    functions, penalties = [], []
+    for name, dates in calendars.items():
+        if len(dates) < n_basis:
+            continue
+        basis, shrink = orthonormal_basis(np.array([day.toordinal() for day in dates], float), n_basis)
+        functions += [(name, day, row) for day, row in zip(dates, basis.tolist(), strict=True)]
+        penalties.append((name, len(dates), [(i, row, float(len(dates) - sum(row))) for i, row in enumerate(shrink.tolist())]))
+    spark = df.sparkSession
+    # A row for each date and one for each calendar.
+    basis_at = F.broadcast(spark.createDataFrame(functions, f"{by} string, {order_by} date, _basis array<double>"))
+    penalty = F.broadcast(spark.createDataFrame(
+        penalties, f"{by} string, _dates int, _penalties array<struct<number: int, shrink: array<double>, freedom: double>>"))
+
+    y = F.col(value).cast("double")
+    others = [c for c in df.columns if c not in keys]
+    sums = df.join(basis_at, [by, order_by], "left").groupBy(*keys).agg(
+        F.array(*(F.sum(F.get("_basis", F.lit(i)) * y) for i in range(n_basis))).alias("_products"),
+        F.sum(y * y).alias("_squares"), F.count(F.when(F.col("_basis").isNotNull(), y)).alias("_values"),
+        F.collect_list(F.struct(*others)).alias("_rows"))
+    # Cross-validation score of each penalty from what the fit leaves of the sum of squares.
+    best = F.expr("""
+        array_min(transform(_penalties, p -> named_struct(
+            'score', greatest(_squares - aggregate(zip_with(p.shrink, _products, (h, c) -> h * (2 - h) * c * c), 0D, (a, b) -> a + b), 0D)
+                     / (p.freedom * p.freedom),
+            'number', p.number, 'freedom', p.freedom, 'shrink', p.shrink)))""")
+    fits = (sums.join(penalty.withColumnRenamed(by, "_by"), (F.col(by) == F.col("_by")) & (F.col("_values") == F.col("_dates")), "left")
+            .withColumn("_best", best)
+            .select(*keys, F.inline("_rows"), F.expr("zip_with(_best.shrink, _products, (h, c) -> h * c)").alias("_weights"),
+                    F.col("_best.shrink").alias("_shrink"), (F.col("_best.score") * F.col("_best.freedom")).alias("_variance")))
+
+    def over_basis(term) -> Column:
+        return sum((term(F.get("_basis", F.lit(i)), i) for i in range(1, n_basis)), term(F.get("_basis", F.lit(0)), 0))
+
+    error = F.sqrt(over_basis(lambda b, i: b * b * F.get("_shrink", F.lit(i))) * F.col("_variance"))
+    return (fits.join(basis_at, [by, order_by], "left")
+            .withColumn("trend", over_basis(lambda b, i: b * F.get("_weights", F.lit(i)))).withColumn("_band", Z95 * error)
+            .select(*df.columns, "trend", (F.col("trend") - F.col("_band")).alias("lower"),
+                    (F.col("trend") + F.col("_band")).alias("upper")))

@@ -19,6 +19,7 @@ from ..operators.reshape import change_totals, long_measures, long_series, weekl
 from ..operators.rollup import rollup_jurisdictions
 from ..operators.series import delta_from_zero
 from ..operators.smoothing import savgol_trend
+from ..operators.spline import spline_trend
 from ..sources.wide import date_columns
 
 DEFAULT_CUTOFF = dt.date(2020, 1, 27)
@@ -138,14 +139,25 @@ def state_trend_with_band(cases: DataFrame, deaths: DataFrame, window: int = 21,
     ``trend`` is the Savitzky-Golay value, ``spline``/``lower``/``upper`` the
     penalised-spline fit and its 95% band, so the two can be compared.
     """
-    from ..operators.spline import spline_trend
-
     smoothed = state_trend_all_dates(cases, deaths, window, order).withColumnRenamed("trend", "sg_trend")
-    banded = spline_trend(smoothed, ("measure", "state"), "rpt_date", "daily_new", n_basis)
+    banded = spline_trend(smoothed, ("measure", "state"), "rpt_date", "daily_new", _calendars(cases, deaths),
+                          n_basis=n_basis)
     return banded.select("measure", "state", "rpt_date", "daily_new", F.col("sg_trend").alias("trend"),
                          F.col("trend").alias("spline"), "lower", "upper")
 
 
+def _calendars(cases: DataFrame, deaths: DataFrame, after: dt.date = dt.date.min) -> dict[str, list[dt.date]]:
+    return {measure: [day for _, day in date_columns(wide) if day > after]
+            for measure, wide in (("confirmed", cases), ("deaths", deaths))}
+
+
+def jurisdiction_splines(cases: DataFrame, deaths: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+    """Penalised-spline trend and 95% band of every jurisdiction's daily series after ``cutoff``."""
+    daily = jurisdiction_daily(cases, deaths).filter(F.col("rpt_date") > F.lit(cutoff))
+    return spline_trend(daily, JURISDICTION, "rpt_date", "daily_new", _calendars(cases, deaths, cutoff)).select(
+        *JURISDICTION, "rpt_date", "daily_new", "trend", "lower", "upper")
+
+
 def headline_totals(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     """Sum of all daily changes per measure and jurisdiction, every date.
 

@@ -32,6 +32,9 @@ def test_county_changes_start_at_zero_and_keep_revisions(spark):
     assert got[("Alpha", "Birch")] == [0, 1, 0, 4]
     assert got[("Beta", "Ash")] == [0, 0, 2, 3]
     assert got[("Isle", None)] == [0, 0, 0, 0]
+    named = trends.county_daily_new(cases, deaths, null_keys="series").filter("measure = 'confirmed'").collect()
+    assert [r.daily_new for r in sorted(named, key=lambda r: r.rpt_date) if r.state == "Isle"] == [0, 3, 0, 5]
+    assert len([r for r in named if r.state != "Isle" and r in rows]) == 12
 
 
 def test_rollup_after_cutoff_and_totals(spark):

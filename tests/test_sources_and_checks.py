@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cumulus.operators import quality
-from cumulus.operators.spline import fit_penalised_spline, spline_trend
+from cumulus.operators.spline import Z95, orthonormal_basis, spline_trend
 from cumulus.plans import trends
 from cumulus.schemas import US_REPORT_SCHEMA
 from cumulus.sources.file_texts import available_reports, folder_files, report_rows, wide_table
@@ -78,26 +78,51 @@ def test_trend_job_stops_on_repeated_series(spark):
         quality.require_valid_wide(cases.unionByName(cases), "confirmed_wide")
 
 
-def test_spline_reproduces_lines_and_constants():
+def _fit(x, y):
+    """Trend and half the band's width of one series, every penalty tried in turn."""
+    basis, shrinks = orthonormal_basis(x)
+    best = None
+    for shrink in shrinks:
+        fitted = basis @ (shrink * (basis.T @ y))
+        freedom = len(y) - shrink.sum()
+        variance = ((y - fitted) ** 2).sum() / freedom
+        if best is None or variance / freedom < best[0]:
+            best = (variance / freedom, fitted, Z95 * np.sqrt((basis ** 2 * shrink).sum(axis=1) * variance))
+    return best[1:]
+
+
+def test_spline_reproduces_lines_and_is_no_interpolation():
     x = np.arange(60.0) + 737000
     for y in (np.full(60, 4.0), 3.0 + 0.25 * (x - x[0])):
-        fitted, lower, upper = fit_penalised_spline(x, y)
-        assert np.allclose(fitted, y, atol=1e-6)
-        assert np.all(lower <= fitted + 1e-9) and np.all(upper >= fitted - 1e-9)
+        assert np.allclose(_fit(x, y)[0], y, atol=1e-6)
+    basis, _ = orthonormal_basis(x)
+    assert np.allclose(basis.T @ basis, np.eye(10), atol=1e-6)
 
 
 def test_spline_trend_per_series(spark):
-    start = dt.date(2021, 1, 1)
-    rows = [(k, start + dt.timedelta(days=i), float(i if k == "a" else 7)) for k in "ab" for i in range(40)]
-    rows += [("short", start + dt.timedelta(days=i), 1.0) for i in range(5)]
-    df = spark.createDataFrame(rows, "key string, day date, y double")
-    out = spline_trend(df, ["key"], "day", "y").collect()
-    assert len(out) == 85
-    for r in out:
-        if r.key == "short":
-            assert r.trend is None
-        else:
-            assert r.trend == pytest.approx(r.y, abs=1e-6)
+    start, rng = dt.date(2021, 1, 1), np.random.default_rng(2)
+    calendars = {"x": [start + dt.timedelta(days=2 * i) for i in range(60)], "y": [start + dt.timedelta(days=i) for i in range(25)],
+                 "short": [start + dt.timedelta(days=i) for i in range(5)]}
+    series = {(m, k): np.round(1000 * np.sin(np.arange(len(days)) / (5 + k)) + rng.normal(size=len(days)) * 90)
+              for m, days in calendars.items() for k in range(3)}
+    rows = [(m, k, day, float(y)) for (m, k), ys in series.items() for day, y in zip(calendars[m], ys, strict=True)]
+    rows += [("x", 9, day, None if i == 7 else 1.0) for i, day in enumerate(calendars["x"])]
+    df = spark.createDataFrame(rows, "measure string, key int, day date, y double")
+    out = spline_trend(df, ["measure", "key"], "day", "y", calendars)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    found = {(r.measure, r.key, r.day): r for r in out.collect()}
+    assert len(found) == len(rows)
+    for (m, k), ys in series.items():
+        got = [found[m, k, day] for day in calendars[m]]
+        if m == "short":
+            assert all(r.trend is None and r.lower is None for r in got)
+            continue
+        trend, band = _fit(np.array([day.toordinal() for day in calendars[m]], float), ys)
+        assert np.allclose([r.trend for r in got], trend, rtol=1e-6, atol=1e-6)
+        assert np.allclose([r.upper - r.trend for r in got], band, rtol=1e-6, atol=1e-6)
+        assert np.allclose([r.trend - r.lower for r in got], band, rtol=1e-6, atol=1e-6)
+    assert all(r.trend is None for (_, k, _), r in found.items() if k == 9)
 
 
 def test_trend_plan_has_two_exchanges_and_no_python(spark, data_root):
