@@ -108,15 +108,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     only_text = texts.select("text")
     groups = loose_groups(only_text.mapInArrow(_postings, "key long, doc_id long, bits long"))
     # Only lines that may have a near duplicate keep their text.
+    near = groups.select(F.col("doc_id").alias("content"), F.lit(True).alias("near"))
     places = stored(
-        texts.mapInArrow(_places, "doc_id long, line int, content long, line_text binary")
-        .join(groups.withColumnRenamed("doc_id", "content"), "content", "left")
-        .select("doc_id", "line", "content", "root", "blocks", F.when(F.col("root").isNotNull(), F.col("line_text")).alias("line_text")))
-    # A content that several slices hold has equal text in each.
-    sets = (places.where("line_text is not null").groupBy(F.col("content").alias("doc_id"), "root", "blocks")
-            .agg(F.min("line_text").alias("shingles")))
-    # Texts are an eighth of their sets' size, so they are moved and the sets made where they are compared.
-    roots = confirmed_groups(sets, percent, _line_set).withColumnsRenamed({"member": "content", "root": "component"})
+        texts.mapInArrow(_places, "doc_id long, line int, content long, line_text binary").join(near, "content", "left")
+        .select("doc_id", "line", "content", F.when(F.col("near"), F.col("line_text")).alias("line_text")))
+    # A content that several slices hold has equal text in each.  Texts are an eighth of their
+    # sets' size, so they are moved and the sets made where they are compared.
+    line_texts = (places.where("line_text is not null").groupBy(F.col("content").alias("doc_id"))
+                  .agg(F.min("line_text").alias("shingles")))
+    roots = confirmed_groups(groups, lambda some: some.join(line_texts, "doc_id"), percent, _line_set).withColumnsRenamed(
+        {"member": "content", "root": "component"})
     places = stored(places.select("doc_id", "line", "content").join(roots, "content", "left")
                     .select("doc_id", "line", F.coalesce("component", "content").alias("component")))
     first = (places.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("lines"))
@@ -129,19 +130,21 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents, each without the lines that `repeated_lines` doesn't keep.
 
-    All rows and columns stay; a text may end up empty.  n_chars is counted anew where it exists.
+    All rows and columns stay, and so do empty lines; a text may end up empty, and a null one
+    stays null.  n_chars is counted anew where it exists.
     """
-    dropped = (repeated_lines(docs).where("not kept").groupBy(F.col("doc_id").alias("of_doc"))
-               .agg(F.collect_set("line").alias("dropped_lines")))
-    # Numbers follow the lines with text, so blank ones are passed over when counting.
+    dropped = repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    # Whole rows go through the join in one column, so that any other names may stand in them.
+    joined = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left")
+    # Dropped numbers count the lines with text, whose places among all lines are looked up.
     rest = F.expr("""
-        array_join(filter(filter(split(text, '\\n'), x -> x <> ''),
-                          (x, i) -> not array_contains(dropped_lines, i)), '\\n')""")
-    joined = docs.join(dropped, docs["doc_id"] == dropped["of_doc"], "left").withColumn(
-        "text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(rest))
+        get(transform(array(split(row.text, '\n')), lines ->
+            get(transform(array(filter(sequence(0, size(lines) - 1), i -> lines[i] <> '')), filled ->
+                array_join(filter(lines, (line, i) -> NOT array_contains(transform(dropped, n -> filled[n]), i)), '\n')), 0)), 0)""")
+    row = F.col("row").withField("text", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rest))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return joined.select(*docs.columns)
+        row = row.withField("n_chars", F.length(row["text"]).cast(docs.schema["n_chars"].dataType))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def repeated_lines_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@
    one other of its posting list, never to all, which gives loose groups.
 2. Inside a loose group the full shingle sets are compared by an inverted join:
    for each document the shared shingles with all others are counted at once.
-   Large groups are dealt out as pairs of blocks.
+   A large group is dealt out in parts.  All its documents are first compared with a
+   few leading ones, which links most copies; only what is outside the group's largest
+   component is then compared with everything.
 3. Confirmed links form components; the smallest id stands for each.
 """
 
@@ -27,8 +29,10 @@ from cumulus.llm.storage import stored
 COORDINATES, POSTINGS, KEY_COORDINATES = 64, 48, 5
 #: Agreeing signature bits (of 64) that tie two documents loosely; alike documents have about 58.
 LOOSE_BITS = 44
-#: Documents of a loose group compared in one task.
-BLOCK = 2000
+#: Documents of a loose group compared in one task, and leading ones that all others are compared with first.
+BLOCK, LEADS = 2000, 16
+#: Slots of the table that tells which texts are needed; it takes 16 MB however many documents there are.
+SLOTS = 1 << 27
 
 _RNG = np.random.default_rng(20210803)
 _FACTORS = _RNG.integers(1, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,13 +120,13 @@ def _full_sets(size: int):
 
 
 def _confirmed(percent: int, read: Callable[[bytes], np.ndarray]):
-    """Over full sets sorted by group and block: links that hold, as few as the components need."""
-    def links(ids: np.ndarray, sets: list[np.ndarray]) -> Forest:
+    """Over full sets sorted by group and part: links of leading sets that hold, as few as the components need."""
+    def links(ids: np.ndarray, leads: np.ndarray, sets: list[np.ndarray]) -> Forest:
         forest = Forest()
         size = np.array([len(s) for s in sets])
         if len(ids) == 2:
             shared = len(np.intersect1d(*sets, assume_unique=True))
-            if 100 * shared >= percent * (size.sum() - shared):
+            if leads.any() and 100 * shared >= percent * (size.sum() - shared):
                 forest.join(int(ids[0]), int(ids[1]))
             return forest
         every, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), size)
@@ -132,60 +136,114 @@ def _confirmed(percent: int, read: Callable[[bytes], np.ndarray]):
         rank = np.empty(len(order), np.int64)
         rank[order] = np.repeat(np.arange(len(cut) - 1), np.diff(cut))
         at = np.r_[0, np.cumsum(size)]
-        for i in range(1, len(ids)):
+        # A lead needs no look at the leads before it, which were compared with it already.
+        fresh = np.ones(len(ids), bool)
+        for i in np.flatnonzero(leads):
+            fresh[i] = False
             lists = rank[at[i]:at[i + 1]]
             begin, length = cut[lists], cut[lists + 1] - cut[lists]
             places = np.repeat(begin - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
-            shared = np.bincount(owner[places], minlength=len(ids))[:i]
-            for j in np.flatnonzero(100 * shared >= percent * (size[i] + size[:i] - shared)):
+            shared = np.bincount(owner[places], minlength=len(ids))
+            for j in np.flatnonzero(fresh & (100 * shared >= percent * (size[i] + size - shared))):
                 forest.join(int(ids[i]), int(ids[j]))
         return forest
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets = None, [], []
+        group, ids, leads, sets = None, [], [], []
         found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2]
         for batch in batches:
-            for key, low, high, doc, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (key, low, high) != group:
+            for key, part, doc, lead, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (key, part) != group:
                     if len(ids) > 1:
-                        found.append(links(np.array(ids), sets).links())
-                    group, ids, sets = (key, low, high), [], []
+                        found.append(links(np.array(ids), np.array(leads), sets).links())
+                    group, ids, leads, sets = (key, part), [], [], []
                 ids.append(doc)
+                leads.append(lead)
                 sets.append(read(content))
             # Most groups are small, so their links go out together.
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["member", "root"])
             del found[1:]
         if len(ids) > 1:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in links(np.array(ids), sets).links()], ["member", "root"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in links(np.array(ids), np.array(leads), sets).links()], ["member", "root"])
     return run
 
 
 def loose_groups(postings: DataFrame) -> DataFrame:
-    """(doc_id, root, blocks) of documents that may have a near duplicate: their loose group and its blocks.
+    """(doc_id, root, parts, lead) of documents that may have a near duplicate.
 
-    postings: key, doc_id and signature bits.
+    root names the loose group, parts tells in how many it is dealt out.  Every document of
+    an undivided group leads, of others about `LEADS`.  postings: key, doc_id and signature bits.
     """
     loose = components(postings.select("key", "doc_id", "bits").repartition("key").sortWithinPartitions("key", "doc_id")
                        .mapInArrow(loose_links, "a long, b long"))
-    group = loose.groupBy("root").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks"))
-    return loose.join(group, "root").select(F.col("member").alias("doc_id"), "root", "blocks").unionByName(
-        group.select(F.col("root").alias("doc_id"), "root", "blocks"))
+    group = loose.groupBy("root").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("parts"))
+    members = loose.select(F.col("member").alias("doc_id"), "root").unionByName(
+        group.select(F.col("root").alias("doc_id"), "root")).join(group, "root")
+    # In a large group a document leads if its hash falls into a share that holds about as many as are wanted.
+    chosen = F.pmod(F.xxhash64("doc_id"), F.greatest(F.col("parts") * BLOCK / LEADS, F.lit(1)).cast("long")) == 0
+    return members.select("doc_id", "root", "parts", ((F.col("parts") == 1) | (F.col("doc_id") == F.col("root")) | chosen).alias("lead"))
 
 
 def stored_set(shingle_hashes: bytes) -> np.ndarray:
     return np.frombuffer(shingle_hashes, np.uint64)
 
 
-def confirmed_groups(sets: DataFrame, percent: int, read: Callable[[bytes], np.ndarray] = stored_set) -> DataFrame:
+def confirmed_groups(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int,
+                     read: Callable[[bytes], np.ndarray] = stored_set) -> DataFrame:
     """(member, root) of the components that remain when the full sets of each loose group are compared.
 
-    sets: doc_id, shingles, root and blocks.  read turns shingles into an array of sorted distinct hashes.
+    members: see `loose_groups`.  with_sets adds the column shingles to some of their rows; read
+    turns it into an array of sorted distinct hashes.
     """
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
-    dealt = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "root", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "doc_id", "shingles")
-    return components(dealt.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "doc_id")
-                      .mapInArrow(_confirmed(percent, read), "member long, root long"))
+    def compared(dealt: DataFrame) -> DataFrame:
+        """Links between the leads of each part and all others there."""
+        rows = with_sets(dealt).withColumn("part", F.explode("dealt"))
+        return (rows.select("root", "part", "doc_id", "lead", "shingles").repartition("root", "part")
+                .sortWithinPartitions("root", "part", "doc_id").mapInArrow(_confirmed(percent, read), "member long, root long"))
+
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    linked = components(compared(members.select("doc_id", "root", "lead", F.when(F.col("lead"), every).otherwise(F.array(own)).alias("dealt"))))
+    large = members.where("parts > 1").join(
+        linked.select(F.col("member").alias("doc_id"), F.col("root").alias("component")), "doc_id", "left").select(
+        "doc_id", "root", "parts", F.coalesce("component", "doc_id").alias("component"))
+    sizes = large.groupBy("root", "component").count()
+    # Documents outside the largest component lead, in as many turns as keep a task's share bounded.
+    largest = sizes.groupBy("root").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / BLOCK).cast("int").alias("turns")).where("turns > 0")
+    if largest.isEmpty():
+        return linked
+    turn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("turns")).cast("int")
+    # Each document goes to its own part in every turn; one that leads goes to every part of its turn too.
+    in_turns = F.transform(F.sequence(F.lit(0), F.col("turns") - 1), lambda t: t * F.col("parts") + own)
+    in_parts = F.transform(every, lambda p: turn * F.col("parts") + p)
+    rest = large.join(largest, "root").withColumn("lead", F.col("component") != F.col("largest"))
+    more = compared(rest.select("doc_id", "root", "lead", F.when(
+        F.col("lead"), F.array_union(in_turns, in_parts)).otherwise(in_turns).alias("dealt")))
+    return components(linked.unionByName(more))
+
+
+def needed_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of the members and few others, found without moving any text.
+
+    A table of bits marks the hashes of the members' ids.  Its size is fixed; the fuller it is,
+    the more other texts pass, which a join has to drop.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    marked = (members.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    table = np.zeros(SLOTS // 8, np.uint8)
+    for part, bits in marked:
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return texts.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, text string")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -207,9 +265,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.min_by(F.struct("doc_id", "bits", "keys"), "doc_id").alias("first"))
     postings = classes.select(F.explode("first.keys").alias("key"), "first.doc_id", "first.bits")
     members = loose_groups(postings)
-    sets = texts.join(members, "doc_id").select("doc_id", "text", "root", "blocks").mapInArrow(
-        _full_sets(shingle_words), "doc_id long, shingles binary, root long, blocks int")
-    roots = confirmed_groups(sets, percent).withColumnsRenamed({"member": "class_id", "root": "class_root"})
+
+    def with_sets(some: DataFrame) -> DataFrame:
+        rows = needed_texts(texts, some).join(some, "doc_id")
+        return rows.select("doc_id", "text", "root", "lead", "dealt").mapInArrow(
+            _full_sets(shingle_words), "doc_id long, shingles binary, root long, lead boolean, dealt array<int>")
+
+    roots = confirmed_groups(members, with_sets, percent).withColumnsRenamed({"member": "class_id", "root": "class_root"})
     class_of = (classes.select("content", F.col("first.doc_id").alias("class_id")).join(roots, "class_id", "left")
                 .select("content", F.coalesce("class_root", "class_id").alias("class_root")))
     joined = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))

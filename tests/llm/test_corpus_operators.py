@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cumulus.llm import near_duplicates
 from cumulus.llm.chat import ChatTemplate, format_conversations
-from cumulus.llm.components import components
+from cumulus.llm.components import Forest, components
 from cumulus.llm.contamination import find_benchmark_items
 from cumulus.llm.fingerprints import add_fingerprints, fingerprint, likeness, phrase_ends
 from cumulus.llm.lines import repeated_lines, without_repeated_lines
@@ -92,6 +93,51 @@ def test_near_duplicates(docs):
     assert all(found[i] == (False, i) for i in ids[8:11])
 
 
+def _groups_by_brute_force(texts, size: int, percent: int) -> dict[int, int]:
+    """Smallest id that links lead to, by comparing all pairs that share a shingle."""
+    sets = {}
+    for i, text in texts:
+        words = [w.lower() for w in WORD.findall((text or "").encode())]
+        sets[i] = {tuple(words[p:p + size]) for p in range(max(len(words) - size + 1, bool(words)))}
+    holders: dict[tuple, list[int]] = {}
+    forest = Forest()
+    for i, own in sorted(sets.items()):
+        shared: dict[int, int] = {}
+        for shingle in own:
+            for j in holders.setdefault(shingle, []):
+                shared[j] = shared.get(j, 0) + 1
+            holders[shingle].append(i)
+        for j, n in shared.items():
+            if 100 * n >= percent * (len(own) + len(sets[j]) - n):
+                forest.join(i, j)
+    return {i: forest.root(i) for i in sets}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_duplicates_of_whole_tables(spark, data_root, monkeypatch, tables, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    folder = os.path.join(data_root, tables)
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    found = near_duplicates.near_duplicates_report(spark, folder).collect()
+    assert {r.doc_id: r.component_id for r in found} == _groups_by_brute_force(texts, 2, 80)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_large_groups_are_linked_through_all_members(spark, monkeypatch):
+    """Chains of edits, in which far ends are not alike, in parts of three documents."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "LEADS", 1)
+    rng = random.Random(6)
+    words, texts = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(90)], []
+    for i in range(60):
+        words[rng.randrange(90)] = f"edit{i}"
+        texts.append((i * 5, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 2, 93).collect()}
+    assert found == _groups_by_brute_force(texts, 2, 93)
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(70, 60), (5, 5)], "a long, b long")
     roots = {r.member: r.root for r in components(links).collect()}
@@ -112,6 +158,16 @@ def test_repeated_lines(spark):
     assert left == dict(rows) | {2: rows[1][1].split("\n")[1], 5: "", 6: ""}
 
 
+def test_empty_lines_and_other_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "again and again\n"), (2, "first paragraph\n\nagain and again\n\nsecond paragraph\n"), (3, None)],
+                                 "doc_id long, text string")
+    extra = docs.withColumns({"dropped": F.lit("d"), "row": F.lit(1), "of_doc": F.lit(2), "n_chars": F.length("text")})
+    found = without_repeated_lines(extra)
+    assert found.schema == extra.schema
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, "again and again\n", "d", 1, 2, 16), (2, "first paragraph\n\n\nsecond paragraph\n", "d", 1, 2, 35), (3, None, "d", 1, 2, None)]
+
+
 def test_repeated_short_lines(spark):
     texts = ["All rights reserved.\n}\nown", "}\nALL RIGHTS RESERVED.\nx", None, "all rights reserved!\n12345678\n1234567",
              "----------\n1234567\n12345678", "------------"]
