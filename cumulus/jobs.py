@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .operators import quality
 from .operators.reshape import long_measures
-from .plans import charts, landing, loads, maps, rates, reconcile, trends, world
+from .plans import charts, growth, landing, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder
 from .sources import file_texts
@@ -121,6 +121,16 @@ def county_weekly_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.county_weekly_incidence(*_wide(spark, data_dir))
 
 
+def revision_free_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's running totals restated so that they never fall, with daily changes."""
+    return growth.revision_free_series(*_wide(spark, data_dir))
+
+
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each case infects, per jurisdiction and day."""
+    return growth.reproduction_number(table(spark, data_dir, "confirmed_wide"))
+
+
 def csv_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of every jurisdiction, from raw wide CSV files to stored series."""
     files = table(spark, data_dir, "series_files")
@@ -492,6 +502,18 @@ def world_us_counties_vs_series(spark: SparkSession, data_dir: str) -> DataFrame
                                                  table(spark, data_dir, "confirmed_wide"))
 
 
+def renamed_country_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One continuous series per country of the world feed, whatever names it was reported under."""
+    folder = f"{run_folder(spark, 'country-names')}/names"
+    world.country_names(table(spark, data_dir, "world_daily_reports")).write.parquet(folder)
+    return world.renamed_country_series(_current_world_fact(spark, data_dir), spark.read.parquet(folder))
+
+
+def world_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a country's daily totals have had, and when it was valid."""
+    return world.fact_history(table(spark, data_dir, "report_files").filter(F.col("feed") == "world"))
+
+
 # Streaming ------------------------------------------------------------------
 
 def stream_state_daily(spark: SparkSession, data_dir: str) -> DataFrame:
