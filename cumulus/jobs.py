@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .operators import quality
 from .operators.reshape import long_measures
-from .plans import charts, growth, landing, loads, maps, rates, reconcile, trends, world
+from .plans import charts, corrections, growth, landing, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder
 from .sources import file_texts
@@ -139,6 +139,12 @@ def csv_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.publish_chart_data(spark, cases, deaths, root, CUTOFF)
 
 
+def revised_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend charts that change when corrected CSV series are merged into the stored tables."""
+    return corrections.republish_corrected_charts(
+        spark, *_wide(spark, data_dir), table(spark, data_dir, "series_files"), run_folder(spark, "revised-charts"), CUTOFF)
+
+
 def single_jurisdiction_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of one chosen state, both measures."""
     return trends.single_jurisdiction_trend(*_wide(spark, data_dir), FOCUS_STATE, None, CUTOFF)

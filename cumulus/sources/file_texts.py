@@ -55,7 +55,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def records(files: DataFrame, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
-    """One row per record of the files in ``content``, its texts in the array ``cells``.
+    """One row per record of the files in ``content``: its number in the file and its texts in the array ``cells``.
 
     ``cells`` follows the order of ``columns``, with NULL for a column that the file lacks.
     The other columns of ``files`` are kept.  With ``keep_empty`` a file without records
@@ -65,9 +65,9 @@ def records(files: DataFrame, columns: Sequence[str], keep_empty: bool = False)
     header = F.transform("_header", lambda name: F.coalesce(former[name], name))
     order = _once(header, lambda names: F.transform(
         F.lit(list(columns)), lambda name: F.array_position(names, name).cast("int") - 1))
-    explode = F.explode_outer if keep_empty else F.explode
-    rows = _with_header(files).withColumn("_order", order).withColumn(
-        "_record", explode(F.slice("_lines", F.lit(2), F.size("_lines"))))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = _with_header(files).withColumn("_order", order).select(
+        "*", explode(F.slice("_lines", F.lit(2), F.size("_lines"))).alias("record", "_record"))
     cells = _once(_cells(F.col("_record")), lambda found: F.transform("_order", lambda place: F.get(found, place)))
     return rows.withColumn("cells", F.transform(cells, _plain)).drop("_lines", "_header", "_order", "_record")
 
@@ -117,9 +117,10 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("content").cast("string").alias("content")))
 
 
-def wide_table(files: DataFrame) -> DataFrame:
+def wide_table(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The wide cumulative table that all ``files`` together make up.
 
+    Columns of ``files`` named in ``keep``, or ``record`` for a row's number in its file, come first.
     Headers are the id columns and dates written M/d/yy; any other header raises
     BadHeaderError.  Only the distinct headers, about one a day, reach the driver.
     """
@@ -131,8 +132,9 @@ def wide_table(files: DataFrame) -> DataFrame:
     headers = sorted(dates, key=dates.get)
     ids = len(WIDE_ID_COLUMNS)
     counts = F.transform(F.slice("cells", ids + 1, len(headers)), lambda c: typed(c, T.LongType()))
-    rows = records(files.select("content"), [*WIDE_ID_COLUMNS, *headers]).withColumn("counts", counts)
+    rows = records(files, [*WIDE_ID_COLUMNS, *headers]).withColumn("counts", counts)
     return rows.select(
+        *keep,
         *(typed(F.get("cells", F.lit(k)), WIDE_ID_TYPES[c]).alias(c) for k, c in enumerate(WIDE_ID_COLUMNS)),
         F.expr("counts")).selectExpr(
-        *WIDE_ID_COLUMNS, *(f"counts[{k}] AS {header_name(dates[h])}" for k, h in enumerate(headers)))
+        *keep, *WIDE_ID_COLUMNS, *(f"counts[{k}] AS {header_name(dates[h])}" for k, h in enumerate(headers)))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cumulus import jobs
 from cumulus.plans import loads, trends
+from cumulus.plans.charts import read_chart_data
+from cumulus.plans.corrections import republish_corrected_charts
 from cumulus.plans.landing import load_log, load_schedule, run_landing_loads
 from cumulus.schemas import STATE_FACT_SCHEMA, WIDE_ID_COLUMNS, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from cumulus.sources.file_texts import folder_files, report_rows, wide_table
@@ -190,6 +192,36 @@ def test_charts_from_csv(spark, folder):
     assert got.count() == want.count() > 0
 
 
+def test_revised_charts(spark, folder, scratch):
+    before, after = [], []
+    for measure in ("confirmed", "deaths"):
+        wide = table(spark, folder, f"{measure}_wide")
+        before.append(wide)
+        rows = {r.UID: r.asDict() for r in wide.collect()}
+        stored = set(rows)
+        for f in sorted(table(spark, folder, "series_files").filter(F.col("measure") == measure).collect(), key=lambda f: f.file_id):
+            for r in read_csv(f.content):
+                uid = whole(r["UID"])
+                counts = {f"d_{dt.datetime.strptime(h, '%m/%d/%y'):%Y_%m_%d}": whole(v) for h, v in r.items() if "/" in h}
+                names = {} if uid in stored else {"UID": uid, "Admin2": r["Admin2"], "Province_State": r["Province_State"]}
+                rows[uid] = dict.fromkeys(wide.columns) | rows.get(uid, {}) | names | counts
+        after.append(spark.createDataFrame([tuple(r[c] for c in wide.columns) for r in rows.values()], wide.schema))
+    charts = [{}, {}]
+    for found, tables in zip(charts, (before, after)):
+        for r in trends.jurisdiction_trends(*tables).collect():
+            found.setdefault(tuple(r[:4]), {})[r.rpt_date] = (r.daily_new, r.total)
+    want = {key: rows for key, rows in charts[1].items() if charts[0].get(key) != rows}
+    changed = republish_corrected_charts(spark, *before, table(spark, folder, "series_files"), scratch)
+    got = {}
+    for r in changed.collect():
+        got.setdefault(tuple(r[:4]), {})[r.rpt_date] = (r.daily_new, r.total)
+    assert got == want and 0 < len(want) < len(charts[1])
+    kept = {}
+    for r in read_chart_data(spark, f"{scratch}/series").collect():
+        kept.setdefault((r.measure, r.level, r.state, r.county), {})[r.rpt_date] = (r.daily_new, r.total)
+    assert kept == charts[1]
+
+
 def test_unknown_header_stops_charts(spark):
     files = spark.createDataFrame([("UID,1/22/20,Remark\n1,2,x\n",)], "content string")
     with pytest.raises(BadHeaderError, match="Remark"):
