@@ -44,6 +44,10 @@ FEATURES = {
     "assigned": "cast(before rlike '[=:]\\\\s*[\"'']?$' as int)",
     "secret_name": f"cast(lower(before) rlike '(^|[^a-z])({SECRET_NAMES})([^a-z]|$)' as int)",
     "harmless_name": f"cast(lower(before) rlike '(^|[^a-z0-9])({HARMLESS_NAMES})([^a-z0-9]|$)' as int)",
+    "secret_name_after": f"cast(lower(after) rlike '(^|[^a-z])({SECRET_NAMES})([^a-z]|$)' as int)",
+    "harmless_name_after": f"cast(lower(after) rlike '(^|[^a-z0-9])({HARMLESS_NAMES})([^a-z0-9]|$)' as int)",
+    "file_after": "cast(lower(after) rlike '^[^ ]* *[*]?[a-z0-9_.-]+[.][a-z][a-z0-9]{1,4}( |$)' as int)",
+    "quoted": "cast(before rlike '[\"''`]$' and after rlike '^[\"''`]' as int)",
 }
 
 
@@ -80,20 +84,28 @@ def _with_features(found: DataFrame) -> DataFrame:
     return found.withColumns({f"f_{name}": F.expr(sql).cast("double") for name, sql in FEATURES.items()})
 
 
-def learn_secrets(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel:
-    """A forest from labelled findings: text (the finding with its surroundings) and secret (0 or 1)."""
+def learn_secrets(labelled: DataFrame, trees: int = 40, depth: int = 8) -> PipelineModel | None:
+    """A forest from labelled findings: text (the finding with its surroundings) and secret (0 or 1).
+
+    None if no finding has a label.
+    """
     known = labelled.where("secret in (0, 1)").select("text", F.col("secret").cast("double")).limit(TRAINING_TEXTS)
     forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=trees, maxDepth=depth, seed=7)
     columns = VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features")
-    return Pipeline(stages=[columns, forest]).fit(_with_features(candidates(known)))
+    found = candidates(known)
+    return None if found.isEmpty() else Pipeline(stages=[columns, forest]).fit(_with_features(found))
 
 
-def scan_for_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
+def scan_for_secrets(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """(doc_id, place, candidate, before, after, score, secret) for every candidate in every document.
 
     score is the forest's share of votes for a secret; secret is whether it is over a half.
+    Without a model nothing can be told to be a false finding, so every score is 1.  An
+    empty table gives no rows, and other columns are ignored.
     """
-    scored = model.transform(_with_features(candidates(docs.select("doc_id", F.col("text").cast("string")))))
-    score = vector_to_array("probability")[1]
+    found = candidates(docs.select("doc_id", F.col("text").cast("string")))
+    scored = model.transform(_with_features(found)) if model else found
+    # A forest that saw only findings without a secret has one class.
+    score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)) if model else F.lit(1.0)
     return scored.select("doc_id", "place", "candidate", "before", "after", score.alias("score"),
                          (score > 0.5).alias("secret"))

@@ -272,6 +272,19 @@ def test_secret_scan(spark):
     assert {r.doc_id: r.secret for r in scan_for_secrets(docs, learn_secrets(labelled)).collect()} == {1: True, 2: False}
 
 
+def test_words_after_a_candidate_count(spark):
+    # Made-up findings that only the words behind tell apart.
+    made = spark.range(200).selectExpr("sha1(cast(id as string)) h")
+    labelled = made.selectExpr("inline(array(struct(concat('x ', h, ' is my password') as text, 1 as secret), "
+                               "struct(concat('x ', h, ' release.zip') as text, 0 as secret)))")
+    key = "0123456789abcdef0123456789abcdef01234567"
+    docs = spark.createDataFrame([(1, f"so {key} is my password"), (2, f"so {key} release.zip")], "doc_id long, text string")
+    assert {r.doc_id: r.secret for r in scan_for_secrets(docs, learn_secrets(labelled)).collect()} == {1: True, 2: False}
+    assert learn_secrets(labelled.limit(0)) is None
+    assert [r.secret for r in scan_for_secrets(docs, None).collect()] == [True, True]
+    assert scan_for_secrets(docs.limit(0), learn_secrets(labelled)).count() == 0
+
+
 def test_every_run_of_a_word_is_a_candidate(spark):
     # Made-up strings; none is a real credential.
     key = "ghp_0123456789abcdefABCDEF"
