@@ -137,10 +137,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     # Whole rows go through the join in one column, so that any other names may stand in them.
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left")
     # Dropped numbers count the lines with text, whose places among all lines are looked up.
+    # Each step's array is bound to a name, so that it is worked out once, not for every line.
     rest = F.expr("""
-        get(transform(array(split(row.text, '\n')), lines ->
+        get(transform(array(split(row.text, '\\n')), lines ->
             get(transform(array(filter(sequence(0, size(lines) - 1), i -> lines[i] <> '')), filled ->
-                array_join(filter(lines, (line, i) -> NOT array_contains(transform(dropped, n -> filled[n]), i)), '\n')), 0)), 0)""")
+                get(transform(array(transform(dropped, n -> filled[n])), gone ->
+                    array_join(filter(lines, (line, i) -> NOT array_contains(gone, i)), '\\n')), 0)), 0)), 0)""")
     row = F.col("row").withField("text", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rest))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length(row["text"]).cast(docs.schema["n_chars"].dataType))
