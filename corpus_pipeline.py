@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cumulus.llm import contamination, lines, near_duplicates, packing, toxicity
 from cumulus.llm.storage import stored
 
+#: Bytes of text whose tokens are packed together in one task.
+BYTES_PER_TASK = 1 << 25
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose chance of being toxic is under one half."""
@@ -42,7 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces of all documents and their places in training sequences."""
     pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packing.pack(pieces, tasks=-(-docs.count() // packing.DOCUMENTS_PER_TASK) or 1)
+    # Pieces carry their tokens, so tasks are sized by text to keep each one's sort in memory.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return packing.pack(pieces, tasks=size // BYTES_PER_TASK + 1)
 
 
 STAGES = [
