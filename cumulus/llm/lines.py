@@ -114,8 +114,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("doc_id", "line", "content", F.when(F.col("near"), F.col("line_text")).alias("line_text")))
     # A content that several slices hold has equal text in each.  Texts are an eighth of their
     # sets' size, so they are moved and the sets made where they are compared.
-    line_texts = (places.where("line_text is not null").groupBy(F.col("content").alias("doc_id"))
-                  .agg(F.min("line_text").alias("shingles")))
+    line_texts = stored(places.where("line_text is not null").groupBy(F.col("content").alias("doc_id"))
+                        .agg(F.min("line_text").alias("shingles")))
     roots = confirmed_groups(groups, lambda some: some.join(line_texts, "doc_id"), percent, _line_set).withColumnsRenamed(
         {"member": "content", "root": "component"})
     places = stored(places.select("doc_id", "line", "content").join(roots, "content", "left")

@@ -182,7 +182,8 @@ def loose_groups(postings: DataFrame) -> DataFrame:
         group.select(F.col("root").alias("doc_id"), "root")).join(group, "root")
     # In a large group a document leads if its hash falls into a share that holds about as many as are wanted.
     chosen = F.pmod(F.xxhash64("doc_id"), F.greatest(F.col("parts") * BLOCK / LEADS, F.lit(1)).cast("long")) == 0
-    return members.select("doc_id", "root", "parts", ((F.col("parts") == 1) | (F.col("doc_id") == F.col("root")) | chosen).alias("lead"))
+    return stored(members.select(
+        "doc_id", "root", "parts", ((F.col("parts") == 1) | (F.col("doc_id") == F.col("root")) | chosen).alias("lead")))
 
 
 def stored_set(shingle_hashes: bytes) -> np.ndarray:
