@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .operators import quality
 from .operators.reshape import long_measures
-from .plans import charts, corrections, growth, landing, loads, maps, rates, reconcile, trends, world
+from .plans import charts, corrections, forecast, growth, landing, loads, maps, rates, reconcile, trends, world
 from .schemas import STATE_FACT_SCHEMA, US_REPORT_SCHEMA, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from .session import run_folder
 from .sources import file_texts
@@ -131,6 +131,16 @@ def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.reproduction_number(table(spark, data_dir, "confirmed_wide"))
 
 
+def county_case_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's new cases of the next two weeks, and what the method would have said about the last two."""
+    return forecast.publish_case_forecast(spark, table(spark, data_dir, "confirmed_wide"), run_folder(spark, "case-forecast"))
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecasts of the last two weeks are off, beside a plain forecast, for the nation and every state."""
+    return forecast.forecast_accuracy(forecast.case_forecast(table(spark, data_dir, "confirmed_wide")))
+
+
 def csv_trend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of every jurisdiction, from raw wide CSV files to stored series."""
     files = table(spark, data_dir, "series_files")
