@@ -57,6 +57,34 @@ class RangeHash:
         return mix((self.sums[end] - self.sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+    """What `RangeHash` says of values[start:end], for ascending starts and ends of a sequence of any length.
+
+    values index the table `codes` if there is one.  Scratch arrays cover one slice at a time.
+    """
+    def ranges(begin: int, stop: int) -> RangeHash:
+        return RangeHash(values[begin:stop] if codes is None else codes[values[begin:stop]])
+
+    if len(values) <= SLICE_BYTES:
+        return ranges(0, len(values)).of(start, end)
+    found, first = np.empty(len(start), np.uint64), 0
+    while first < len(start):
+        begin = int(start[first])
+        last = int(np.searchsorted(end, begin + SLICE_BYTES, side="right"))
+        if last > first:
+            found[first:last] = ranges(begin, int(end[last - 1])).of(start[first:last] - begin, end[first:last] - begin)
+        else:
+            # One range that is longer than a slice adds up over several.
+            last, total, power = first + 1, np.zeros(1, np.uint64), np.ones(1, np.uint64)
+            for at in range(begin, int(end[first]), SLICE_BYTES):
+                stop = min(at + SLICE_BYTES, int(end[first]))
+                total += power * ranges(at, stop).sums[-1]
+                power *= _powers(_BASE, stop - at + 1)[-1]
+            found[first:last] = mix(total + (end[first:last] - begin).astype(np.uint64))
+        first = last
+    return found
+
+
 def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 
@@ -118,7 +146,7 @@ class Words:
         begins[bounds] = inside[1:-1][bounds]
         ends[bounds - 1] = inside[1:-1][bounds - 1]
         self.start, self.end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        self.hashes = RangeHash(codes[data]).of(self.start, self.end)
+        self.hashes = range_hashes(data, self.start, self.end, codes)
         self.offsets = np.searchsorted(self.start, offsets)
 
 
@@ -141,8 +169,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text with fewer words, but at least one, has its whole word sequence as its single shingle.
     """
     counts = np.diff(words.offsets)
-    ranges = RangeHash(words.hashes)
     texts = np.repeat(np.arange(len(counts)), np.maximum(counts - size + 1, counts > 0))
     first = np.cumsum(np.r_[0, np.maximum(counts - size + 1, counts > 0)])
     start = np.arange(len(texts)) - first[texts] + words.offsets[texts]
-    return ranges.of(start, start + np.minimum(size, counts[texts])), texts
+    return range_hashes(words.hashes, start, start + np.minimum(size, counts[texts])), texts

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.hashing import Words, lower_case_codes, mix, separator_table, text_slices
+from cumulus.llm.hashing import SLICE_BYTES, Words, lower_case_codes, mix, separator_table, text_slices
 from cumulus.llm.near_duplicates import confirmed_groups, loose_groups
 from cumulus.llm.storage import stored
 
@@ -50,30 +50,46 @@ def _shingle_hashes(data: np.ndarray) -> np.ndarray:
     return mix(np.ndarray(len(data) - SHINGLE_BYTES + 1, np.uint64, _LOWER_BYTES[data], strides=(1,)))
 
 
+def _short_hashes(data: np.ndarray) -> np.ndarray:
+    """Upper halves of the shingle hashes, and a last entry that only closes the list."""
+    hashes = np.zeros(len(data) - SHINGLE_BYTES + 2, np.uint32)
+    for at in range(0, len(hashes) - 1, SLICE_BYTES):
+        part = _shingle_hashes(data[at:at + SLICE_BYTES + SHINGLE_BYTES - 1])
+        hashes[at:at + len(part)] = part >> np.uint64(32)
+    return hashes
+
+
+def _line_groups(start: np.ndarray, end: np.ndarray) -> Iterator[slice]:
+    """Groups of lines, given by ascending bounds, that span about a slice, or one longer line."""
+    first = 0
+    while first < len(start):
+        last = max(first + 1, int(np.searchsorted(end, start[first] + SLICE_BYTES, side="right")))
+        yield slice(first, last)
+        first = last
+
+
 def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             lines = Lines(data, offsets)
             one = np.unique(lines.content, return_index=True)[1]
             # A line that is a single shingle is only like its equals, which have the same content hash anyway.
-            one = one[lines.end[one] - lines.start[one] >= SHINGLE_BYTES]
-            if not len(one):
-                continue
-            one = one[np.argsort(lines.start[one])]
-            content = lines.content[one]
-            hashes = np.r_[(_shingle_hashes(data) >> np.uint64(32)).astype(np.uint32), np.uint32(0)]
-            bounds = np.stack([lines.start[one], lines.end[one] - SHINGLE_BYTES + 1], axis=1).ravel()
-            least = np.stack([np.minimum.reduceat(hashes * f, bounds)[::2] for f in _FACTORS], axis=1)
-            least = mix(least)
-            pairs = np.stack([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=2)
-            bits = np.packbits(pairs.reshape(len(one), 64).astype(np.uint8), axis=1).view(np.int64)[:, 0]
-            # A row of keys for each band.
-            keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(one), axis=1)
-            for chosen in _BANDS.T:
-                keys = mix(keys + least[:, chosen].T)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(content, BANDS)), pa.array(np.tile(bits, BANDS))],
-                ["key", "doc_id", "bits"])
+            one = np.sort(one[lines.end[one] - lines.start[one] >= SHINGLE_BYTES])
+            for group in _line_groups(lines.start[one], lines.end[one]):
+                some = one[group]
+                start, end, content = lines.start[some], lines.end[some], lines.content[some]
+                hashes = _short_hashes(data[start[0]:end[-1]])
+                bounds = np.stack([start, end - SHINGLE_BYTES + 1], axis=1).ravel() - start[0]
+                least = mix(np.stack([np.minimum.reduceat(hashes * f, bounds)[::2] for f in _FACTORS], axis=1))
+                pairs = np.stack([least & np.uint64(1), (least >> np.uint64(1)) & np.uint64(1)], axis=2)
+                bits = np.packbits(pairs.reshape(len(some), 64).astype(np.uint8), axis=1).view(np.int64)[:, 0]
+                # A row of keys for each band.
+                keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], len(some), axis=1)
+                for chosen in _BANDS.T:
+                    keys = mix(keys + least[:, chosen].T)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel().view(np.int64)), pa.array(np.tile(content, BANDS)), pa.array(np.tile(bits, BANDS))],
+                    ["key", "doc_id", "bits"])
 
 
 def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +153,14 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     # Whole rows go through the join in one column, so that any other names may stand in them.
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left")
     # Dropped numbers count the lines with text, whose places among all lines are looked up.
+    # What stands between two dropped lines is taken in one go, so that long texts don't take longer for each line.
     # Each step's array is bound to a name, so that it is worked out once, not for every line.
     rest = F.expr("""
         get(transform(array(split(row.text, '\\n')), lines ->
             get(transform(array(filter(sequence(0, size(lines) - 1), i -> lines[i] <> '')), filled ->
-                get(transform(array(transform(dropped, n -> filled[n])), gone ->
-                    array_join(filter(lines, (line, i) -> NOT array_contains(gone, i)), '\\n')), 0)), 0)), 0)""")
+                get(transform(array(transform(array_sort(dropped), n -> filled[n])), gone ->
+                    array_join(flatten(zip_with(concat(array(-1), gone), concat(gone, array(size(lines))),
+                                            (a, b) -> slice(lines, a + 2, b - a - 1))), '\\n')), 0)), 0)), 0)""")
     row = F.col("row").withField("text", F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(rest))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length(row["text"]).cast(docs.schema["n_chars"].dataType))

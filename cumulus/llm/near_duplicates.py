@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.components import Forest, components
-from cumulus.llm.hashing import SPACES, RangeHash, Words, lower_case_codes, mix, separator_table, shingles, text_slices
+from cumulus.llm.hashing import SPACES, Words, lower_case_codes, mix, range_hashes, separator_table, shingles, text_slices
 from cumulus.llm.storage import stored
 
 #: Coordinates of a signature, posting lists for each document, and coordinates in a posting's key.
@@ -43,6 +43,9 @@ _LOWER, _SPACES = lower_case_codes(), separator_table(SPACES)
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, one text after the other, and where each text's begin."""
     hashes, texts = shingles(Words(data, offsets, _SPACES, _LOWER), size)
+    if len(offsets) == 2:
+        hashes = np.unique(hashes)
+        return hashes, np.array([0, len(hashes)])
     order = np.lexsort((hashes, texts))
     hashes, texts = hashes[order], texts[order]
     if len(hashes):
@@ -62,7 +65,7 @@ def _signatures(size: int):
                 bits = np.zeros(end - first, np.int64)
                 keys = np.zeros((end - first, POSTINGS), np.int64)
                 if len(full):
-                    whole[full] = RangeHash(hashes).of(begin[full], begin[full + 1])
+                    whole[full] = range_hashes(hashes, begin[full], begin[full + 1])
                     short = (hashes >> np.uint64(32)).astype(np.uint32)
                     least = np.stack([np.minimum.reduceat(short * f, begin[full]) for f in _FACTORS], axis=1)
                     least = mix(least)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.hashing import SPACES, RangeHash, Words, byte_codes, mix, separator_table, text_slices
+from cumulus.llm.hashing import SLICE_BYTES, SPACES, RangeHash, Words, byte_codes, mix, separator_table, text_slices
 from cumulus.llm.storage import stored
 
 #: Blocks of one anchor compared in one task; anchors with more are split by window hash.
@@ -52,9 +52,9 @@ class Windows:
 
 
 def symbols(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, np.ndarray, Words | None]:
-    """Codes of the symbols, each text's range of them, and the words if they are the unit."""
+    """The symbols (bytes or hashes of words), each text's range of them, and the words if they are the unit."""
     if unit == "bytes":
-        return byte_codes(data), offsets, None
+        return data, offsets, None
     words = Words(data, offsets, _SPACES)
     return words.hashes, words.offsets, words
 
@@ -68,6 +68,26 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
 
 
+def _parts_blocks(values: np.ndarray, offsets: np.ndarray, kind: Windows) -> Iterator[tuple[np.ndarray, ...]]:
+    """`_blocks` of some symbols, worked out part by part where a single text is very long.
+
+    A part's last block may go on behind it, so the next part begins with that block.
+    """
+    begin, size = 0, max(SLICE_BYTES, 4 * kind.length)
+    while True:
+        part = values[begin:begin + size] if len(offsets) == 2 else values
+        last = begin + len(part) == len(values)
+        found = _blocks(byte_codes(part) if kind.unit == "bytes" else part,
+                        np.array([0, len(part)]) if len(offsets) == 2 else offsets, kind)
+        if found:
+            text, start, windows, anchor, content = found
+            keep = slice(None) if last else slice(-1)
+            yield text[keep], start[keep] + begin, windows[keep], anchor[keep], content[keep]
+        if last:
+            return
+        begin += int(start[-1])
+
+
 def _blocks(codes: np.ndarray, offsets: np.ndarray, kind: Windows) -> tuple[np.ndarray, ...] | None:
     """(text, first window, windows, anchor hash, content hash) of every block."""
     if len(codes) < kind.length:
@@ -96,9 +116,8 @@ def _block_rows(kind: Windows):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_slices(batch.column(1)):
-                codes, bounds, _ = symbols(data, offsets, kind.unit)
-                if found := _blocks(codes, bounds, kind):
-                    text, start, windows, anchor, content = found
+                values, bounds, _ = symbols(data, offsets, kind.unit)
+                for text, start, windows, anchor, content in _parts_blocks(values, bounds, kind):
                     doc = ids[first:end][text].astype(np.int64)
                     anchor, content, copies = _spread(doc, start, anchor, content, kind.earlier_only)
                     yield pa.RecordBatch.from_arrays(
@@ -202,7 +221,7 @@ def _block_texts(kind: Windows):
             base = int(bounds[0])
             start, windows, anchor = (inner.field(i).to_numpy(zero_copy_only=False) for i in range(3))
             for first, end, data, offsets in text_slices(batch.column(1)):
-                codes, at, words = symbols(data, offsets, kind.unit)
+                _, at, words = symbols(data, offsets, kind.unit)
                 lo, hi = int(bounds[first]) - base, int(bounds[end]) - base
                 text = np.repeat(np.arange(end - first), np.diff(bounds[first:end + 1]))
                 begin = start[lo:hi] + at[text]

@@ -24,6 +24,10 @@ from cumulus.llm.hashing import text_slices
 from cumulus.llm.repeats import Windows, merged, repeated_spans, symbols
 
 
+#: Words of a text that are joined at a time.
+WORDS_AT_ONCE = 100_000
+
+
 def _cut(kind: Windows):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -33,7 +37,7 @@ def _cut(kind: Windows):
             base = bounds[0]
             begin, stop = (inner.field(i).to_numpy(zero_copy_only=False) for i in range(2))
             for first, end, data, offsets in text_slices(batch.column(1)):
-                codes, at, words = symbols(data, offsets, kind.unit)
+                _, at, words = symbols(data, offsets, kind.unit)
                 kept, removed = [], []
                 for i in range(end - first):
                     lo, hi = bounds[first + i] - base, bounds[first + i + 1] - base
@@ -58,7 +62,8 @@ def _joined(data: np.ndarray, words, first: int, stretches) -> bytes:
     for a, b in stretches:
         if a < b:
             start, end = words.start[first + a:first + b], words.end[first + a:first + b]
-            parts.append(b" ".join(data[start[0]:end[-1]].tobytes().split()))
+            for i in range(0, len(start), WORDS_AT_ONCE):
+                parts.append(b" ".join(data[start[i]:end[i:i + WORDS_AT_ONCE][-1]].tobytes().split()))
     return b" ".join(parts)
 
 

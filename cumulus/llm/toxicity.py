@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.hashing import RangeHash, Words, lower_case_codes, mix, text_slices
+from cumulus.llm.hashing import Words, lower_case_codes, mix, range_hashes, text_slices
 
 #: Labelled documents that training takes at most, those with the smallest hash of their id.
 TRAINING_DOCUMENTS = 12_000
@@ -29,21 +29,25 @@ _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
+def _feature_numbers(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+
+
 class Sentences:
     """Feature numbers of the words of several texts, and the sentence each word stands in."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         words = Words(data, offsets, _SEPARATORS, _LOWER)
-        ranges = RangeHash(_LOWER[data])
         length = words.end - words.start
-        features = [mix(words.hashes + np.uint64(1))]
-        for n in BEGINNINGS:
+        self.features = np.empty((1 + len(BEGINNINGS), len(length)), np.int32)
+        self.features[0] = _feature_numbers(mix(words.hashes + np.uint64(1)))
+        for row, n in enumerate(BEGINNINGS, 1):
             # A shorter word counts as its own beginning, once.
-            features.append(np.where(length >= n, ranges.of(words.start, words.start + np.minimum(n, length)), features[0]))
-        self.features = (np.stack(features) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-        self.features[1:][self.features[1:] == self.features[0]] = -1
+            found = _feature_numbers(range_hashes(data, words.start, words.start + np.minimum(n, length), _LOWER))
+            found[(length < n) | (found == self.features[0])] = -1
+            self.features[row] = found
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.offsets))
-        ended = np.cumsum(_SENTENCE_ENDS[data])[words.start] if len(words.start) else np.zeros(0, int)
+        ended = np.cumsum(_SENTENCE_ENDS[data], dtype=np.int32)[words.start] if len(words.start) else np.zeros(0, int)
         new = np.r_[True, (text[1:] != text[:-1]) | (ended[1:] != ended[:-1])][:len(text)]
         self.sentence = np.cumsum(new) - 1
         first = np.flatnonzero(new)
@@ -94,9 +98,8 @@ def _train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += batch.num_rows
 
     for first, texts, found in parts():
-        known = found.features >= 0
-        owner = np.broadcast_to(found.text[found.sentence], known.shape)[known]
-        pairs = np.unique(owner.astype(np.int64) << FEATURE_BITS | found.features[known])
+        owner = found.text[found.sentence].astype(np.int64) << FEATURE_BITS
+        pairs = np.unique(np.concatenate([np.unique((owner | row)[row >= 0]) for row in found.features]))
         feature, label = pairs & ((1 << FEATURE_BITS) - 1), labels[first:first + texts][pairs >> FEATURE_BITS]
         every += np.bincount(feature, minlength=len(every))
         toxic += np.bincount(feature, label, minlength=len(every))
@@ -156,7 +159,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
                 found = Sentences(data, offsets)
-                words = values[found.features].sum(axis=0)
+                words = sum(values[row] for row in found.features)
                 logit = bias + np.bincount(found.sentence, words, minlength=len(found.text))
                 score = -np.expm1(np.bincount(found.text, -np.logaddexp(0, logit), minlength=end - first))
                 bad = np.flatnonzero(logit >= 0)
