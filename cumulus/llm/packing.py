@@ -19,6 +19,8 @@ OPEN_SEQUENCES = 1 << 16
 DOCUMENTS_PER_TASK = 100_000
 #: Words whose tokens a worker remembers.
 REMEMBERED_WORDS = 500_000
+#: Characters of a text that are split into words at once.
+CHARACTERS_AT_ONCE = 1 << 20
 _TRAILING = ".,;:!?%$&#*|\"()-"
 
 
@@ -70,6 +72,21 @@ class WordTokens:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+def text_parts(text: str, limit: int) -> Iterator[str]:
+    """Parts of a text of about `limit` characters, without the space or line feed between two."""
+    begin = 0
+    while len(text) - begin > limit:
+        stop = max(text.rfind(mark, begin, begin + limit) for mark in " \n")
+        if stop < 0:
+            # A word longer than the limit stays whole.
+            stop = min((at for mark in " \n" if (at := text.find(mark, begin + limit)) >= 0), default=-1)
+            if stop < 0:
+                break
+        yield text[begin:stop]
+        begin = stop + 1
+    yield text[begin:]
+
+
 _ENCODERS: dict[str, WordTokens] = {}
 
 
@@ -83,7 +100,10 @@ def _pieces(tokenizer_file: str, closing_id: int, capacity: int):
                 part = batch.slice(first, 256)
                 docs, piece, start, tokens = [], [], [], []
                 texts = [text or "" for text in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                short = encoder.encode([text if len(text) <= CHARACTERS_AT_ONCE else "" for text in texts])
+                for doc, text, ids in zip(part.column(0).to_pylist(), texts, short, strict=True):
+                    if len(text) > CHARACTERS_AT_ONCE:
+                        ids = b"".join(encoder.encode([some])[0] for some in text_parts(text, CHARACTERS_AT_ONCE))
                     ids += end
                     for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                         docs.append(doc)

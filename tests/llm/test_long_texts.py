@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cumulus.llm import hashing, lines, near_duplicates, repeats, toxicity
+from cumulus.llm import hashing, lines, near_duplicates, packing, repeats, toxicity
 from cumulus.llm.contamination import find_benchmark_items
 from cumulus.llm.hashing import RangeHash, range_hashes
 from cumulus.llm.lines import without_repeated_lines
@@ -84,6 +85,20 @@ def test_long_documents(spark):
     assert {r.doc_id for r in find_benchmark_items(docs, items).collect()} == {1, 2}
 
 
+def test_tokens_do_not_depend_on_parts(monkeypatch):
+    encoder = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["  two  spaces,\n\nlines\n" * 9, "a" * 70 + " b " + "c" * 70, "d" * 99, "", "\n" * 50, _text(8, 200)]
+    for text in texts:
+        whole, = encoder.encode([text])
+        for limit in (1, 10, 64):
+            assert b"".join(encoder.encode([part])[0] for part in packing.text_parts(text, limit)) == whole
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    pieces = packing._pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 0, 64)
+    want = _rows(pieces, batch)
+    monkeypatch.setattr(packing, "CHARACTERS_AT_ONCE", 64)
+    assert _rows(pieces, batch) == want
+
+
 def test_memory_for_a_long_text():
     """Twenty megabytes of text take under 700 MB in every step that hashes text."""
     program = """
