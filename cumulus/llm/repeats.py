@@ -10,7 +10,9 @@ are handled in blocks:
    windows at once.  A block whose anchor occurs with no other content can hold
    no further repeat.
 3. What is left are blocks where copies begin, end or differ.  Their text is
-   brought together by anchor and their windows are compared one by one.
+   brought together by anchor.  There a suffix array gives the groups of equal
+   strings, or each block is parsed into factors of earlier documents' blocks
+   (see `matches`).  Anchors too common for that have their windows counted.
 
 A repeated window inside a block touches every other one there, so two ends
 describe what a block contributes.
@@ -27,10 +29,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.hashing import SLICE_BYTES, SPACES, RangeHash, Words, byte_codes, mix, separator_table, text_slices
+from cumulus.llm.matches import Windowed, covered_by_groups, factors
 from cumulus.llm.storage import stored
 
-#: Blocks of one anchor compared in one task; anchors with more are split by window hash.
-BLOCKS_PER_TASK = 20_000
+#: Blocks of one anchor whose texts are brought together; of anchors with more, window hashes are counted.
+BLOCKS_PER_TASK = 4000
+#: Blocks of different anchors that are searched at once.
+BLOCKS_AT_ONCE = 1000
 _PLACE = np.uint64((1 << 24) - 1)
 _SPACES = separator_table(SPACES)
 
@@ -211,7 +216,7 @@ def _settle(earlier_only: bool):
 
 
 def _block_texts(kind: Windows):
-    """Window hashes of the open blocks of each document, as one binary value for each block."""
+    """Bytes, or hashes of words, of the open blocks of each document, as one binary value for each block."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -233,83 +238,72 @@ def _block_texts(kind: Windows):
                 if content:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchor[lo:hi]), pa.array(ids[first:end][text], pa.int64()), pa.array(start[lo:hi]),
-                         pa.array(windows[lo:hi], pa.int32()), pa.array(content, pa.binary())],
-                        ["anchor", "doc_id", "start", "windows", "content"])
+                         pa.array(content, pa.binary())], ["anchor", "doc_id", "start", "content"])
     return run
 
 
+def _joined_blocks(blocks: pa.RecordBatch, kind: Windows) -> Windowed:
+    """Texts of some blocks end to end, and the windows that start in them."""
+    content = blocks.column(blocks.schema.get_field_index("content"))
+    offsets = np.frombuffer(content.buffers()[1], np.int32)[content.offset:content.offset + len(content) + 1].astype(np.int64)
+    data = np.frombuffer(content.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    offsets -= offsets[0]
+    return Windowed(data, offsets, kind.length) if kind.unit == "bytes" else Windowed(
+        data.view(np.uint64), offsets // 8, kind.length)
+
+
 def _compare(kind: Windows):
-    """Over open blocks sorted by anchor and share: the outermost repeated windows of each block."""
-    def hashes(content: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        joined = np.frombuffer(b"".join(content), dtype=np.uint8 if kind.unit == "bytes" else np.uint64)
-        size = np.array([len(x) for x in content]) // (1 if kind.unit == "bytes" else 8)
-        count = size - kind.length + 1
-        offsets = np.cumsum(np.r_[0, size])
-        block = np.repeat(np.arange(len(content)), count)
-        place = np.arange(len(block)) - np.cumsum(np.r_[0, count])[block]
-        ranges = RangeHash(byte_codes(joined) if kind.unit == "bytes" else joined)
-        begin = offsets[block] + place
-        return ranges.of(begin, begin + kind.length), block
+    """Over open blocks sorted by anchor: the stretches of each block that are repeated."""
+    def search(blocks: pa.RecordBatch) -> pa.RecordBatch:
+        doc, start = blocks.column(1).to_numpy(), blocks.column(2).to_numpy()
+        texts = _joined_blocks(blocks, kind)
+        block, low, high = factors(texts, doc) if kind.earlier_only else covered_by_groups(texts)
+        return pa.RecordBatch.from_arrays([pa.array(doc[block]), pa.array(start[block] + low), pa.array(start[block] + high)],
+                                          ["doc_id", "start", "end"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Whole anchors are compared together; small ones share a round.
-        parts: list[tuple[np.ndarray, ...]] = []
-        waiting, key = 0, None
-
-        def finish():
-            key_, doc, start, place, window = (np.concatenate(x) for x in zip(*parts, strict=True))
-            joint = window ^ mix(key_)
-            order = np.lexsort((doc, joint))
-            joint, doc, start, place = joint[order], doc[order], start[order], place[order]
-            new = np.r_[True, joint[1:] != joint[:-1]]
-            runs = np.flatnonzero(new)
-            of = np.cumsum(new) - 1
-            again = doc > doc[runs][of] if kind.earlier_only else np.diff(np.r_[runs, len(joint)])[of] > 1
-            doc, start, place = doc[again], start[again], place[again]
-            if not len(doc):
-                return None
-            order = np.lexsort((place, start, doc))
-            doc, start, place = doc[order], start[order], place[order]
-            cut = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])])
-            low, high = place[cut], place[np.r_[cut[1:], len(doc)] - 1]
-            return pa.RecordBatch.from_arrays([pa.array(doc[cut]), pa.array(start[cut] + low),
-                                               pa.array(start[cut] + high + kind.length)], ["doc_id", "start", "end"])
+        held = None  # blocks of the latest anchor, of which more may come
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = batch if held is None else pa.concat_batches([held, batch])
+            anchor = rows.column(0).to_numpy()
+            cuts, first = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, 0
+            # Whole anchors are searched together; small ones share a round.
+            while len(cuts) and first < cuts[-1]:
+                end = int(cuts[max(np.searchsorted(cuts, first + BLOCKS_AT_ONCE, side="right") - 1,
+                                   np.searchsorted(cuts, first, side="right"))])
+                yield search(rows.slice(first, end - first))
+                first = end
+            held = rows.slice(first)
+        if held is not None:
+            yield search(held)
+    return run
 
+
+def _window_hashes(kind: Windows):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content = batch.column(6).to_pylist()
-            doc, start = batch.column(3).to_numpy(), batch.column(4).to_numpy()
-            anchors, share, shares = (batch.column(i).to_numpy() for i in range(3))
-            keys = mix(anchors.view(np.uint64) + share.astype(np.uint64))
-            step = 2000
-            for a in range(0, len(content), step):
-                window, block = hashes(content[a:a + step])
-                place = np.arange(len(block)) - np.searchsorted(block, block)
-                group, own = keys[a:a + step][block], slice(None)
-                if (shares[a:a + step] > 1).any():
-                    own = window % shares[a:a + step][block].astype(np.uint64) == share[a:a + step][block]
-                rows = (group[own], doc[a:a + step][block][own], start[a:a + step][block][own], place[own], window[own])
-                if waiting > 1_000_000:
-                    # Close the round at the first new anchor.
-                    change = np.flatnonzero(rows[0] != key)
-                    cut = change[0] if len(change) else len(rows[0])
-                    parts.append(tuple(x[:cut] for x in rows))
-                    if cut < len(rows[0]):
-                        if (out := finish()) is not None:
-                            yield out
-                        parts, waiting = [], 0
-                        rows = tuple(x[cut:] for x in rows)
-                    else:
-                        waiting += cut
-                        continue
-                if len(rows[0]):
-                    parts.append(rows)
-                    waiting += len(rows[0])
-                    key = rows[0][-1]
-        if parts and (out := finish()) is not None:
-            yield out
+            for first in range(0, batch.num_rows, BLOCKS_AT_ONCE):
+                blocks = batch.slice(first, BLOCKS_AT_ONCE)
+                texts = _joined_blocks(blocks, kind)
+                yield pa.RecordBatch.from_arrays(
+                    [blocks.column(1).take(pa.array(texts.block)), blocks.column(2).take(pa.array(texts.block)),
+                     pa.array(texts.place), pa.array(texts.hashes.view(np.int64))], ["doc_id", "start", "place", "window"])
     return run
 
 
+def _counted_windows(content: DataFrame, kind: Windows) -> DataFrame:
+    """Repeated stretches of the blocks of very common anchors: each window is dealt out by its own hash and counted."""
+    windows = stored(content.mapInArrow(_window_hashes(kind), "doc_id long, start long, place long, window long"))
+    again = windows.groupBy("window").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where("n > 1")
+    found = windows.join(again, "window")
+    if kind.earlier_only:
+        found = found.where("doc_id > first_doc")
+    return found.groupBy("doc_id", "start").agg(F.min("place").alias("low"), F.max("place").alias("high")).select(
+        "doc_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + kind.length).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
     """(doc_id, start, end) of stretches covered by repeated windows, in symbols from the text's start.
 
@@ -323,23 +317,21 @@ def repeated_spans(docs: DataFrame, kind: Windows) -> DataFrame:
         blocks.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
         .mapInArrow(_settle(kind.earlier_only),
                     "doc_id long, start long, windows int, anchor long, settled boolean, opened boolean"))
+
+    def content(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("blocks"))
+        return (texts.join(wanted, "doc_id").select("doc_id", "text", "blocks")
+                .mapInArrow(_block_texts(kind), "anchor long, doc_id long, start long, content binary"))
+
     opened = found.where("opened")
-    shares = opened.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCKS_PER_TASK).cast("int").alias("shares"))
-    large = shares.where("shares > 1")
-    wanted = (opened.groupBy("doc_id")
-              .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("blocks")))
-    content = (texts.join(wanted, "doc_id").select("doc_id", "text", "blocks")
-               .mapInArrow(_block_texts(kind),
-                           "anchor long, doc_id long, start long, windows int, content binary"))
-    ends = (content.join(large, "anchor", "left")
-            .withColumn("shares", F.coalesce("shares", F.lit(1)))
-            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-            .select("anchor", "share", "shares", "doc_id", "start", "windows", "content")
-            .repartition("anchor", "share").sortWithinPartitions("anchor", "share")
-            .mapInArrow(_compare(kind), "doc_id long, start long, end long"))
-    settled = found.where("settled").select(
+    common = opened.groupBy("anchor").count().where(F.col("count") > BLOCKS_PER_TASK).select("anchor")
+    spans = found.where("settled").select(
         "doc_id", "start", (F.col("start") + F.col("windows") - 1 + kind.length).alias("end"))
-    return settled.unionByName(ends)
+    if not common.isEmpty():
+        spans = spans.unionByName(_counted_windows(content(opened.join(common, "anchor", "left_semi")), kind))
+        opened = opened.join(common, "anchor", "left_anti")
+    return spans.unionByName(content(opened).repartition("anchor").sortWithinPartitions("anchor")
+                             .mapInArrow(_compare(kind), "doc_id long, start long, end long"))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,14 @@
 """Removal of repeated text: byte strings that occur elsewhere, and passages that earlier documents hold.
 
-`remove_repeated_bytes` looks for the groups of a common-prefix interval tree at
-the depth of the shortest string that counts: blocks of text are sorted by
-content, so equal strings are neighbours, and only where a block's surroundings
-branch are its own strings compared.  Every occurrence of a group is found, not
-just neighbouring pairs.
-
-`remove_earlier_passages` parses each document against the blocks of all earlier
-documents.  A run of known blocks is a factor; what lies at a factor's ends is
-checked word by word, so a passage is found to its exact end.
+Blocks of text that are equal as a whole are settled by sorting them (see
+`repeats`).  Where copies begin, end or differ, the texts around one anchor are
+brought together, and there
+
+* `remove_repeated_bytes` scans a suffix array for the maximal repeat groups and
+  cuts all occurrences of each, not just neighbouring pairs;
+* `remove_earlier_passages` parses each document greedily against the blocks of
+  earlier ones.  Factors of sufficient length go; behind each factor's end the
+  parse takes up again where another document may hold the passage whole.
 """
 
 from __future__ import annotations
