@@ -36,6 +36,8 @@ from cumulus.llm.storage import stored
 BLOCKS_PER_TASK = 4000
 #: Blocks of different anchors that are searched at once.
 BLOCKS_AT_ONCE = 1000
+#: Contents that a task remembers; they take 4 MB.
+MET_CONTENTS = 1 << 18
 _PLACE = np.uint64((1 << 24) - 1)
 _SPACES = separator_table(SPACES)
 
@@ -118,13 +120,14 @@ def _blocks(codes: np.ndarray, offsets: np.ndarray, kind: Windows) -> tuple[np.n
 
 def _block_rows(kind: Windows):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = Met(kind.earlier_only)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, end, data, offsets in text_slices(batch.column(1)):
                 values, bounds, _ = symbols(data, offsets, kind.unit)
                 for text, start, windows, anchor, content in _parts_blocks(values, bounds, kind):
                     doc = ids[first:end][text].astype(np.int64)
-                    anchor, content, copies = _spread(doc, start, anchor, content, kind.earlier_only)
+                    anchor, content, copies = _spread(doc, start, anchor, content, met)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(doc), pa.array(start, pa.int64()), pa.array(windows, pa.int32()),
                          pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(copies)],
@@ -132,8 +135,30 @@ def _block_rows(kind: Windows):
     return run
 
 
-def _spread(doc: np.ndarray, start: np.ndarray, anchor: np.ndarray, content: np.ndarray, earlier_only: bool):
-    """Settle what equal blocks of one slice settle among themselves, before anything is shuffled.
+class Met:
+    """What a task has passed on of the contents it met lately, so that very common text leaves it only a few times.
+
+    The table has a fixed size; a content may push out another, which is then passed on again.
+    """
+
+    def __init__(self, earlier_only: bool):
+        self.earlier_only = earlier_only
+        self.contents = np.zeros(MET_CONTENTS, np.uint64)
+        self.value = np.zeros(MET_CONTENTS, np.int64)  # smallest document, or number of copies
+
+    def settles(self, content: np.ndarray, doc: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """Which of some unequal contents are repeats by what was passed on before; notes the others."""
+        slot = (content % np.uint64(MET_CONTENTS)).astype(np.int64)
+        value, met = self.value[slot], self.contents[slot] == content
+        settled = met & (value < doc if self.earlier_only else value > 1)
+        slot, content = slot[~settled], content[~settled]
+        self.value[slot] = doc[~settled] if self.earlier_only else (copies + np.where(met, value, 0))[~settled]
+        self.contents[slot] = content
+        return settled
+
+
+def _spread(doc: np.ndarray, start: np.ndarray, anchor: np.ndarray, content: np.ndarray, met: Met):
+    """Settle what equal blocks of one task settle among themselves, before anything is shuffled.
 
     One block then stands for its copies and carries their number.  The others count
     0 copies and get an anchor of their own, so that very common text doesn't meet in
@@ -143,10 +168,11 @@ def _spread(doc: np.ndarray, start: np.ndarray, anchor: np.ndarray, content: np.
     new = np.r_[True, content[order][1:] != content[order][:-1]]
     runs, run_of = np.flatnonzero(new), np.cumsum(new) - 1
     size = np.diff(np.r_[runs, len(order)])
+    before = met.settles(content[order][runs], doc[order][runs], size)[run_of]
     known = np.empty(len(order), bool)
-    known[order] = doc[order] > doc[order][runs][run_of] if earlier_only else ~new
+    known[order] = before | (doc[order] > doc[order][runs][run_of] if met.earlier_only else ~new)
     copies = np.ones(len(order), np.int64)
-    if not earlier_only:
+    if not met.earlier_only:
         copies[order] = size[run_of]
     copies[known] = 0
     alone = mix(mix(doc.view(np.uint64)) + start.astype(np.uint64))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cumulus.llm import repeats
+from cumulus.llm import hashing, repeats
 from cumulus.llm.matches import Windowed, covered_by_groups, factors, repeat_groups
 from cumulus.llm.substrings import remove_earlier_passages, remove_repeated_bytes
 
@@ -83,3 +84,17 @@ def test_common_anchors_give_the_same(spark, monkeypatch):
     assert [len(r[3]) < len(rows[0][1]) - 300 for r in want[1]] == [False] + [True] * 49
     monkeypatch.setattr(repeats, "BLOCKS_PER_TASK", 3)
     assert both() == want
+
+
+@pytest.mark.parametrize("slots", [1, 1 << 18])
+def test_very_common_text_leaves_a_task_a_few_times(monkeypatch, slots):
+    monkeypatch.setattr(repeats, "MET_CONTENTS", slots)
+    monkeypatch.setattr(hashing, "SLICE_BYTES", 2000)
+    text = " ".join(random.Random(2).choices(["lamp", "river", "stone", "window", "paper", "green"], k=70))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), pa.array([text] * 500)], ["doc_id", "text"])
+    for kind in (repeats.Windows("bytes", 200, 64, False), repeats.Windows("words", 50, 16, True)):
+        rows = pa.Table.from_batches(repeats._block_rows(kind)(iter([batch.slice(i, 5) for i in range(0, 500, 5)]))).to_pylist()
+        passed = [r for r in rows if r["copies"]]
+        assert len({r["content"] for r in passed}) == len(rows) / 500
+        if slots > 1:
+            assert len(passed) == len(rows) / 500
