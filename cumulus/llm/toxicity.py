@@ -129,14 +129,17 @@ def _train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["feature", "weight"])
 
 
+def _first_by_hash(labelled: DataFrame) -> DataFrame:
+    return labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+
+
 def learn_toxicity(labelled: DataFrame) -> np.ndarray:
     """Feature weights, the bias last, from documents with a label.
 
     labelled: doc_id, text and toxic (0 or 1; rows with another label are left out).
     Only text is looked at.  Training uses at most 12,000 documents, in one task.
     """
-    sample = (labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-              .select(F.col("text").cast("string"), F.col("toxic").cast("int")))
+    sample = _first_by_hash(labelled.where("toxic in (0, 1)")).select(F.col("text").cast("string"), F.col("toxic").cast("int"))
     learned = sample.coalesce(1).mapInArrow(_train, "feature long, weight double").toPandas()
     weights = np.zeros((1 << FEATURE_BITS) + 1)
     weights[-1] = -30.0
@@ -180,10 +183,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def training_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, toxic) of the documents that training takes.
+
+    They are chosen by id and label alone, so only their texts are ever moved.
+    """
+    known = labels.where(~held_out()).where("toxic in (0, 1)").select("doc_id", "toxic")
+    chosen = _first_by_hash(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores of all documents by a model that learns from those with a label, but for the held-out fifth."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return score_toxicity(docs, learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id")))
+    return score_toxicity(docs, learn_toxicity(training_documents(docs, labels)))
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from cumulus.llm.near_duplicates import near_duplicate_groups
 from cumulus.llm.packing import OpenSequences, WordTokens, pack, token_pieces
 from cumulus.llm.secret_scan import candidates, learn_secrets, scan_for_secrets
 from cumulus.llm.substrings import remove_earlier_passages, remove_repeated_bytes
-from cumulus.llm.toxicity import learn_toxicity, score_toxicity
+from cumulus.llm.toxicity import learn_toxicity, score_toxicity, training_documents
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -241,6 +242,22 @@ def test_chat_round_trip(spark):
     assert all(s.loss == (r.role == "assistant" and i == 1) for r in found for i, s in enumerate(r.segments))
 
 
+def test_toxicity_training_moves_only_chosen_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3) for i in range(20, 60)], "doc_id long, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        found = training_documents(docs, labels)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == [(i, f"text {i}", i % 3) for i in range(20, 40) if i % 3 < 2 and zlib.crc32(str(i).encode()) % 5]
+    # Texts stay where they are; the chosen ids are brought to them.
+    assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0]
+
+
 def test_toxicity_finds_the_sentence(spark):
     rng, words = random.Random(3), ["lamp", "river", "stone", "window", "paper", "green"]
     rows = []
