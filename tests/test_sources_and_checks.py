@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cumulus.operators import quality
+from cumulus.operators.smoothing import savgol_points, savgol_trend
 from cumulus.operators.spline import Z95, orthonormal_basis, spline_trend
 from cumulus.plans import trends
 from cumulus.schemas import US_REPORT_SCHEMA
@@ -135,6 +137,26 @@ def test_trend_plan_has_two_exchanges_and_no_python(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_chart_series_move_without_a_row_per_date(spark):
+    cases, deaths = wide_tables(spark)
+    steps = trends.jurisdiction_trends(cases, deaths)._jdf.queryExecution().executedPlan().toString().splitlines()
+    moved = [step for step in steps if re.search(r"[-:] *(Exchange hash|Sort |Window )", step)]
+    assert moved and not any("rpt_date" in step or "position" in step for step in moved)
+
+
+def test_whole_series_are_smoothed_like_their_rows(spark):
+    rng = np.random.default_rng(5)
+    series = [(k, [int(y) for y in rng.integers(-50, 900, n)]) for k, n in enumerate((5, 20, 21, 22, 70))]
+    series.append((9, [None if i == 30 else i for i in range(60)]))
+    df = spark.createDataFrame(series, "key int, ys array<bigint>")
+    want = savgol_trend(df.select("key", F.posexplode("ys").alias("position", "y")), ["key"], "position", "y")
+    got = {(r.key, r.position): r for r in savgol_points(df, "ys", "y").collect()}
+    assert len(got) == sum(len(ys) for _, ys in series)
+    for r in want.collect():
+        assert got[r.key, r.position].y == r.y
+        assert got[r.key, r.position].trend == (None if r.trend is None else pytest.approx(r.trend))
+
+
 def test_state_trend_with_band_keeps_both_smoothers(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     cases, deaths = table(spark, folder, "confirmed_wide"), table(spark, folder, "deaths_wide")
