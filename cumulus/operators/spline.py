@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Z95 = 1.959963984540054
@@ -50,42 +50,33 @@ def orthonormal_basis(x: np.ndarray, n_basis: int = 10) -> tuple[np.ndarray, np.
     return basis @ inverse.T @ u, 1.0 / (1.0 + LAMBDAS[:, None] * np.clip(s, 0.0, None)[None, :])
 
 
-def spline_trend(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
-                 calendars: Mapping[str, Sequence[dt.date]], by: str = "measure", n_basis: int = 10) -> DataFrame:
-    """Add trend, lower and upper to series with one row per date.
-
-    ``calendars`` holds the dates of a series by its value in the key column ``by``.  A series
-    without a value on each of them, or over fewer than ``n_basis`` dates, gets NULLs.
-    """
+def _fit_tables(spark: SparkSession, order_by: str, calendars: Mapping[str, Sequence[dt.date]], by: str,
+                n_basis: int) -> tuple[DataFrame, DataFrame]:
+    """The basis functions at each date of each calendar, and per calendar the whole basis and how penalties shrink it."""
     functions, penalties = [], []
     for name, dates in calendars.items():
         if len(dates) < n_basis:
             continue
         basis, shrink = orthonormal_basis(np.array([day.toordinal() for day in dates], float), n_basis)
         functions += [(name, day, row) for day, row in zip(dates, basis.tolist(), strict=True)]
-        penalties.append((name, len(dates), [(i, row, float(len(dates) - sum(row))) for i, row in enumerate(shrink.tolist())]))
-    spark = df.sparkSession
+        penalties.append((name, len(dates), basis.T.tolist(), [(i, row, float(len(dates) - sum(row))) for i, row in enumerate(shrink.tolist())]))
     # A row for each date and one for each calendar.
-    basis_at = F.broadcast(spark.createDataFrame(functions, f"{by} string, {order_by} date, _basis array<double>"))
-    penalty = F.broadcast(spark.createDataFrame(
-        penalties, f"{by} string, _dates int, _penalties array<struct<number: int, shrink: array<double>, freedom: double>>"))
+    return (F.broadcast(spark.createDataFrame(functions, f"{by} string, {order_by} date, _basis array<double>")),
+            F.broadcast(spark.createDataFrame(penalties, f"_by string, _dates int, _functions array<array<double>>, "
+                                              "_penalties array<struct<number: int, shrink: array<double>, freedom: double>>")))
 
-    y = F.col(value).cast("double")
-    others = [c for c in df.columns if c not in keys]
-    sums = df.join(basis_at, [by, order_by], "left").groupBy(*keys).agg(
-        F.array(*(F.sum(F.get("_basis", F.lit(i)) * y) for i in range(n_basis))).alias("_products"),
-        F.sum(y * y).alias("_squares"), F.count(F.when(F.col("_basis").isNotNull(), y)).alias("_values"),
-        F.collect_list(F.struct(*others)).alias("_rows"))
+
+def _with_bands(sums: DataFrame, keys: Sequence[str], basis_at: DataFrame, order_by: str, by: str, n_basis: int) -> DataFrame:
+    """The rows of every series in ``_rows`` with its fit, from its products with the basis and its sum of squares."""
     # Cross-validation score of each penalty from what the fit leaves of the sum of squares.
     best = F.expr("""
         array_min(transform(_penalties, p -> named_struct(
             'score', greatest(_squares - aggregate(zip_with(p.shrink, _products, (h, c) -> h * (2 - h) * c * c), 0D, (a, b) -> a + b), 0D)
                      / (p.freedom * p.freedom),
             'number', p.number, 'freedom', p.freedom, 'shrink', p.shrink)))""")
-    fits = (sums.join(penalty.withColumnRenamed(by, "_by"), (F.col(by) == F.col("_by")) & (F.col("_values") == F.col("_dates")), "left")
-            .withColumn("_best", best)
-            .select(*keys, F.inline("_rows"), F.expr("zip_with(_best.shrink, _products, (h, c) -> h * c)").alias("_weights"),
-                    F.col("_best.shrink").alias("_shrink"), (F.col("_best.score") * F.col("_best.freedom")).alias("_variance")))
+    fits = sums.withColumn("_best", best).select(
+        *keys, F.inline("_rows"), F.expr("zip_with(_best.shrink, _products, (h, c) -> h * c)").alias("_weights"),
+        F.col("_best.shrink").alias("_shrink"), (F.col("_best.score") * F.col("_best.freedom")).alias("_variance"))
 
     def over_basis(term) -> Column:
         return sum((term(F.get("_basis", F.lit(i)), i) for i in range(1, n_basis)), term(F.get("_basis", F.lit(0)), 0))
@@ -93,5 +84,39 @@ def spline_trend(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
     error = F.sqrt(over_basis(lambda b, i: b * b * F.get("_shrink", F.lit(i))) * F.col("_variance"))
     return (fits.join(basis_at, [by, order_by], "left")
             .withColumn("trend", over_basis(lambda b, i: b * F.get("_weights", F.lit(i)))).withColumn("_band", Z95 * error)
-            .select(*df.columns, "trend", (F.col("trend") - F.col("_band")).alias("lower"),
-                    (F.col("trend") + F.col("_band")).alias("upper")))
+            .withColumns({"lower": F.col("trend") - F.col("_band"), "upper": F.col("trend") + F.col("_band")}))
+
+
+def spline_trend(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
+                 calendars: Mapping[str, Sequence[dt.date]], by: str = "measure", n_basis: int = 10) -> DataFrame:
+    """Add trend, lower and upper to series with one row per date.
+
+    ``calendars`` holds the dates of a series by its value in the key column ``by``.  A series
+    without a value on each of them, or over fewer than ``n_basis`` dates, gets NULLs.
+    """
+    basis_at, penalty = _fit_tables(df.sparkSession, order_by, calendars, by, n_basis)
+    y = F.col(value).cast("double")
+    others = [c for c in df.columns if c not in keys]
+    sums = df.join(basis_at, [by, order_by], "left").groupBy(*keys).agg(
+        F.array(*(F.sum(F.get("_basis", F.lit(i)) * y) for i in range(n_basis))).alias("_products"),
+        F.sum(y * y).alias("_squares"), F.count(F.when(F.col("_basis").isNotNull(), y)).alias("_values"),
+        F.collect_list(F.struct(*others)).alias("_rows"))
+    fitted = sums.join(penalty, (F.col(by) == F.col("_by")) & (F.col("_values") == F.col("_dates")), "left")
+    return _with_bands(fitted, keys, basis_at, order_by, by, n_basis).select(*df.columns, "trend", "lower", "upper")
+
+
+def spline_series(df: DataFrame, series: str, order_by: str, value: str, calendars: Mapping[str, Sequence[dt.date]],
+                  by: str = "measure", n_basis: int = 10) -> DataFrame:
+    """One row per element of the array ``series``, with its date, the element as ``value``, trend, lower and upper.
+
+    The result is that of :func:`spline_trend`, for series that are whole in one row and have
+    a value on each date of their calendar: they are fitted there, so nothing is shuffled or sorted.
+    """
+    basis_at, penalty = _fit_tables(df.sparkSession, order_by, calendars, by, n_basis)
+    days = " ".join(f"WHEN '{name}' THEN array({', '.join(f"DATE'{day}'" for day in dates)})" for name, dates in calendars.items() if dates)
+    others = [c for c in df.columns if c != series]
+    sums = df.join(penalty, F.col(by) == F.col("_by"), "left").selectExpr(
+        *others, "_penalties", f"CAST(arrays_zip(CASE {by} {days} END, {series}) AS ARRAY<STRUCT<{order_by}: DATE, {value}: BIGINT>>) AS _rows",
+        f"transform(_functions, f -> aggregate(zip_with(f, {series}, (b, y) -> b * y), 0D, (a, b) -> a + b)) AS _products",
+        f"aggregate({series}, 0D, (a, y) -> a + CAST(y AS DOUBLE) * y) AS _squares")
+    return _with_bands(sums, others, basis_at, order_by, by, n_basis).select(*others, order_by, value, "trend", "lower", "upper")

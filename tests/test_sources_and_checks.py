@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import quality
 from cumulus.operators.smoothing import savgol_points, savgol_trend
-from cumulus.operators.spline import Z95, orthonormal_basis, spline_trend
+from cumulus.operators.spline import Z95, orthonormal_basis, spline_series, spline_trend
 from cumulus.plans import trends
 from cumulus.schemas import US_REPORT_SCHEMA
 from cumulus.sources.file_texts import available_reports, folder_files, report_rows, wide_table
@@ -139,9 +139,10 @@ def test_trend_plan_has_two_exchanges_and_no_python(spark, data_root):
 
 def test_chart_series_move_without_a_row_per_date(spark):
     cases, deaths = wide_tables(spark)
-    steps = trends.jurisdiction_trends(cases, deaths)._jdf.queryExecution().executedPlan().toString().splitlines()
-    moved = [step for step in steps if re.search(r"[-:] *(Exchange hash|Sort |Window )", step)]
-    assert moved and not any("rpt_date" in step or "position" in step for step in moved)
+    for rows in (trends.jurisdiction_trends(cases, deaths), trends.jurisdiction_splines(cases, deaths)):
+        steps = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        moved = [step for step in steps if re.search(r"[-:] *(Exchange hash|Sort |Window )", step)]
+        assert moved and not any("rpt_date" in step or "position" in step for step in moved)
 
 
 def test_whole_series_are_smoothed_like_their_rows(spark):
@@ -157,6 +158,22 @@ def test_whole_series_are_smoothed_like_their_rows(spark):
         assert got[r.key, r.position].trend == (None if r.trend is None else pytest.approx(r.trend))
 
 
+def test_whole_series_get_the_spline_of_their_rows(spark):
+    days = {m: [dt.date(2021, 1, 1) + dt.timedelta(days=step * i) for i in range(n)] for m, step, n in (("x", 2, 40), ("y", 1, 25), ("z", 1, 4))}
+    df = spark.createDataFrame([(m, k, [(7 * i * (k + 2)) % 31 for i in range(len(d))]) for m, d in days.items() for k in range(2)],
+                               "measure string, key int, ys array<bigint>")
+    got = {(r.measure, r.key, r.day): r for r in spline_series(df, "ys", "day", "y", days).collect()}
+    rows = spark.createDataFrame([(r.measure, r.key, day, y) for r in df.collect() for day, y in zip(days[r.measure], r.ys, strict=True)],
+                                 "measure string, key int, day date, y bigint")
+    want = spline_trend(rows, ["measure", "key"], "day", "y", days).collect()
+    assert len(got) == len(want) == 138
+    for r in want:
+        found = got[r.measure, r.key, r.day]
+        assert found.y == r.y
+        for a, b in zip(found[-3:], r[-3:], strict=True):
+            assert a == (None if b is None else pytest.approx(b, abs=1e-6))
+
+
 def test_state_trend_with_band_keeps_both_smoothers(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     cases, deaths = table(spark, folder, "confirmed_wide"), table(spark, folder, "deaths_wide")
