@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import WIDE_ID_COLUMNS
 from ..sources.file_texts import wide_table
 from ..sources.wide import date_columns
 from .charts import publish_chart_data, write_chart_data
-from .trends import DEFAULT_CUTOFF, JURISDICTION, jurisdiction_trends
+from .trends import DEFAULT_CUTOFF, JURISDICTION, chart_calendars, drawn_series, jurisdiction_series, series_trends
 
 
 def corrected_table(wide: DataFrame, files: DataFrame) -> DataFrame:
@@ -37,12 +37,13 @@ def corrected_table(wide: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def mark_changed_charts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The chart series ``after`` with the column ``changed``: whether the chart is new or has other counts than ``before``."""
-    keys = [*JURISDICTION, "rpt_date"]
-    old = before.select(*(F.col(k).alias(f"_{k}") for k in keys), F.struct("daily_new", "total").alias("_counts"))
-    same = F.col("_counts").eqNullSafe(F.struct("daily_new", "total"))
-    joined = after.join(old, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
-    return joined.select(*after.columns, (~F.min(same).over(Window.partitionBy(*JURISDICTION))).alias("changed"))
+    """The jurisdiction series ``after`` with the column ``changed``: whether a chart is new or has other counts than ``before``.
+
+    Each chart is one row, so it is compared whole.  Dates that only ``after`` has make its arrays longer.
+    """
+    old = before.select(*(F.col(k).alias(f"_{k}") for k in JURISDICTION), F.struct("daily", "total").alias("_counts"))
+    joined = after.join(old, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in JURISDICTION], "left")
+    return joined.select(*after.columns, (~F.col("_counts").eqNullSafe(F.struct("daily", "total"))).alias("changed"))
 
 
 def republish_corrected_charts(spark: SparkSession, cases: DataFrame, deaths: DataFrame, files: DataFrame, root: str,
@@ -52,18 +53,20 @@ def republish_corrected_charts(spark: SparkSession, cases: DataFrame, deaths: Da
     The corrected tables are stored as ``confirmed_wide`` and ``deaths_wide`` under ``root``.
     Returns the changed charts, each whole.
     """
-    published = publish_chart_data(spark, cases, deaths, f"{root}/series", cutoff)
+    publish_chart_data(spark, cases, deaths, f"{root}/series", cutoff)
     tables = []
     for measure, wide in (("confirmed", cases), ("deaths", deaths)):
         path = f"{root}/{measure}_wide"
         corrected_table(wide, files.filter(F.col("measure") == measure)).write.mode("overwrite").parquet(path)
         tables.append(spark.read.parquet(path))
-    mark_changed_charts(published, jurisdiction_trends(*tables, cutoff)).write.mode("overwrite").parquet(f"{root}/revised")
+    calendars = chart_calendars(*tables, cutoff)
+    before, after = (drawn_series(jurisdiction_series(*wide), chart_calendars(*wide, cutoff)) for wide in ((cases, deaths), tables))
+    mark_changed_charts(before, after).write.mode("overwrite").parquet(f"{root}/revised")
     revised = spark.read.parquet(f"{root}/revised")
     changed = revised.filter("changed").drop("changed")
     # Series are stored by measure, level and state, so a folder is written anew if any of its charts changed.
     folders = changed.select("measure", "level", F.col("state").alias("_state")).distinct().withColumnsRenamed(
         {"measure": "_measure", "level": "_level"})
     touched = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("measure", "level", "state")]
-    write_chart_data(revised.drop("changed").join(folders, touched, "left_semi"), f"{root}/series")
-    return changed
+    write_chart_data(series_trends(revised.drop("changed").join(folders, touched, "left_semi"), calendars), f"{root}/series")
+    return series_trends(changed, calendars)

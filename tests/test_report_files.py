@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cumulus import jobs
 from cumulus.plans import loads, trends
 from cumulus.plans.charts import read_chart_data
-from cumulus.plans.corrections import republish_corrected_charts
+from cumulus.plans.corrections import mark_changed_charts, republish_corrected_charts
 from cumulus.plans.landing import load_log, load_schedule, run_landing_loads
 from cumulus.schemas import STATE_FACT_SCHEMA, WIDE_ID_COLUMNS, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
 from cumulus.sources.file_texts import folder_files, report_rows, wide_table
@@ -222,6 +222,14 @@ def test_revised_charts(spark, folder, scratch):
     assert kept == charts[1]
 
 
+def test_changed_charts_are_compared_whole(spark):
+    layout = "measure string, level string, state string, county string, daily array<bigint>, total bigint"
+    before = [("deaths", "nation", None, None, [1, 2], 3), ("deaths", "state", "A", None, [1, 2], 3), ("deaths", "state", "B", None, [1, 2], 3)]
+    after = [before[0], ("deaths", "state", "A", None, [2, 1], 3), ("deaths", "state", "B", None, [1, 2], 4), ("deaths", "state", "C", None, [0, 0], 0)]
+    marked = mark_changed_charts(spark.createDataFrame(before, layout), spark.createDataFrame(after, layout))
+    assert {r.state: r.changed for r in marked.collect()} == {None: False, "A": True, "B": True, "C": True}
+
+
 def test_unknown_header_stops_charts(spark):
     files = spark.createDataFrame([("UID,1/22/20,Remark\n1,2,x\n",)], "content string")
     with pytest.raises(BadHeaderError, match="Remark"):
