@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.reshape import series_tasks
 from ..schemas import WIDE_ID_COLUMNS
 from ..sources.file_texts import wide_table
 from ..sources.wide import date_columns
@@ -68,5 +69,6 @@ def republish_corrected_charts(spark: SparkSession, cases: DataFrame, deaths: Da
     folders = changed.select("measure", "level", F.col("state").alias("_state")).distinct().withColumnsRenamed(
         {"measure": "_measure", "level": "_level"})
     touched = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in ("measure", "level", "state")]
-    write_chart_data(series_trends(revised.drop("changed").join(folders, touched, "left_semi"), calendars), f"{root}/series")
+    rewritten = revised.drop("changed").join(folders, touched, "left_semi").repartitionByRange(series_tasks(revised), *JURISDICTION)
+    write_chart_data(series_trends(rewritten, calendars), f"{root}/series")
     return series_trends(changed, calendars)

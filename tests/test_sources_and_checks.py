@@ -10,15 +10,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.operators import quality
+from cumulus.operators import quality, reshape
 from cumulus.operators.smoothing import savgol_points, savgol_trend
 from cumulus.operators.spline import Z95, orthonormal_basis, spline_series, spline_trend
-from cumulus.plans import trends
+from cumulus.plans import charts, trends
 from cumulus.schemas import US_REPORT_SCHEMA
 from cumulus.sources.file_texts import available_reports, folder_files, report_rows, wide_table
 from cumulus.sources.tables import table
 from cumulus.sources.wide import BadHeaderError, check_headers
-from fixtures import wide_tables
+from fixtures import DAYS, wide_tables
 
 
 def test_wide_csv_with_slash_dates_and_quoted_commas(spark, scratch):
@@ -209,3 +209,13 @@ def test_outline_csv_round_trip(spark, scratch):
     square_outlines(spark).write.option("header", True).csv(f"{scratch}/outlines")
     back = read_outlines(spark, f"{scratch}/outlines", "csv")
     assert sorted(back.collect()) == sorted(square_outlines(spark).collect())
+
+
+def test_stored_charts_of_a_large_state_are_shared_by_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(reshape, "SERIES_PER_TASK", 10)
+    counts = list(range(len(DAYS)))
+    cases, deaths = wide_tables(spark, [("Oz", f"C{k}", counts, counts) for k in range(60)])
+    stored = charts.publish_chart_data(spark, cases, deaths, f"{scratch}/series", DAYS[0])
+    files = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 124 * (len(DAYS) - 1)
+    assert max(files) <= 30 * (len(DAYS) - 1)
