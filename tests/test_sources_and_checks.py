@@ -219,3 +219,12 @@ def test_stored_charts_of_a_large_state_are_shared_by_tasks(spark, scratch, monk
     files = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
     assert sum(files) == 124 * (len(DAYS) - 1)
     assert max(files) <= 30 * (len(DAYS) - 1)
+
+
+def test_chart_series_of_many_counties_are_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "SERIES_PER_TASK", 10)
+    counts = list(range(len(DAYS)))
+    cases, deaths = wide_tables(spark, [("Oz", f"C{k}", counts, counts) for k in range(60)])
+    shares = trends.jurisdiction_trends(cases, deaths, DAYS[0]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 124 * (len(DAYS) - 1)
+    assert max(r["count"] for r in shares) <= 40 * (len(DAYS) - 1)
