@@ -228,3 +228,11 @@ def test_chart_series_of_many_counties_are_shared_by_tasks(spark, monkeypatch):
     shares = trends.jurisdiction_trends(cases, deaths, DAYS[0]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in shares) == 124 * (len(DAYS) - 1)
     assert max(r["count"] for r in shares) <= 40 * (len(DAYS) - 1)
+
+
+def test_memory_of_chart_series_follows_the_rows_of_a_task(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "SERIES_PER_TASK", 10)
+    counts = list(range(len(DAYS)))
+    rows = trends.jurisdiction_trends(*wide_tables(spark, [("Oz", f"C{k}", counts, counts) for k in range(60)]))
+    moves = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", rows._jdf.queryExecution().executedPlan().toString())
+    assert moves == ["12", "12"]
