@@ -16,7 +16,10 @@ from pyspark.sql import types as T
 
 from ..functions.dates import SLASH_HEADER_PATTERN, header_name, normalize_slash_date, slash_header_date
 from ..schemas import WIDE_ID_COLUMNS, WIDE_ID_TYPES
-from .wide import BadHeaderError
+from .wide import SHARES, BadHeaderError
+
+#: Bytes of text that one task takes apart.
+TEXT_PER_TASK = 4_000_000
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 _CELL = r'((?:[^",]++|"[^"]*+")*+),'
@@ -117,6 +120,13 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("content").cast("string").alias("content")))
 
 
+def _spread_texts(files: DataFrame) -> DataFrame:
+    """The files dealt to as many tasks as their texts ask for, however few parts they are stored in."""
+    count, size = files.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("content")), F.lit(0))).first()
+    spare = min(files.sparkSession.sparkContext.defaultParallelism, count)
+    return files.repartition(min(max(-(-size // TEXT_PER_TASK), spare, 1), SHARES), "content")
+
+
 def wide_table(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The wide cumulative table that all ``files`` together make up.
 
@@ -124,7 +134,8 @@ def wide_table(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Headers are the id columns and dates written M/d/yy; any other header raises
     BadHeaderError.  Only the distinct headers, about one a day, reach the driver.
     """
-    found = _with_header(files).select(F.explode("_header").alias("name")).distinct().collect()
+    first = F.nullif(F.regexp_extract("content", _RECORD, 0), F.lit(""))
+    found = files.select(F.explode(F.transform(_cells(first), _plain)).alias("name")).distinct().collect()
     dates: dict[str, dt.date] = {r.name: slash_header_date(r.name or "") for r in found if r.name not in WIDE_ID_COLUMNS}
     bad = sorted(str(name) for name, day in dates.items() if day is None)
     if bad or not dates:
@@ -132,7 +143,7 @@ def wide_table(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     headers = sorted(dates, key=dates.get)
     ids = len(WIDE_ID_COLUMNS)
     counts = F.transform(F.slice("cells", ids + 1, len(headers)), lambda c: typed(c, T.LongType()))
-    rows = records(files, [*WIDE_ID_COLUMNS, *headers]).withColumn("counts", counts)
+    rows = records(_spread_texts(files), [*WIDE_ID_COLUMNS, *headers]).withColumn("counts", counts)
     return rows.select(
         *keep,
         *(typed(F.get("cells", F.lit(k)), WIDE_ID_TYPES[c]).alias(c) for k, c in enumerate(WIDE_ID_COLUMNS)),

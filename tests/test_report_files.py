@@ -17,6 +17,7 @@ from cumulus.plans.charts import read_chart_data
 from cumulus.plans.corrections import mark_changed_charts, republish_corrected_charts
 from cumulus.plans.landing import load_log, load_schedule, run_landing_loads
 from cumulus.schemas import STATE_FACT_SCHEMA, WIDE_ID_COLUMNS, WORLD_FACT_SCHEMA, WORLD_REPORT_SCHEMA
+from cumulus.sources import file_texts
 from cumulus.sources.file_texts import folder_files, report_rows, wide_table
 from cumulus.sources.tables import table
 from cumulus.sources.wide import BadHeaderError
@@ -298,3 +299,12 @@ def test_weekly_incidence(spark, folder):
     got = {(r.uid, r.rpt_date): (r.state, r.county, r.population, r.new_cases, r.incidence)
            for r in jobs.county_weekly_incidence(spark, folder).collect()}
     assert got == want and got
+
+
+def test_wide_files_stored_together_are_taken_apart_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(file_texts, "TEXT_PER_TASK", 200)
+    texts = [(f"UID,1/22/20,1/23/20\n{k},{k},{k + 1}\n",) for k in range(100)]
+    rows = wide_table(spark.createDataFrame(texts, "content string").coalesce(1))
+    shares = rows.groupBy(F.spark_partition_id()).agg(F.count("UID").alias("rows")).collect()
+    assert sum(r.rows for r in shares) == 100
+    assert max(r.rows for r in shares) <= 30
